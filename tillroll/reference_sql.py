@@ -31,8 +31,9 @@ def _uses(text: str) -> list[str]:
 
 
 def names() -> list[str]:
-    """Queries that have reference SQL."""
-    return sorted({p.stem for folder in _FOLDERS for p in folder.glob("*.sql")})
+    """Queries that have reference SQL (files starting with ``_`` are shared parts)."""
+    return sorted({p.stem for folder in _FOLDERS for p in folder.glob("*.sql")
+                   if not p.stem.startswith("_")})
 
 
 def load(name: str) -> str:
