@@ -7,9 +7,13 @@ folder and returns the result DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import (anomalies, approx, forecast, loyalty, normalize, products, profit,
                                 quality, turnover, versions, workforce)
+from tillroll.plans import loading, refresh
+from tillroll.session import job_folder
+from tillroll.sources import landing, tables
 from tillroll.sources.docs import read_leaver_counts, read_receipt_docs
 
 
@@ -336,3 +340,47 @@ def receipt_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_receipt_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.dedupe_receipt_docs(_docs(spark, data_dir))
+
+
+# Landing files, staging and saved tables.
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_landing_table(spark, f"{data_dir.rstrip('/')}/receipt_files.parquet")
+
+
+def scan_receipt_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.scan_receipt_json(_files(spark, data_dir))
+
+
+def merge_receipt_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.merge_receipt_schemas(_files(spark, data_dir))
+
+
+def load_receipt_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "load_receipt_files", data_dir)
+    return loading.load_receipt_files(spark, _files(spark, data_dir), folder)
+
+
+def refresh_receipt_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "refresh_receipt_analytics", data_dir)
+    return refresh.refresh_receipt_analytics(spark, _docs(spark, data_dir), folder)
+
+
+def upsert_receipt_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "upsert_receipt_versions", data_dir)
+    return loading.upsert_receipt_versions(spark, _docs(spark, data_dir), folder)
+
+
+def reprocess_late_months(spark: SparkSession, data_dir: str,
+                          cutoff: str = "2036-06-01 00:00:00") -> DataFrame:
+    """Reprocess the saved monthly profit table for rows arrived since ``cutoff``.
+
+    The first run saves the table as it stood before the cutoff (from the
+    rows that had arrived by then); every run then rewrites the touched months.
+    """
+    folder = job_folder(spark, "reprocess_late_months", data_dir)
+    docs = _docs(spark, data_dir)
+    if not tables.table_exists(spark, folder, "business_monthly_profits"):
+        earlier = docs.where(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
+        loading.save_monthly_profits(earlier, folder)
+    return loading.reprocess_late_months(spark, docs, folder, cutoff)

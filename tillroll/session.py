@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,11 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def job_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
+def job_folder(spark: SparkSession, job: str, source: str | None = None,
+               fresh: bool = False) -> str:
     """Folder for one job's saved tables below :func:`checkpoint_root`.
 
-    With ``fresh`` the folder is new for this run, which jobs use when a
-    rerun must not see an earlier run's state (for example stream checkpoints).
+    ``source`` (such as the input folder) gives each input its own tables, so
+    jobs over different inputs never mix their state.  With ``fresh`` the
+    folder is new for this run, for jobs whose rerun must start from nothing
+    (for example a stream replayed from its first file).
     """
     base = f"{checkpoint_root(spark)}/tillroll/{job}"
+    if source is not None:
+        base = f"{base}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
     return f"{base}/run-{uuid.uuid4().hex}" if fresh else base
