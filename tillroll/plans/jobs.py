@@ -15,6 +15,8 @@ from tillroll.plans import loading, refresh
 from tillroll.session import job_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.docs import read_leaver_counts, read_receipt_docs
+from tillroll.streaming import daily_sales, monthly_profits
+from tillroll.streaming import sources as stream_sources
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,3 +386,17 @@ def reprocess_late_months(spark: SparkSession, data_dir: str,
         earlier = docs.where(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
         loading.save_monthly_profits(earlier, folder)
     return loading.reprocess_late_months(spark, docs, folder, cutoff)
+
+
+# Streams over the delivered documents.
+
+def streaming_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "streaming_monthly_profits", data_dir, fresh=True)
+    stream = stream_sources.receipt_doc_stream(spark, data_dir, "receipt_docs.parquet")
+    return monthly_profits.run_monthly_profits(spark, stream, folder, f"{folder}/_checkpoint")
+
+
+def streaming_daily_sales_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = job_folder(spark, "streaming_daily_sales_with_lateness", data_dir, fresh=True)
+    stream = stream_sources.receipt_doc_stream(spark, data_dir, "receipt_docs.parquet")
+    return daily_sales.run_daily_sales(spark, stream, folder, f"{folder}/_checkpoint")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = [_PACKAGE / "operators", _PACKAGE / "plans", _PACKAGE / "sources"]
+_FOLDERS = [_PACKAGE / "operators", _PACKAGE / "plans", _PACKAGE / "sources",
+            _PACKAGE / "streaming"]
 
 
 def _path(name: str) -> Path:
