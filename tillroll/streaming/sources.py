@@ -10,9 +10,9 @@ from tillroll.schema import DELIVERED, LANDING_FILE
 
 def receipt_doc_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Delivered documents saved as Parquet files under ``folder``, read as they
-    land, oldest file first."""
-    reader = spark.readStream.schema(DELIVERED)
+    """Delivered documents saved as Parquet files under ``folder`` (subfolders
+    included), read as they land, oldest file first."""
+    reader = spark.readStream.schema(DELIVERED).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
