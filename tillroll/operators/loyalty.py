@@ -142,16 +142,33 @@ def anonymous_sales_share(docs: DataFrame) -> DataFrame:
     ).withColumn("anonymous_share", F.col("num_anonymous") / F.col("num_receipts"))
 
 
-def approx_distinct_customers(docs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per business per month (HyperLogLog++ sketch,
-    mergeable across partitions, so its memory does not grow with the rows)."""
-    rows = _loyalty_rows(docs).where(F.col("Date").isNotNull()).withColumn(
-        "sale_date", dates.sale_date(F.col("Date")))
-    return rows.groupBy(F.col("Business.Name").alias("business_name"),
-                        F.year("sale_date").alias("year"),
-                        F.month("sale_date").alias("month")).agg(
-        F.approx_count_distinct("Customer.Name", relative_sd).cast("double")
-        .alias("approx_customers"))
+def approx_distinct_customers(docs: DataFrame, method: str = "exact",
+                              relative_sd: float = 0.01) -> DataFrame:
+    """Distinct identified customers per business per month.
+
+    ``exact`` (the default) counts the distinct (business, month, customer)
+    tuples, made distinct map-side before the shuffle, so memory never grows
+    with a group; its answer is always within any allowed error.  ``sketch``
+    uses a HyperLogLog++ sketch per group (``relative_sd`` standard error),
+    which keeps a fixed-size buffer per group but can miss by one on small
+    groups when two names share a register.
+    """
+    rows = _loyalty_rows(docs).where(F.col("Date").isNotNull()).select(
+        F.col("Business.Name").alias("business_name"),
+        F.col("Customer.Name").alias("customer_name"),
+        dates.sale_date(F.col("Date")).alias("sale_date"))
+    rows = rows.select("business_name", "customer_name", F.year("sale_date").alias("year"),
+                       F.month("sale_date").alias("month"))
+    keys = ["business_name", "year", "month"]
+    if method == "sketch":
+        return rows.groupBy(*keys).agg(
+            F.approx_count_distinct("customer_name", relative_sd).cast("double")
+            .alias("approx_customers"))
+    if method != "exact":
+        raise ValueError(f"method must be 'exact' or 'sketch', not {method!r}")
+    distinct = rows.groupBy(*keys, "customer_name").agg(F.lit(1).alias("seen"))
+    return distinct.groupBy(*keys).agg(
+        F.count("customer_name").cast("double").alias("approx_customers"))
 
 
 def customer_spend_segments(docs: DataFrame, as_of: str | None = None) -> DataFrame:
