@@ -198,10 +198,13 @@ def customer_spend_segments(docs: DataFrame, as_of: str | None = None) -> DataFr
         F.sum("amount").cast(SPEND).alias("amount_spent"),
         F.count(F.lit(1)).alias("num_purchases"),
         F.max("sale_date").alias("last_purchase"))
-    reference = (F.lit(as_of).cast("date") if as_of else
-                 F.max("last_purchase").over(Window.partitionBy("business_name")))
+    if as_of:
+        customers = customers.withColumn("as_of", F.lit(as_of).cast("date"))
+    else:
+        latest = customers.groupBy("business_name").agg(F.max("last_purchase").alias("as_of"))
+        customers = null_safe_join(customers, latest, ["business_name"])
     customers = customers.withColumn(
-        "recency_days", F.datediff(reference, F.col("last_purchase")))
+        "recency_days", F.datediff(F.col("as_of"), F.col("last_purchase"))).drop("as_of")
     cuts = customers.groupBy("business_name").agg(
         F.percentile_approx("recency_days", [0.25, 0.5, 0.75], 1000).alias("r_cut"),
         F.percentile_approx("num_purchases", [0.25, 0.5, 0.75], 1000).alias("f_cut"),

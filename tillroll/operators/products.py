@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates
+from tillroll.functions.keys import null_safe_join
 from tillroll.functions.pricing import (LINE_AMOUNT, array_length, is_discounted,
                                         priced_columns)
 
@@ -63,9 +64,14 @@ def row_priced_lines(docs: DataFrame) -> DataFrame:
 
 
 def _top_per_group(totals: DataFrame, group: list[str], measure: str) -> DataFrame:
-    best = F.max(measure).over(Window.partitionBy(*group))
-    return (totals.withColumn("best", best).where(F.col(measure) == F.col("best"))
-            .drop("best"))
+    """Rows whose ``measure`` equals the largest of their group (ties all kept).
+
+    The maximum is an aggregate joined back on the group, so a group with very
+    many members (a large business's products) is never buffered in one task.
+    """
+    best = totals.groupBy(*group).agg(F.max(measure).alias("best"))
+    return (null_safe_join(totals, best, group)
+            .where(F.col(measure) == F.col("best")).drop("best"))
 
 
 def top_product_by_profit_per_year(docs: DataFrame) -> DataFrame:
