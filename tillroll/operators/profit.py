@@ -102,13 +102,24 @@ def business_sales_profits(docs: DataFrame) -> DataFrame:
 def _weighted_month_pairs(docs: DataFrame) -> DataFrame:
     """(Reference, business, month) with the number of header-business pairs
     behind it and the Reference's rounded profit: the factorised form of
-    the receipt-level profit fact."""
-    headers = (dated_receipts(docs)
-               .groupBy("receipt_ref", "year", "month", "month_name")
-               .agg(F.count(F.lit(1)).alias("header_copies")))
-    businesses = (receipt_businesses(docs)
-                  .groupBy("receipt_ref", "business_abn", "business_name")
-                  .agg(F.count(F.lit(1)).alias("business_copies")))
+    the receipt-level profit fact.
+
+    One scan counts the copies of each (Reference, month, business) value;
+    after one shuffle by Reference the month and business marginals, their
+    pairing and the join with the receipt profits all reuse that partitioning.
+    """
+    sale_date = dates.sale_date(F.col("Date"))
+    joint = docs.select(
+        F.col("Reference").alias("receipt_ref"),
+        *[c.alias(n) for n, c in dates.calendar_parts(sale_date).items()],
+        F.col("Business.ABN").alias("business_abn"),
+        F.col("Business.Name").alias("business_name"))
+    copies = (joint.groupBy(*joint.columns).agg(F.count(F.lit(1)).alias("copies"))
+              .repartition("receipt_ref"))
+    headers = copies.groupBy("receipt_ref", "year", "month", "month_name").agg(
+        F.sum("copies").alias("header_copies"))
+    businesses = copies.groupBy("receipt_ref", "business_abn", "business_name").agg(
+        F.sum("copies").alias("business_copies"))
     profits = sale_profits(docs).select("receipt_ref", "total_profit")
     return (headers.join(businesses, "receipt_ref").join(profits, "receipt_ref")
             .withColumn("pairs", F.col("header_copies") * F.col("business_copies")))

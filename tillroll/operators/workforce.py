@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
-from tillroll.operators.normalize import dated_receipts
 
 MONTH_KEYS = ["business_name", "year", "month", "month_name"]
 
@@ -20,14 +19,21 @@ def business_employees(docs: DataFrame) -> DataFrame:
     """Distinct (business, month, cashier) over receipts joined on their Reference.
 
     The join pairs the date, business and cashier of every row sharing a
-    Reference.  Each side is made distinct per Reference first, so the join
-    only meets distinct values, however many copies a Reference has.
+    Reference.  One scan makes the (Reference, month, business, cashier)
+    values distinct (map-side first, so copies never crowd a task); after one
+    shuffle by Reference, each side is made distinct and the sides are joined
+    without further shuffles, so the join only meets distinct values however
+    many copies a Reference has.
     """
-    months = dated_receipts(docs).select("receipt_ref", "year", "month", "month_name").distinct()
-    businesses = docs.select(F.col("Reference").alias("receipt_ref"),
-                             F.col("Business.Name").alias("business_name")).distinct()
-    cashiers = docs.select(F.col("Reference").alias("receipt_ref"),
-                           F.col("Cashier").alias("cashier_name")).distinct()
+    sale_date = dates.sale_date(F.col("Date"))
+    values = (docs.select(
+        F.col("Reference").alias("receipt_ref"),
+        *[c.alias(n) for n, c in dates.calendar_parts(sale_date).items()],
+        F.col("Business.Name").alias("business_name"),
+        F.col("Cashier").alias("cashier_name")).distinct().repartition("receipt_ref"))
+    months = values.select("receipt_ref", "year", "month", "month_name").distinct()
+    businesses = values.select("receipt_ref", "business_name").distinct()
+    cashiers = values.select("receipt_ref", "cashier_name").distinct()
     return (months.join(businesses, "receipt_ref").join(cashiers, "receipt_ref")
             .select(*MONTH_KEYS, "cashier_name").distinct())
 
