@@ -96,5 +96,5 @@ def test_daily_sales_divert_late_and_undated_rows(spark, tmp_path):
     updates = spark.read.parquet(f"{out}/daily_updates")
     closed = updates.where("is_final").select("sale_date").distinct().count()
     assert closed > 0
-    assert updates.where("is_final").groupBy("business_abn", "sale_date").count() \
+    assert updates.where("is_final").groupBy("business_abn", "sale_date", "salt").count() \
         .where(F.col("count") > 1).count() == 0

@@ -3,8 +3,14 @@
 A row counts for its sale day if it arrives before midnight UTC at the start
 of the sale date plus ``grace_days``; later rows and rows without a date go
 unchanged to a late-row table.  A day's total is final once the stream's
-arrival-time watermark passes that deadline: its state is then emitted as
-final and dropped, so state stays bounded by the days still open.
+arrival-time watermark passes that deadline: it is then emitted as final and
+dropped from the state, so state stays bounded by the days still open.
+
+State is kept per (business ABN, salt): each holds the open days of a share
+of the business's rows, dealt out at random (exact copies included), so one
+very busy business never sends all its rows to one task.  A day's figures
+are the sums over its salts.  Each state call works on all of its rows at
+once with pandas, and amounts travel as whole cents.
 """
 
 from __future__ import annotations
@@ -20,9 +26,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tillroll.functions import dates
 from tillroll.sources.tables import table_path
 
-DAY_SCHEMA = ("business_abn string, sale_date date, num_receipts long, "
+DAY_SCHEMA = ("business_abn string, sale_date date, salt int, num_receipts long, "
               "total_sales decimal(38,2), is_final boolean")
-STATE_SCHEMA = "num_receipts long, total_cents long, has_total boolean, deadline_ms long"
+STATE_SCHEMA = ("days array<date>, receipts array<long>, cents array<long>, "
+                "priced array<boolean>, deadlines array<long>")
+_STATE_COLUMNS = ["days", "receipts", "cents", "priced", "deadlines"]
 
 
 def _with_deadline(docs: DataFrame, grace_days: int) -> DataFrame:
@@ -41,58 +49,77 @@ def late_rows(docs: DataFrame, grace_days: int = 3) -> DataFrame:
     return rows.where(~F.coalesce(_accepted(rows), F.lit(False))).select(*docs.columns)
 
 
-def _update_day(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    business_abn, sale_date = key
-    if state.hasTimedOut:
-        count, cents, has_total, _ = state.get
-        state.remove()
-        yield _day_row(business_abn, sale_date, count, cents, has_total, True)
-        return
-    count, cents, has_total, deadline = state.get if state.exists else (0, 0, False, None)
+def _update_days(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    business_abn, salt = key
+    if state.exists:
+        open_days = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))).set_index("days")
+    else:
+        open_days = pd.DataFrame(columns=_STATE_COLUMNS).set_index("days")
+    changed = set()
     for batch in batches:
-        count += len(batch)
-        totals = batch["Total"].dropna()
-        if len(totals):
-            has_total = True
-            cents += int(sum(Decimal(t) * 100 for t in totals))
-        deadline = int(batch["deadline_ms"].iloc[0])
-    state.update((count, cents, has_total, deadline))
-    state.setTimeoutTimestamp(deadline)
-    yield _day_row(business_abn, sale_date, count, cents, has_total, False)
-
-
-def _day_row(business_abn, sale_date, count, cents, has_total, final) -> pd.DataFrame:
-    total = Decimal(cents) / 100 if has_total else None
-    return pd.DataFrame({"business_abn": [business_abn], "sale_date": [sale_date],
-                         "num_receipts": [count], "total_sales": [total],
-                         "is_final": [final]})
+        totals = batch.groupby("sale_date").agg(
+            receipts=("deadline_ms", "size"), cents=("total_cents", "sum"),
+            priced=("total_cents", "count"), deadlines=("deadline_ms", "max"))
+        totals["priced"] = totals["priced"] > 0
+        changed.update(totals.index)
+        both = pd.concat([open_days, totals])
+        open_days = both.groupby(level=0).agg(
+            receipts=("receipts", "sum"), cents=("cents", "sum"),
+            priced=("priced", "max"), deadlines=("deadlines", "max"))
+    watermark = state.getCurrentWatermarkMs()
+    closing = open_days["deadlines"] <= watermark
+    emitted = open_days[closing | open_days.index.isin(changed)]
+    if len(emitted):
+        yield pd.DataFrame({
+            "business_abn": business_abn, "sale_date": emitted.index, "salt": salt,
+            "num_receipts": emitted["receipts"].astype("int64").to_numpy(),
+            "total_sales": [Decimal(int(c)) / 100 if p else None
+                            for c, p in zip(emitted["cents"], emitted["priced"])],
+            "is_final": (emitted["deadlines"] <= watermark).to_numpy()})
+    still_open = open_days[~closing]
+    if len(still_open):
+        state.update((list(still_open.index), *[
+            [bool(v) for v in still_open[c]] if c == "priced"
+            else [int(v) for v in still_open[c]] for c in _STATE_COLUMNS[1:]]))
+        state.setTimeoutTimestamp(int(still_open["deadlines"].min()))
+    else:
+        state.remove()
 
 
-def daily_sales(docs: DataFrame, grace_days: int = 3, watermark: str = "1 hour") -> DataFrame:
-    """Per (business ABN, sale day): receipts and takings of accepted rows.
+def daily_sales(docs: DataFrame, grace_days: int = 3, watermark: str = "1 hour",
+                salts: int = 8) -> DataFrame:
+    """Per (business ABN, sale day, salt): receipts and takings of accepted rows.
 
     Emits a provisional row whenever a day changes and a final row once it can
     no longer change.  ``watermark`` bounds how far out of arrival order rows
-    may come.  Works on a streaming DataFrame.
+    may come.  Works on a streaming DataFrame; :func:`final_daily_sales` adds
+    the salts up.
     """
     rows = _with_deadline(docs, grace_days)
+    # A replayed batch starts again from the last committed state, so a row may
+    # land in another salt on replay without changing any day's sums.
+    salt = F.floor(F.rand(seed=17) * salts).cast("int")
     accepted = (rows.where(_accepted(rows))
-                .select(F.col("Business.ABN").alias("business_abn"), "sale_date", "Total",
-                        "arrived_at",
+                .select(F.col("Business.ABN").alias("business_abn"), "sale_date",
+                        salt.alias("salt"), "arrived_at",
+                        (F.col("Total") * 100).cast("long").alias("total_cents"),
                         (F.unix_micros("deadline") / 1000).cast("long").alias("deadline_ms")))
     return (accepted.withWatermark("arrived_at", watermark)
-            .groupBy("business_abn", "sale_date")
-            .applyInPandasWithState(_update_day, DAY_SCHEMA, STATE_SCHEMA, "append",
+            .groupBy("business_abn", "salt")
+            .applyInPandasWithState(_update_days, DAY_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def final_daily_sales(updates: DataFrame) -> DataFrame:
-    """The latest state of every day from the emitted rows (final when closed)."""
-    latest = updates.groupBy("business_abn", "sale_date").agg(
+    """Every day's figures: the latest emitted row of each salt (final when
+    closed), added up over the day's salts."""
+    latest = updates.groupBy("business_abn", "sale_date", "salt").agg(
         F.max_by(F.struct("num_receipts", "total_sales"),
-                 F.struct("is_final", "batch_id")).alias("day"))
-    return latest.select("business_abn", "sale_date", "day.num_receipts", "day.total_sales")
+                 F.struct("is_final", "batch_id")).alias("part"))
+    return latest.groupBy("business_abn", "sale_date").agg(
+        F.sum("part.num_receipts").alias("num_receipts"),
+        F.sum("part.total_sales").cast("decimal(38,2)").alias("total_sales"))
 
 
 def run_daily_sales(spark: SparkSession, docs_stream: DataFrame, folder: str,
