@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import differences
 from tests.receipts import golden_docs, golden_rows
-from tillroll.operators import loyalty, products, profit, quality
+from tillroll.operators import loyalty, products, profit, quality, workforce
 from tillroll.plans import loading, refresh
 from tillroll.schema import DELIVERED
 
@@ -28,6 +28,18 @@ def test_refresh_twice_gives_the_same_tables(spark, tmp_path):
     assert len(first) == 21 and first["stg_receipts"] == 13
     assert first["business_monthly_profits"] == 10
     assert first["sale_profits"] == 12
+    summary = loyalty.business_customers_summary(loyalty.business_customers(docs))
+    employees = workforce.business_employees(docs)
+    expected = {
+        "business_sales_profits": profit.business_sales_profits(docs),
+        "business_monthly_profits": profit.business_monthly_profits(docs),
+        "top_customers_by_purchases": loyalty.top_customers_by_purchases(summary),
+        "employee_attendances": workforce.employee_attendances(employees),
+    }
+    for name, df in expected.items():
+        saved = spark.read.parquet(os.path.join(folder, name))
+        assert saved.columns == df.columns
+        assert not differences(_rows(df), _rows(saved)), name
 
 
 def test_upsert_keeps_the_latest_version_and_reapplying_changes_nothing(spark, tmp_path):

@@ -91,15 +91,22 @@ def sale_profits(docs: DataFrame) -> DataFrame:
         weighted_sum("profit").alias("total_profit"))
 
 
-def business_sales_profits(docs: DataFrame) -> DataFrame:
-    """Receipt-level profit fact; receipts without product lines drop out."""
-    return business_sales(docs).join(sale_profits(docs), "receipt_ref").select(
+def business_sales_profits(docs: DataFrame, sales: DataFrame | None = None,
+                           profits: DataFrame | None = None) -> DataFrame:
+    """Receipt-level profit fact; receipts without product lines drop out.
+
+    ``sales`` and ``profits`` may be given as already saved
+    :func:`business_sales` and :func:`sale_profits` tables of ``docs``.
+    """
+    sales = business_sales(docs) if sales is None else sales
+    profits = sale_profits(docs) if profits is None else profits
+    return sales.join(profits, "receipt_ref").select(
         "business_abn", "business_name", "receipt_date", "year", "month", "month_name",
         "receipt_ref", "receipt_total", "gst", "total_cost", "total_price",
         "total_price_after_discount", "total_profit")
 
 
-def _weighted_month_pairs(docs: DataFrame) -> DataFrame:
+def _weighted_month_pairs(docs: DataFrame, profits: DataFrame | None = None) -> DataFrame:
     """(Reference, business, month) with the number of header-business pairs
     behind it and the Reference's rounded profit: the factorised form of
     the receipt-level profit fact.
@@ -120,15 +127,19 @@ def _weighted_month_pairs(docs: DataFrame) -> DataFrame:
         F.sum("copies").alias("header_copies"))
     businesses = copies.groupBy("receipt_ref", "business_abn", "business_name").agg(
         F.sum("copies").alias("business_copies"))
-    profits = sale_profits(docs).select("receipt_ref", "total_profit")
+    profits = (sale_profits(docs) if profits is None else profits).select(
+        "receipt_ref", "total_profit")
     return (headers.join(businesses, "receipt_ref").join(profits, "receipt_ref")
             .withColumn("pairs", F.col("header_copies") * F.col("business_copies")))
 
 
-def business_monthly_profits(docs: DataFrame) -> DataFrame:
+def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None) -> DataFrame:
     """Total profit (of receipts already rounded to cents) and number of sales
-    for each business in each calendar month with sales."""
-    return monthly_profits_from_pairs(_weighted_month_pairs(docs))
+    for each business in each calendar month with sales.
+
+    ``profits`` may be given as the already saved :func:`sale_profits` of ``docs``.
+    """
+    return monthly_profits_from_pairs(_weighted_month_pairs(docs, profits))
 
 
 def monthly_profits_from_pairs(pairs: DataFrame) -> DataFrame:

@@ -17,37 +17,39 @@ log = logging.getLogger("tillroll")
 STAGING_TABLE = "stg_receipts"
 
 
-def _customers_summary(stg: DataFrame) -> DataFrame:
-    return loyalty.business_customers_summary(loyalty.business_customers(stg))
-
-
-def _employees(stg: DataFrame) -> DataFrame:
-    return workforce.business_employees(stg)
-
-
-# The derived tables, in the order they are written, each computed from staging.
-DERIVED_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "receipts": normalize.receipts,
-    "receipt_businesses": normalize.receipt_businesses,
-    "receipt_cashiers": normalize.receipt_cashiers,
-    "receipt_customers": normalize.receipt_customers,
-    "receipt_payments": normalize.receipt_payments,
-    "receipt_products": normalize.receipt_products,
-    "receipt_promotions": normalize.receipt_promotions,
-    "business_sales": profit.business_sales,
-    "sale_profits": profit.sale_profits,
-    "business_sales_profits": profit.business_sales_profits,
-    "business_monthly_profits": profit.business_monthly_profits,
-    "product_promotion_terms": profit.product_promotion_terms,
-    "sales_details": profit.sales_details,
-    "business_customers": loyalty.business_customers,
-    "business_customers_summary": _customers_summary,
-    "top_customers_by_spend": lambda stg: loyalty.top_customers_by_spend(_customers_summary(stg)),
-    "top_customers_by_purchases":
-        lambda stg: loyalty.top_customers_by_purchases(_customers_summary(stg)),
-    "business_employees": _employees,
-    "business_employee_stats": lambda stg: workforce.business_employee_stats(_employees(stg)),
-    "employee_attendances": lambda stg: workforce.employee_attendances(_employees(stg)),
+Saved = Callable[[str], DataFrame]
+
+# The derived tables in the order they are written.  Each is built from the
+# staged rows and, where it extends another derived table, from that table as
+# already saved in the same run, so no table is computed twice.
+DERIVED_TABLES: dict[str, Callable[[DataFrame, Saved], DataFrame]] = {
+    "receipts": lambda stg, saved: normalize.receipts(stg),
+    "receipt_businesses": lambda stg, saved: normalize.receipt_businesses(stg),
+    "receipt_cashiers": lambda stg, saved: normalize.receipt_cashiers(stg),
+    "receipt_customers": lambda stg, saved: normalize.receipt_customers(stg),
+    "receipt_payments": lambda stg, saved: normalize.receipt_payments(stg),
+    "receipt_products": lambda stg, saved: normalize.receipt_products(stg),
+    "receipt_promotions": lambda stg, saved: normalize.receipt_promotions(stg),
+    "business_sales": lambda stg, saved: profit.business_sales(stg),
+    "sale_profits": lambda stg, saved: profit.sale_profits(stg),
+    "business_sales_profits": lambda stg, saved: profit.business_sales_profits(
+        stg, saved("business_sales"), saved("sale_profits")),
+    "business_monthly_profits": lambda stg, saved: profit.business_monthly_profits(
+        stg, saved("sale_profits")),
+    "product_promotion_terms": lambda stg, saved: profit.product_promotion_terms(stg),
+    "sales_details": lambda stg, saved: profit.sales_details(stg),
+    "business_customers": lambda stg, saved: loyalty.business_customers(stg),
+    "business_customers_summary": lambda stg, saved: loyalty.business_customers_summary(
+        saved("business_customers")),
+    "top_customers_by_spend": lambda stg, saved: loyalty.top_customers_by_spend(
+        saved("business_customers_summary")),
+    "top_customers_by_purchases": lambda stg, saved: loyalty.top_customers_by_purchases(
+        saved("business_customers_summary")),
+    "business_employees": lambda stg, saved: workforce.business_employees(stg),
+    "business_employee_stats": lambda stg, saved: workforce.business_employee_stats(
+        saved("business_employees")),
+    "employee_attendances": lambda stg, saved: workforce.employee_attendances(
+        saved("business_employees")),
 }
 
 
@@ -63,8 +65,11 @@ def stage_receipts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def materialize_tables(spark: SparkSession, stg: DataFrame, folder: str) -> list[str]:
     """Write every derived table from the staged rows, replacing older versions."""
+    def saved(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(folder, name))
+
     for name, build in DERIVED_TABLES.items():
-        write_table(build(stg), folder, name)
+        write_table(build(stg, saved), folder, name)
     return list(DERIVED_TABLES)
 
 
