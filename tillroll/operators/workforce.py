@@ -161,3 +161,26 @@ def terminal_daily_activity(docs: DataFrame) -> DataFrame:
         F.sum("Total").cast("decimal(38,2)").alias("total_sales"),
         F.min("Sequence").alias("first_sequence"),
         F.max("Sequence").alias("last_sequence"))
+
+
+def cashier_refund_rate(docs: DataFrame) -> DataFrame:
+    """Refunds and zero-value sales among each cashier's receipts per business per
+    month, with their share of the cashier's receipts, to spot till misuse.
+
+    Rows with a sale date count, repeats kept; business and cashier names are
+    taken exactly as written, nulls as their own group.  A receipt without a
+    total counts as a receipt but neither as a refund nor as a zero sale.
+    """
+    refund = F.col("Total") < 0
+    zero = F.col("Total") == 0
+    counts = _dated(docs).groupBy(
+        F.col("Business.Name").alias("business_name"), F.col("Cashier").alias("cashier_name"),
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("num_receipts"),
+        F.count_if(refund).alias("num_refunds"),
+        F.coalesce(F.sum(F.when(refund, F.col("Total"))), F.lit(0))
+        .cast("decimal(38,2)").alias("refund_amount"),
+        F.count_if(zero).alias("num_zero"))
+    return counts.withColumn(
+        "refund_rate", F.col("num_refunds") / F.col("num_receipts")).withColumn(
+        "zero_rate", F.col("num_zero") / F.col("num_receipts"))

@@ -400,3 +400,7 @@ def streaming_daily_sales_with_lateness(spark: SparkSession, data_dir: str) -> D
     folder = job_folder(spark, "streaming_daily_sales_with_lateness", data_dir, fresh=True)
     stream = stream_sources.receipt_doc_stream(spark, data_dir, "receipt_docs.parquet")
     return daily_sales.run_daily_sales(spark, stream, folder, f"{folder}/_checkpoint")
+
+
+def cashier_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workforce.cashier_refund_rate(_docs(spark, data_dir))
