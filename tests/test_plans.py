@@ -135,3 +135,18 @@ def test_scans_prune_columns_and_push_filters(spark, docs_path):
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "Products" not in read_schema and "Payments" not in read_schema
     assert "Business:struct<Name:string>" in read_schema
+
+
+def test_saved_tables_can_be_scanned_and_dropped_twice(spark, tmp_path):
+    from tillroll.sources import tables
+
+    folder = str(tmp_path / "t")
+    docs = golden_docs(spark)
+    tables.write_table(profit.sale_profits(docs), folder, "sale_profits")
+    top = tables.scan_table(spark, folder, "sale_profits", ["receipt_ref", "total_profit"],
+                            ["receipt_ref"]).collect()
+    assert [r.receipt_ref for r in top] == sorted(r.receipt_ref for r in top)
+    tables.drop_table(spark, folder, "sale_profits")
+    tables.drop_table(spark, folder, "sale_profits")
+    tables.drop_table(spark, folder, "never_written")
+    assert tables.count_rows(spark, folder, "sale_profits") == 0

@@ -50,8 +50,9 @@ def drop_table(spark: SparkSession, folder: str, name: str) -> None:
     working and no path is deleted.
     """
     if table_exists(spark, folder, name):
-        df = spark.read.parquet(table_path(folder, name))
-        df.limit(0).write.mode("overwrite").parquet(table_path(folder, name))
+        schema = spark.read.parquet(table_path(folder, name)).schema
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").parquet(table_path(folder, name))
 
 
 def count_rows(spark: SparkSession, folder: str, name: str) -> int:
