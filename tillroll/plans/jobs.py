@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import (anomalies, approx, forecast, loyalty, normalize, products, profit,
                                 quality, turnover, versions, workforce)
 from tillroll.plans import loading, refresh
-from tillroll.session import job_folder
+from tillroll.session import checkpoint_root, job_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.docs import read_leaver_counts, read_receipt_docs
 from tillroll.streaming import daily_sales, monthly_profits
@@ -23,6 +23,18 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_receipt_docs(spark, f"{data_dir.rstrip('/')}/receipt_docs.parquet")
 
 
+def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, for
+    small intermediate tables that a job reads several times (each read would
+    otherwise recompute it from the receipts)."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
+def _shared_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _materialized(spark, workforce.business_employees(_docs(spark, data_dir)))
+
+
 # Normalised tables.
 
 def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +174,8 @@ def approx_receipt_total_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def monthly_profit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.monthly_profit_forecast(business_monthly_profits(spark, data_dir))
+    monthly = _materialized(spark, business_monthly_profits(spark, data_dir))
+    return forecast.monthly_profit_forecast(monthly)
 
 
 # Customer loyalty.
@@ -226,19 +239,19 @@ def employee_attendances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workforce.employee_departures(business_employees(spark, data_dir), "gap")
+    return workforce.employee_departures(_shared_employees(spark, data_dir), "gap")
 
 
 def employee_departures_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workforce.employee_departures(business_employees(spark, data_dir), "final")
+    return workforce.employee_departures(_shared_employees(spark, data_dir), "final")
 
 
 def employee_joiners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workforce.employee_joiners(business_employees(spark, data_dir))
+    return workforce.employee_joiners(_shared_employees(spark, data_dir))
 
 
 def monthly_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    employees = business_employees(spark, data_dir)
+    employees = _shared_employees(spark, data_dir)
     return workforce.monthly_staff_changes(workforce.business_employee_stats(employees),
                                            workforce.employee_joiners(employees),
                                            workforce.employee_departures(employees, "gap"))
@@ -256,6 +269,11 @@ def terminal_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.terminal_daily_activity(_docs(spark, data_dir))
 
 
+def _headcounts(employees: DataFrame) -> DataFrame:
+    stats = workforce.business_employee_stats(employees)
+    return turnover.annual_headcounts(turnover.fiscal_periods(turnover.boundary_headcounts(stats)))
+
+
 def boundary_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.boundary_headcounts(business_employee_stats(spark, data_dir))
 
@@ -269,8 +287,9 @@ def annual_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return turnover.annual_leavers(annual_headcounts(spark, data_dir),
-                                   employee_departures(spark, data_dir))
+    employees = _shared_employees(spark, data_dir)
+    return turnover.annual_leavers(_headcounts(employees),
+                                   workforce.employee_departures(employees, "gap"))
 
 
 def annual_leavers_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
