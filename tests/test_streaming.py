@@ -98,3 +98,30 @@ def test_daily_sales_divert_late_and_undated_rows(spark, tmp_path):
     assert closed > 0
     assert updates.where("is_final").groupBy("business_abn", "sale_date", "salt").count() \
         .where(F.col("count") > 1).count() == 0
+
+
+def test_ingestion_from_a_folder_of_landing_files(spark, tmp_path):
+    import os
+
+    rows = golden_rows()
+    landing_dir = tmp_path / "landing"
+    folder, checkpoint = str(tmp_path / "stage"), str(tmp_path / "ckpt")
+
+    def drop(name, text):
+        path = landing_dir / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+    for row in rows[:6]:
+        drop(f"2030/07/{row[0]}.json", json_text(row))
+    drop("2030/07/batch.csv", csv_text(rows[6:9]))
+    drop("2030/07/note.txt", "till closed early")
+    ingest.ingest_new_receipts(
+        spark, stream_sources.landing_folder_stream(spark, str(landing_dir)), folder, checkpoint)
+    for row in rows[9:]:
+        drop(f"2030/08/{row[0]}.json", json_text(row))
+    staged = ingest.ingest_new_receipts(
+        spark, stream_sources.landing_folder_stream(spark, str(landing_dir)), folder, checkpoint)
+    assert staged.count() == len(rows)
+    assert sorted(r.Reference for r in staged.collect()) == sorted(r[0] for r in rows)
+    assert staged.where(F.col("path").endswith("batch.csv")).count() == 3
