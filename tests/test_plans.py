@@ -150,3 +150,16 @@ def test_saved_tables_can_be_scanned_and_dropped_twice(spark, tmp_path):
     tables.drop_table(spark, folder, "sale_profits")
     tables.drop_table(spark, folder, "never_written")
     assert tables.count_rows(spark, folder, "sale_profits") == 0
+
+
+def test_checkpoint_root_reads_the_session_setting(spark):
+    from tillroll.session import checkpoint_root, job_folder
+
+    root = checkpoint_root(spark)
+    assert spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
+    assert job_folder(spark, "x", "/a") == job_folder(spark, "x", "/a")
+    assert job_folder(spark, "x", "/a") != job_folder(spark, "x", "/b")
+    assert job_folder(spark, "x", fresh=True) != job_folder(spark, "x", fresh=True)

@@ -35,19 +35,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that save tables or keep streaming checkpoints write below it, so
     their output survives the loss of any executor.  The setting is read from
-    the session; when it is unset, a folder under the SQL warehouse is
-    registered instead (the warehouse is shared storage on a cluster).
+    the session; without it, the folder already registered for
+    ``checkpoint()`` is used, else a folder under the SQL warehouse (shared
+    storage on a cluster).  The folder is registered for ``checkpoint()``
+    when no folder is.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{warehouse}/_tillroll_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        root = configured
+    elif registered:
+        root = registered
+    else:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tillroll_checkpoints"
+    if not registered:
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, source: str | None = None,
