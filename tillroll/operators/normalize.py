@@ -81,3 +81,13 @@ def dated_receipts(docs: DataFrame) -> DataFrame:
     header = receipts(docs)
     return header.select("*", *[c.alias(n) for n, c in
                                 calendar_parts(F.col("receipt_date")).items()])
+
+
+def dated_rows(docs: DataFrame) -> DataFrame:
+    """Document rows that carry a sale date, with the parsed ``sale_date`` and its
+    calendar ``year`` and ``month`` (an unreadable date fails the job)."""
+    parsed = sale_date(F.col("Date"))
+    return (docs.where(F.col("Date").isNotNull())
+            .withColumn("sale_date", parsed)
+            .withColumn("year", F.year("sale_date"))
+            .withColumn("month", F.month("sale_date")))

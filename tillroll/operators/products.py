@@ -12,19 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
 from tillroll.functions.pricing import (LINE_AMOUNT, array_length, is_discounted,
                                         priced_columns)
-
-
-def _dated_docs(docs: DataFrame) -> DataFrame:
-    """Rows with a sale date, parsed, with calendar year and month."""
-    parsed = dates.sale_date(F.col("Date"))
-    return (docs.where(F.col("Date").isNotNull())
-            .withColumn("sale_date", parsed)
-            .withColumn("year", F.year("sale_date"))
-            .withColumn("month", F.month("sale_date")))
+from tillroll.operators.normalize import dated_rows
 
 
 def promotions_for(line_name: Column, promotions: Column) -> Column:
@@ -39,7 +30,7 @@ def row_priced_lines(docs: DataFrame) -> DataFrame:
 
     Keeps Reference, business, sale date parts and the line's columns.
     """
-    lines = _dated_docs(docs).select(
+    lines = dated_rows(docs).select(
         F.col("Reference").alias("receipt_ref"),
         F.col("Business.ABN").alias("business_abn"),
         F.col("Business.Name").alias("business_name"),
@@ -110,7 +101,7 @@ def below_cost_lines(docs: DataFrame) -> DataFrame:
 
 
 def _dated_lines(docs: DataFrame) -> DataFrame:
-    return _dated_docs(docs).select(
+    return dated_rows(docs).select(
         F.col("Business.ABN").alias("business_abn"),
         F.col("Business.Name").alias("business_name"),
         "year", "month", F.inline("Products"))
@@ -153,7 +144,7 @@ def basket_size_stats(docs: DataFrame) -> DataFrame:
         "Products", zero,
         lambda acc, line: (acc + F.coalesce(line["Quantity"], F.lit(0))).cast("decimal(38,3)")),
         zero)
-    rows = _dated_docs(docs).select(
+    rows = dated_rows(docs).select(
         F.col("Business.ABN").alias("business_abn"),
         F.col("Business.Name").alias("business_name"),
         "year", "month", lines.alias("lines"), items.alias("items"))

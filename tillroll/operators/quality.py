@@ -10,6 +10,7 @@ from tillroll.functions import dates
 from tillroll.functions.pricing import (RECEIPT_AMOUNT, array_length, round_cents,
                                         row_line_amounts, sum_amounts)
 from tillroll.functions.text import clean_payment_method
+from tillroll.operators.normalize import dated_rows
 from tillroll.schema import DOCUMENT_FIELDS
 
 MONEY_SUM = "decimal(38,2)"
@@ -81,14 +82,9 @@ def payment_reconciliation(docs: DataFrame) -> DataFrame:
         (F.col("paid") - F.col("total")).cast(MONEY_SUM).alias("difference"), "num_payments")
 
 
-def _dated(docs: DataFrame) -> DataFrame:
-    return docs.where(F.col("Date").isNotNull()).withColumn(
-        "sale_date", dates.sale_date(F.col("Date")))
-
-
 def gst_reconciliation(docs: DataFrame) -> DataFrame:
     """GST collected against a eleventh of the totals, per business per month."""
-    rows = _dated(docs).where(F.col("Total").isNotNull()).withColumn(
+    rows = dated_rows(docs).where(F.col("Total").isNotNull()).withColumn(
         "expected", F.round(F.col("Total") / 11, 2).cast("decimal(14,2)"))
     off = F.col("GST").isNull() | (F.col("GST") != F.col("expected"))
     return rows.groupBy(F.col("Business.ABN").alias("business_abn"),
@@ -102,7 +98,7 @@ def gst_reconciliation(docs: DataFrame) -> DataFrame:
 
 def payment_method_mix(docs: DataFrame) -> DataFrame:
     """Count and amount of payments by cleaned tender name per business per month."""
-    tenders = _dated(docs).select(
+    tenders = dated_rows(docs).select(
         F.col("Business.ABN").alias("business_abn"),
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
         F.explode("Payments").alias("payment"))
@@ -175,7 +171,7 @@ _MICROS_PER_DAY = 86_400_000_000
 def late_receipts_report(docs: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Late deliveries per business and sale month: whole days from midnight UTC
     of the sale date to arrival; late from ``late_after_days`` on."""
-    rows = _dated(docs)
+    rows = dated_rows(docs)
     elapsed = F.unix_micros("arrived_at") - F.unix_date("sale_date").cast("bigint") * _MICROS_PER_DAY
     whole_days = ((elapsed - F.pmod(elapsed, F.lit(_MICROS_PER_DAY)))
                   / F.lit(_MICROS_PER_DAY)).cast("int")
@@ -204,7 +200,7 @@ def receipt_total_mismatch(docs: DataFrame) -> DataFrame:
 
 def refund_summary(docs: DataFrame) -> DataFrame:
     """Refunds and zero-value sales per business per month (months with any)."""
-    rows = _dated(docs).where(F.col("Total").isNotNull())
+    rows = dated_rows(docs).where(F.col("Total").isNotNull())
     refund = F.col("Total") < 0
     return (rows.groupBy(F.col("Business.ABN").alias("business_abn"),
                          F.col("Business.Name").alias("business_name"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
+from tillroll.operators.normalize import dated_rows
 
 MONTH_KEYS = ["business_name", "year", "month", "month_name"]
 
@@ -138,14 +139,9 @@ def cashier_tenure(employees: DataFrame) -> DataFrame:
         F.count_distinct(start).alias("active_months"))
 
 
-def _dated(docs: DataFrame) -> DataFrame:
-    return docs.where(F.col("Date").isNotNull()).withColumn(
-        "sale_date", dates.sale_date(F.col("Date")))
-
-
 def cashier_monthly_sales(docs: DataFrame) -> DataFrame:
     """Receipts issued and takings per cashier per business per month."""
-    return _dated(docs).groupBy(
+    return dated_rows(docs).groupBy(
         F.col("Business.Name").alias("business_name"), F.col("Cashier").alias("cashier_name"),
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("num_receipts"),
@@ -154,7 +150,7 @@ def cashier_monthly_sales(docs: DataFrame) -> DataFrame:
 
 def terminal_daily_activity(docs: DataFrame) -> DataFrame:
     """Receipts, takings and receipt-number range per till per business per day."""
-    return _dated(docs).groupBy(
+    return dated_rows(docs).groupBy(
         F.col("Business.ABN").alias("business_abn"), F.col("Terminal").alias("terminal_num"),
         "sale_date").agg(
         F.count(F.lit(1)).alias("num_receipts"),
@@ -173,7 +169,7 @@ def cashier_refund_rate(docs: DataFrame) -> DataFrame:
     """
     refund = F.col("Total") < 0
     zero = F.col("Total") == 0
-    counts = _dated(docs).groupBy(
+    counts = dated_rows(docs).groupBy(
         F.col("Business.Name").alias("business_name"), F.col("Cashier").alias("cashier_name"),
         F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("num_receipts"),
