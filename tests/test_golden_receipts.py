@@ -139,3 +139,16 @@ def test_supplied_leavers_match_exact_labels(spark, docs):
     assert got == {("Alder Cafe", 2030): 2, ("Alder Cafe", 2031): None,
                    ("Alder Cafe", 2032): None, ("Birch Bakery", 2030): None,
                    ("Birch Bakery", 2031): None}
+
+
+def test_promotion_lift(docs):
+    from tillroll.operators import products
+
+    rows = {(r.business_name, r.product_name, r.year): r
+            for r in products.promotion_lift(docs).collect()}
+    tea = rows[("Alder Cafe", "Tea", 2030)]
+    assert (tea.promoted_lines, tea.promoted_units) == (1, D("5"))
+    assert (tea.regular_lines, tea.regular_units) == (2, D("3"))
+    assert abs(tea.quantity_lift - 5 / 1.5) < 1e-12
+    cake = rows[("Alder Cafe", "Cake", 2031)]  # two promotions, both qualify: one line
+    assert (cake.promoted_lines, cake.regular_lines, cake.quantity_lift) == (1, 0, None)

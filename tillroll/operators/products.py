@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import null_safe_join
 from tillroll.functions.pricing import (LINE_AMOUNT, array_length, is_discounted,
-                                        priced_columns)
+                                        priced_columns, qualifying_quantity)
 from tillroll.operators.normalize import dated_rows
 
 
@@ -204,3 +204,41 @@ def orphan_promotions(docs: DataFrame) -> DataFrame:
         F.col("promotion.Product").alias("product_name"),
         F.col("promotion.Discount").alias("discount"),
         F.col("promotion.Per_Quantity").alias("per_quantity"))
+
+
+def promotion_lift(docs: DataFrame) -> DataFrame:
+    """Units per line sold under a qualifying promotion against units per line
+    sold at full price, per business, product and calendar year.
+
+    A line counts as promoted when any promotion of its own receipt row for its
+    product qualifies (decided inside the row, so each line counts once
+    however many promotions it has).  Lines without a quantity count as lines
+    but add no units.  ``quantity_lift`` is promoted units per line over
+    full-price units per line, null when either side has no line or no units.
+    """
+    lines = dated_rows(docs).select(
+        F.col("Business.Name").alias("business_name"), "year", "Promotions",
+        F.explode("Products").alias("line"))
+    line = F.col("line")
+    qualifies = F.exists(
+        promotions_for(line["Name"], F.col("Promotions")),
+        lambda p: is_discounted(p["Discount"], p["Per_Quantity"],
+                                qualifying_quantity(line["Quantity"], p["Per_Quantity"])))
+    flagged = lines.select("business_name", "year", line["Name"].alias("product_name"),
+                           line["Quantity"].alias("quantity"),
+                           F.coalesce(qualifies, F.lit(False)).alias("promoted"))
+    promoted, regular = F.col("promoted"), ~F.col("promoted")
+    zero = F.lit(0).cast("decimal(38,3)")
+    totals = flagged.groupBy("business_name", "product_name", "year").agg(
+        F.count_if(promoted).alias("promoted_lines"),
+        F.coalesce(F.sum(F.when(promoted, F.col("quantity"))), zero)
+        .cast("decimal(38,3)").alias("promoted_units"),
+        F.count_if(regular).alias("regular_lines"),
+        F.coalesce(F.sum(F.when(regular, F.col("quantity"))), zero)
+        .cast("decimal(38,3)").alias("regular_units"))
+    per_promoted = F.col("promoted_units").cast("double") / F.col("promoted_lines")
+    per_regular = F.col("regular_units").cast("double") / F.col("regular_lines")
+    return totals.withColumn(
+        "quantity_lift",
+        F.when((F.col("promoted_lines") > 0) & (F.col("regular_lines") > 0)
+               & (F.col("regular_units") != 0), per_promoted / per_regular))

@@ -423,3 +423,7 @@ def streaming_daily_sales_with_lateness(spark: SparkSession, data_dir: str) -> D
 
 def cashier_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.cashier_refund_rate(_docs(spark, data_dir))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.promotion_lift(_docs(spark, data_dir))
