@@ -16,11 +16,13 @@ from tillroll.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that can be run."""
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the job named on the command line."""
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="name of the job to run")
     parser.add_argument("data_dir", nargs="?",

@@ -25,10 +25,12 @@ def _one() -> Column:
 
 
 def total_cost(cost: Column, quantity: Column) -> Column:
+    """Unit cost times quantity."""
     return cost * quantity
 
 
 def total_price(price: Column, quantity: Column) -> Column:
+    """Unit price times quantity, before any discount."""
     return price * quantity
 
 
@@ -46,6 +48,7 @@ def is_discounted(discount: Column, per_quantity: Column, qualifying: Column) ->
 
 def price_after_discount(price: Column, quantity: Column, discount: Column,
                          per_quantity: Column) -> Column:
+    """Line price, discounted as a whole once the promotion applies."""
     gross = total_price(price, quantity)
     qualifying = qualifying_quantity(quantity, per_quantity)
     return F.when(is_discounted(discount, per_quantity, qualifying),
@@ -54,6 +57,7 @@ def price_after_discount(price: Column, quantity: Column, discount: Column,
 
 def line_profit(cost: Column, price: Column, quantity: Column, discount: Column,
                 per_quantity: Column) -> Column:
+    """Discounted line price minus line cost (tax plays no part)."""
     return (price_after_discount(price, quantity, discount, per_quantity)
             - total_cost(cost, quantity))
 

@@ -25,6 +25,7 @@ def receipts(docs: DataFrame) -> DataFrame:
 
 
 def receipt_businesses(docs: DataFrame) -> DataFrame:
+    """Seller ABN and name per receipt; a missing business gives nulls."""
     return docs.select(
         F.col("Reference").alias("receipt_ref"),
         F.col("Business.ABN").alias("business_abn"),
@@ -33,6 +34,7 @@ def receipt_businesses(docs: DataFrame) -> DataFrame:
 
 
 def receipt_cashiers(docs: DataFrame) -> DataFrame:
+    """Cashier per receipt, null kept."""
     return docs.select(F.col("Reference").alias("receipt_ref"),
                        F.col("Cashier").alias("cashier_name"))
 

@@ -143,6 +143,7 @@ def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None)
 
 
 def monthly_profits_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Monthly sums of receipt profit weighted by the header-business pairs behind them."""
     return pairs.groupBy(*MONTH_KEYS).agg(
         F.sum(F.col("total_profit") * F.col("pairs").cast(_COPIES))
         .cast(RECEIPT_AMOUNT).alias("total_monthly_profit"),
@@ -176,6 +177,7 @@ def monthly_profit_series(monthly: DataFrame, business: str | None = None) -> Da
 
 
 def distinct_businesses(monthly: DataFrame) -> DataFrame:
+    """Business names that have a monthly profit series."""
     return monthly.select("business_name").distinct()
 
 
@@ -194,6 +196,7 @@ def most_profitable_months(monthly: DataFrame) -> DataFrame:
 
 
 def yearly_business_profit(monthly: DataFrame) -> DataFrame:
+    """Profit and number of sales per business per calendar year."""
     return monthly.groupBy("business_abn", "business_name", "year").agg(
         F.sum("total_monthly_profit").cast(RECEIPT_AMOUNT).alias("total_yearly_profit"),
         F.sum("num_of_sales").cast("bigint").alias("num_of_sales"))

@@ -10,6 +10,7 @@ log = logging.getLogger("tillroll")
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}"
 
 
@@ -36,6 +37,7 @@ def scan_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether table ``name`` has been saved in ``folder``."""
     try:
         spark.read.parquet(table_path(folder, name)).schema
     except Exception:
