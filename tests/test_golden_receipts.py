@@ -152,3 +152,12 @@ def test_promotion_lift(docs):
     assert abs(tea.quantity_lift - 5 / 1.5) < 1e-12
     cake = rows[("Alder Cafe", "Cake", 2031)]  # two promotions, both qualify: one line
     assert (cake.promoted_lines, cake.regular_lines, cake.quantity_lift) == (1, 0, None)
+
+
+def test_customer_lifetime_value(docs):
+    rows = {(r.business_name, r.cohort_month.isoformat()): r
+            for r in loyalty.customer_lifetime_value(docs).collect()}
+    july = rows[("Alder Cafe", "2030-07-01")]  # Kim (5 + 10) and Lee (15)
+    assert (july.num_customers, july.window_spend, july.complete) == (2, D("30.00"), True)
+    birch = rows[("Birch Bakery", "2031-07-01")]  # Joy, whose year ends after the last sale
+    assert (birch.num_customers, birch.window_spend, birch.complete) == (1, D("10.00"), False)

@@ -231,3 +231,41 @@ def customer_spend_segments(docs: DataFrame, as_of: str | None = None) -> DataFr
                .when(r == 1, "lapsed")
                .otherwise("regular"))
     return scored.withColumn("segment", segment)
+
+
+def customer_lifetime_value(docs: DataFrame, months: int = 12) -> DataFrame:
+    """Spend of each business's loyalty customers in their first ``months`` months,
+    by the month of their first purchase (their cohort).
+
+    A customer's window runs from their first purchase date up to, not
+    including, the same day ``months`` months later.  ``complete`` is true when
+    every customer of the cohort has had the whole window before the
+    business's latest sale of any kind, so the figures will not grow any more.
+    First dates and latest sales are aggregates joined back, so no customer
+    or business is gathered into one task.
+    """
+    rows = _loyalty_rows(docs).where(F.col("Date").isNotNull()).select(
+        F.col("Business.Name").alias("business_name"),
+        F.col("Customer.Name").alias("customer_name"),
+        F.col("Total").alias("amount"),
+        dates.sale_date(F.col("Date")).alias("sale_date"))
+    keys = ["business_name", "customer_name"]
+    first = rows.groupBy(*keys).agg(F.min("sale_date").alias("first_date"))
+    windowed = null_safe_join(rows, first, keys).where(
+        F.col("sale_date") < F.add_months("first_date", months))
+    per_customer = windowed.groupBy(*keys, "first_date").agg(
+        F.sum("amount").alias("window_spend"))
+    cohorts = per_customer.groupBy(
+        "business_name", F.trunc("first_date", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("num_customers"),
+        F.sum("window_spend").cast(SPEND).alias("window_spend"),
+        F.max("first_date").alias("last_first_date"))
+    sales = docs.where(F.col("Business").isNotNull() & F.col("Date").isNotNull()).select(
+        F.col("Business.Name").alias("business_name"),
+        dates.sale_date(F.col("Date")).alias("sale_date"))
+    latest = sales.groupBy("business_name").agg(F.max("sale_date").alias("latest_sale"))
+    return null_safe_join(cohorts, latest, ["business_name"]).select(
+        "business_name", "cohort_month", "num_customers", "window_spend",
+        (F.col("window_spend").cast("double") / F.col("num_customers"))
+        .alias("avg_window_spend"),
+        (F.add_months("last_first_date", months) <= F.col("latest_sale")).alias("complete"))

@@ -512,3 +512,8 @@ def cashier_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per line under a qualifying promotion against full-price lines."""
     return products.promotion_lift(_docs(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of each first-purchase cohort of loyalty customers in their first year."""
+    return loyalty.customer_lifetime_value(_docs(spark, data_dir))
