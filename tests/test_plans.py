@@ -1,6 +1,7 @@
 """Saved-table jobs and the physical plans behind the core queries."""
 
 import datetime as dt
+import inspect
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import differences
 from tests.receipts import golden_docs, golden_rows
 from tillroll.operators import loyalty, products, profit, quality, workforce
+from tillroll.plans import jobs as jobs_module
 from tillroll.plans import loading, refresh
 from tillroll.schema import DELIVERED
 
@@ -163,3 +165,17 @@ def test_checkpoint_root_reads_the_session_setting(spark):
     assert job_folder(spark, "x", "/a") == job_folder(spark, "x", "/a")
     assert job_folder(spark, "x", "/a") != job_folder(spark, "x", "/b")
     assert job_folder(spark, "x", fresh=True) != job_folder(spark, "x", fresh=True)
+
+
+LAZY_JOBS = sorted(
+    name for name, fn in inspect.getmembers(jobs_module, inspect.isfunction)
+    if not name.startswith("_") and fn.__module__ == jobs_module.__name__
+    and name not in {"refresh_receipt_analytics", "load_receipt_files",
+                     "upsert_receipt_versions", "reprocess_late_months",
+                     "streaming_monthly_profits", "streaming_daily_sales_with_lateness"})
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS)
+def test_no_job_plans_a_cross_join(spark, sf0001, name):
+    plan = _plan(getattr(jobs_module, name)(spark, sf0001))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
