@@ -87,14 +87,16 @@ def _update_days(key: tuple, batches: Iterator[pd.DataFrame],
         state.remove()
 
 
-def daily_sales(docs: DataFrame, grace_days: int = 3, watermark: str = "1 hour",
+def daily_sales(docs: DataFrame, grace_days: int = 3, watermark: str = "1 day",
                 salts: int = 8) -> DataFrame:
     """Per (business ABN, sale day, salt): receipts and takings of accepted rows.
 
     Emits a provisional row whenever a day changes and a final row once it can
-    no longer change.  ``watermark`` bounds how far out of arrival order rows
-    may come.  Works on a streaming DataFrame; :func:`final_daily_sales` adds
-    the salts up.
+    no longer change.  ``watermark`` is how far out of arrival order rows may
+    reach the stream: Spark drops a row that arrives later than that behind
+    the newest arrival seen, so it must cover the feed's disorder; a day is
+    final that much after its deadline.  Works on a streaming DataFrame;
+    :func:`final_daily_sales` adds the salts up.
     """
     rows = _with_deadline(docs, grace_days)
     # A replayed batch starts again from the last committed state, so a row may
