@@ -138,7 +138,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0), sha
     its source's target holds the source, and once more if the cube method
     chooses it, so at most ``max_repeats`` times.
 
-    Returns one row per distinct document with ``doc_id``, ``source``, ``size``,
+    Returns one row per distinct document with ``unit``, ``doc_id``, ``source``, ``size``,
     ``rows`` (how many equal rows it stands for), ``source_size``, ``target``
     and ``times``.  Rows with equal id, source and size count as one unit that
     is taken or left together; empty documents count as documents of size 0.
@@ -147,7 +147,7 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0), sha
     checkpoint_root(docs.sparkSession)
     units = docs.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
     # The hash of a unit's key serves as its number; two units with equal hashes share a decision.
-    units = units.withColumn("unit", F.xxhash64("doc_id", "source", "size", F.col("source").isNull())) \
+    units = units.withColumn("unit", _unit("source", "size")) \
         .checkpoint()
     totals = {row["source"]: int(row["size"] or 0) for row in
               units.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("size")).collect()}
@@ -164,5 +164,18 @@ def mix_sources(docs: DataFrame, cycle: tuple[float, ...] = (1.0, 2.0, 3.0), sha
         F.first(F.col("ratio") % 1).alias("chance"))
     taken = balance(open_, seed)
     return units.join(taken, "unit").select(
-        "doc_id", "source", "size", "rows", "source_size", "target",
+        "unit", "doc_id", "source", "size", "rows", "source_size", "target",
         (F.floor("ratio") + F.col("taken")).alias("times"))
+
+
+def _unit(source: str, size: str | Column) -> Column:
+    return F.xxhash64("doc_id", source, size, F.col(source).isNull())
+
+
+def take_mix(docs: DataFrame, text_column: str = "text", **mix) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, columns unchanged, each as often as it is taken."""
+    sizes = docs.select("doc_id", "source", word_count(text_column).alias("size"))
+    taken = mix_sources(sizes, **mix).where("times > 0").select("unit", "times").dropDuplicates(["unit"])
+    return docs.select(F.struct("*").alias("doc"), _unit("source", word_count(text_column)).alias("unit")) \
+        .join(taken, "unit").select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))) \
+        .select("doc.*")

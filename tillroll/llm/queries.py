@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillroll.llm import merge_dropout, mixing, simhash, suffix_tree, toxicity, warc_store
+from tillroll.llm import (
+    curve_search, merge_dropout, mixing, neighbour_graph, secret_tagger, simhash, suffix_tree,
+    toxicity, warc_store,
+)
 from tillroll.session import job_folder
 
 
@@ -66,3 +69,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc_store.write_archive(_table(spark, data_dir, "pages"), folder)
     return warc_store.read_archive(spark.read.parquet(f"{folder}/headers"), spark.read.parquet(f"{folder}/payloads")) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    found = curve_search.nearest(_table(spark, data_dir, "embeddings"), "id % 50 = 0")
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and group of every vector, and whether it stands for its group."""
+    found = neighbour_graph.near_duplicates(_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    docs = _table(spark, data_dir, "documents")
+    return secret_tagger.find_secrets(docs, secret_tagger.learn_tagger(docs))

@@ -7,11 +7,12 @@ from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.components import connected_components, spanning_links
 from tillroll.llm.text import lower_words, slices
+from tillroll.session import checkpoint_root
 
 BLOCKS = 4  # fingerprint parts whose set bits are counted apart
 
@@ -36,16 +37,21 @@ def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
 
 def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` of every row of ``docs``."""
+    """``id``, ``row`` (a hash of id and text) and ``fingerprint`` of every row of ``docs``."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             marks = [fingerprint(text, shingle) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(marks, pa.int64())], ["id", "fingerprint"])
+                [batch.column("id"), batch.column("row"), pa.array(marks, pa.int64())],
+                ["id", "row", "fingerprint"])
 
-    return docs.select(F.col(id_column).cast("bigint").alias("id"),
+    return docs.select(F.col(id_column).cast("bigint").alias("id"), _row(id_column, text_column).alias("row"),
                        F.col(text_column).cast("binary").alias("text")) \
-        .mapInArrow(mark, "id bigint, fingerprint bigint")
+        .mapInArrow(mark, "id bigint, row bigint, fingerprint bigint")
+
+
+def _row(id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.col(id_column).cast("bigint"), F.col(text_column))
 
 
 def fingerprint_links(marks: DataFrame, distance: int = 3, tile: int = 1024) -> DataFrame:
@@ -99,15 +105,18 @@ def fingerprint_links(marks: DataFrame, distance: int = 3, tile: int = 1024) ->
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           shingle: int = 3, distance: int = 3) -> DataFrame:
-    """Group of near-duplicates of every row: ``id``, ``fingerprint``, ``component``.
+    """Group of near-duplicates of every row: ``id``, ``row``,
+    ``fingerprint``, ``group`` and ``component``.
 
     Two rows are linked when their fingerprints differ in ``distance`` bits or
-    fewer; ``component`` is the smallest id reachable over links.  Rows are
+    fewer; ``component`` is the smallest id reachable over links and ``group`` a
+    number for what is reachable.  Rows are
     first reduced to distinct fingerprints, so any number of equal texts costs
     one comparison.  Null and empty texts have fingerprint zero and are linked
     with each other; null ids are kept and never name a group that has another
     id; an empty table gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     marked = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
     distinct = distinct.checkpoint()
@@ -115,5 +124,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
     lowest = named.groupBy("group").agg(F.min("first").alias("component"))
-    return marked.join(named.join(lowest, "group").select("fingerprint", "component"), "fingerprint") \
-        .select("id", "fingerprint", "component")
+    groups = named.join(lowest, "group").select("fingerprint", "group", "component")
+    return marked.join(groups, "fingerprint").select("id", "row", "fingerprint", "group", "component")
+
+
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                     shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, with one row left of each near-duplicate group.
+
+    The row with the smallest id stays (null ids last); of repeated rows, one.
+    """
+    groups = near_duplicate_groups(docs, id_column, text_column, shingle, distance)
+    kept = groups.groupBy("group", "id", "row").count().groupBy("group").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "count")).alias("kept")) \
+        .select(F.col("kept.row").alias("row"), F.col("kept.count").alias("copies")).checkpoint()
+    rows = docs.select(F.struct("*").alias("doc"), _row(id_column, text_column).alias("row")) \
+        .join(kept.select("row"), "row", "left_semi")
+    if not kept.where("copies > 1").isEmpty():
+        rows = rows.dropDuplicates(["row"])
+    return rows.select("doc.*")
