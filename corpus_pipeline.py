@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm import merge_dropout, mixing, secret_tagger, simhash, toxicity
 from tillroll.session import job_folder
@@ -22,8 +22,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with passwords, keys and tokens in their text masked."""
-    return secret_tagger.without_secrets(docs, secret_tagger.learn_tagger(docs))
+    """All documents, with passwords, keys and tokens in their text masked, and their new length."""
+    masked = secret_tagger.without_secrets(docs, secret_tagger.learn_tagger(docs))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
