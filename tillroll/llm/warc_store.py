@@ -39,7 +39,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Non
     same = [F.col("r.sha256") == F.col("o.sha256"), F.col("r.page_id").eqNullSafe(F.col("o.owner"))]
     rows.alias("r").join(owners.alias("o"), same, "left_semi") \
         .select("sha256", "bytes", "page_id", "payload").dropDuplicates(["sha256", "page_id"]) \
-        .drop("page_id").write.parquet(f"{folder}/payloads")
+        .drop("page_id").write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
     revisit = (F.col("bytes") >= min_revisit) & ~F.col("page_id").eqNullSafe(F.col("owner"))
     target = F.regexp_replace("url", r"[\r\n]+", " ")
