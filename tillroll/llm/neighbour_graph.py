@@ -88,18 +88,17 @@ def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / tile))
     tiles = members.join(sizes, "component").groupBy("component", part.alias("part")).agg(
         *(F.collect_list(c).alias(c) for c in ("node", "copies", "vector")))
-    pairs = tiles.join(tiles.select("component", F.col("copies").alias("others"), F.col("vector").alias("near"),
-                                    F.col("part").alias("other")), "component") \
-        .select("node", "vector", "others", "near", (F.col("part") == F.col("other")).alias("same"))
+    pairs = tiles.join(tiles.select("component", F.col("node").alias("others"), F.col("copies").alias("weight"),
+                                    F.col("vector").alias("near")), "component") \
+        .select("node", "vector", "others", "weight", "near")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for nodes, vectors, others, near, same in zip(*batch.columns):
-                linked = matrix(vectors.values) @ matrix(near.values).T >= threshold
-                if same.as_py():
-                    np.fill_diagonal(linked, False)
-                out.append((nodes.values.to_numpy(), linked @ others.values.to_numpy()))
+            for nodes, vectors, others, weight, near in zip(*batch.columns):
+                nodes, others = nodes.values.to_numpy(), others.values.to_numpy()
+                linked = (matrix(vectors.values) @ matrix(near.values).T >= threshold) & (nodes[:, None] != others)
+                out.append((nodes, linked @ weight.values.to_numpy()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["node", "links"])
 
