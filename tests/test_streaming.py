@@ -93,11 +93,32 @@ def test_daily_sales_divert_late_and_undated_rows(spark, tmp_path):
     assert got == expected
     diverted = spark.read.parquet(f"{out}/late_rows").select("Reference").collect()
     assert sorted(r.Reference for r in diverted) == ["R-late", "R-undated"]
-    updates = spark.read.parquet(f"{out}/daily_updates")
-    closed = updates.where("is_final").select("sale_date").distinct().count()
-    assert closed > 0
-    assert updates.where("is_final").groupBy("business_abn", "sale_date", "salt").count() \
-        .where(F.col("count") > 1).count() == 0
+    parts = spark.read.parquet(f"{out}/daily_parts")
+    closed = daily_sales.final_days(parts, "2030-07-04 00:00:00").collect()
+    assert {r.sale_date for r in closed} == {day for _, day in expected if day <= dt.date(2030, 7, 1)}
+
+
+def test_daily_sales_count_rows_out_of_order_in_any_time_zone(spark, tmp_path):
+    rows = sorted(golden_rows(), key=lambda r: r[13], reverse=True)
+    docs = spark.createDataFrame(rows, DELIVERED)
+    for i, row in enumerate(rows[:4]):  # newest arrivals first
+        spark.createDataFrame([row], DELIVERED).coalesce(1).write.parquet(f"{tmp_path}/docs/{i}")
+    spark.createDataFrame(rows[4:], DELIVERED).write.parquet(f"{tmp_path}/docs/rest")
+    one_file = docs.coalesce(1)
+    one_file.write.parquet(f"{tmp_path}/one")
+    single = next((tmp_path / "one").glob("part-*.parquet"))
+    expected = _rows(daily_sales.total_daily_sales(daily_sales.daily_sales(docs)))
+    assert expected
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for n, (path, where) in enumerate([(f"{tmp_path}/docs", "UTC"), (str(single), "Australia/Sydney")]):
+        spark.conf.set("spark.sql.session.timeZone", where)
+        try:
+            result = daily_sales.run_daily_sales(
+                spark, stream_sources.receipt_doc_stream(spark, path, files_per_batch=1),
+                f"{tmp_path}/out{n}", f"{tmp_path}/ckpt{n}")
+            assert not differences(expected, _rows(result))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_ingestion_from_a_folder_of_landing_files(spark, tmp_path):

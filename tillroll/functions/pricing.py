@@ -110,7 +110,9 @@ def row_line_amounts(products: Column, promotions: Column, amount: str) -> Colum
 
 def sum_amounts(amounts: Column) -> Column:
     """Sum of the non-null elements; null when none is non-null."""
-    zero = F.lit(0).cast(LINE_AMOUNT)
+    # One digit less than a line amount: adding two of these keeps all nine places.
+    kind = "decimal(37,9)"
+    zero = F.lit(0).cast(kind)
     total = F.aggregate(amounts, zero,
-                        lambda acc, x: (acc + F.coalesce(x, zero)).cast(LINE_AMOUNT))
+                        lambda acc, x: (acc + F.coalesce(x.cast(kind), zero)).cast(kind))
     return F.when(F.exists(amounts, lambda x: x.isNotNull()), total)

@@ -25,10 +25,12 @@ from tillroll.operators.normalize import (dated_receipts, receipt_businesses, re
 MONTH_KEYS = ["business_abn", "business_name", "year", "month", "month_name"]
 BUSINESS_KEYS = ["business_abn", "business_name"]
 
-# Copy counts are multiplied into sums as decimal(10,0); values are first held
-# at decimal(27,9), so each product is exact at decimal(38,9).
-_COPIES = "decimal(10,0)"
-_WEIGHTED_LINE_AMOUNT = "decimal(27,9)"
+# Copy counts are multiplied into sums as decimal(12,0); values are first held
+# at decimal(25,9), so each product is exact at decimal(38,9).  Amounts in cents
+# keep their places with any count.
+_COPIES = "decimal(12,0)"
+_WEIGHTED_LINE_AMOUNT = "decimal(25,9)"
+_PAIRS = "decimal(20,0)"
 
 
 def business_sales(docs: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None)
 def monthly_profits_from_pairs(pairs: DataFrame) -> DataFrame:
     """Monthly sums of receipt profit weighted by the header-business pairs behind them."""
     return pairs.groupBy(*MONTH_KEYS).agg(
-        F.sum(F.col("total_profit") * F.col("pairs").cast(_COPIES))
+        F.sum(F.col("total_profit") * F.col("pairs").cast(_PAIRS))
         .cast(RECEIPT_AMOUNT).alias("total_monthly_profit"),
         F.sum("pairs").cast("bigint").alias("num_of_sales"))
 

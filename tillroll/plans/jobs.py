@@ -109,9 +109,11 @@ def sales_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.sales_details(_docs(spark, data_dir))
 
 
-def monthly_profit_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly profits labelled month-year, in chronological order per business."""
-    return profit.monthly_profit_series(business_monthly_profits(spark, data_dir))
+def monthly_profit_series(spark: SparkSession, data_dir: str,
+                          business: str | None = None) -> DataFrame:
+    """Monthly profits labelled month-year, in chronological order per business
+    (or of the business named)."""
+    return profit.monthly_profit_series(business_monthly_profits(spark, data_dir), business)
 
 
 def distinct_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,9 +236,12 @@ def top_customers_by_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.top_customers_by_purchases(business_customers_summary(spark, data_dir))
 
 
-def loyalty_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend leaderboard of every business's top customers."""
-    return loyalty.loyalty_leaderboard(top_customers_by_spend(spark, data_dir), "spend")
+def loyalty_leaderboard(spark: SparkSession, data_dir: str, metric: str = "spend",
+                        business: str | None = None) -> DataFrame:
+    """Leaderboard of top customers by ``spend`` or ``purchases``, for every
+    business or the one named."""
+    top = top_customers_by_purchases if metric == "purchases" else top_customers_by_spend
+    return loyalty.loyalty_leaderboard(top(spark, data_dir), metric, business)
 
 
 def loyal_vs_one_off_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,15 +497,15 @@ def reprocess_late_months(spark: SparkSession, data_dir: str,
 
 def streaming_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly profit per business kept current by a stream over the documents."""
-    folder = job_folder(spark, "streaming_monthly_profits", data_dir, fresh=True)
-    stream = stream_sources.receipt_doc_stream(spark, data_dir, "receipt_docs.parquet")
+    folder = job_folder(spark, "streaming_monthly_profits", data_dir)
+    stream = stream_sources.receipt_doc_stream(spark, f"{data_dir}/receipt_docs.parquet")
     return monthly_profits.run_monthly_profits(spark, stream, folder, f"{folder}/_checkpoint")
 
 
 def streaming_daily_sales_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily takings from a stream with a three-day grace for late rows."""
-    folder = job_folder(spark, "streaming_daily_sales_with_lateness", data_dir, fresh=True)
-    stream = stream_sources.receipt_doc_stream(spark, data_dir, "receipt_docs.parquet")
+    folder = job_folder(spark, "streaming_daily_sales_with_lateness", data_dir)
+    stream = stream_sources.receipt_doc_stream(spark, f"{data_dir}/receipt_docs.parquet")
     return daily_sales.run_daily_sales(spark, stream, folder, f"{folder}/_checkpoint")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("tillroll")
@@ -37,10 +38,16 @@ def scan_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether table ``name`` has been saved in ``folder``."""
+    """Whether table ``name`` has been saved in ``folder``.
+
+    False only if its path is missing; a damaged table raises its read error,
+    so no job takes it for a new one and starts over.
+    """
     try:
-        spark.read.parquet(table_path(folder, name)).schema
-    except Exception:
+        spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 

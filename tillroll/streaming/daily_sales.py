@@ -2,145 +2,77 @@
 
 A row counts for its sale day if it arrives before midnight UTC at the start
 of the sale date plus ``grace_days``; later rows and rows without a date go
-unchanged to a late-row table.  A day's total is final once the stream's
-arrival-time watermark passes that deadline: it is then emitted as final and
-dropped from the state, so state stays bounded by the days still open.
-
-State is kept per (business ABN, salt): each holds the open days of a share
-of the business's rows, dealt out at random (exact copies included), so one
-very busy business never sends all its rows to one task.  A day's figures
-are the sums over its salts.  Each state call works on all of its rows at
-once with pandas, and amounts travel as whole cents.
+unchanged to a late-row table.  Whether a row counts depends on that row alone,
+so each batch saves its own partial sums and the totals are their sum: there
+is no state to keep, no row is lost for reaching the stream out of order, and
+a busy business is summed within tasks before any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions import dates
 from tillroll.sources.tables import table_path
 
-DAY_SCHEMA = ("business_abn string, sale_date date, salt int, num_receipts long, "
-              "total_sales decimal(38,2), is_final boolean")
-STATE_SCHEMA = ("days array<date>, receipts array<long>, cents array<long>, "
-                "priced array<boolean>, deadlines array<long>")
-_STATE_COLUMNS = ["days", "receipts", "cents", "priced", "deadlines"]
+DAY_MICROS = 86_400_000_000
 
 
-def _with_deadline(docs: DataFrame, grace_days: int) -> DataFrame:
-    sale_date = dates.sale_date(F.col("Date"))
-    deadline = F.timestamp_add("DAY", F.lit(grace_days), sale_date.cast("timestamp"))
-    return docs.withColumn("sale_date", sale_date).withColumn("deadline", deadline)
+def deadline_micros(sale_date: Column, grace_days: int = 3) -> Column:
+    """End of a sale day's grace in microseconds since 1970, UTC whatever the session's zone."""
+    return (F.unix_date(sale_date) + grace_days).cast("long") * DAY_MICROS
 
 
-def _accepted(rows: DataFrame) -> F.Column:
-    return F.col("sale_date").isNotNull() & (F.col("arrived_at") < F.col("deadline"))
+def _in_time(grace_days: int) -> Column:
+    deadline = deadline_micros(dates.sale_date(F.col("Date")), grace_days)
+    return F.coalesce(F.unix_micros("arrived_at") < deadline, F.lit(False))
 
 
 def late_rows(docs: DataFrame, grace_days: int = 3) -> DataFrame:
     """Rows that arrive after their day's deadline, or have no date, unchanged."""
-    rows = _with_deadline(docs, grace_days)
-    return rows.where(~F.coalesce(_accepted(rows), F.lit(False))).select(*docs.columns)
-
-
-def _update_days(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    business_abn, salt = key
-    if state.exists:
-        open_days = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))).set_index("days")
-    else:
-        open_days = pd.DataFrame(columns=_STATE_COLUMNS).set_index("days")
-    changed = set()
-    for batch in batches:
-        totals = batch.groupby("sale_date").agg(
-            receipts=("deadline_ms", "size"), cents=("total_cents", "sum"),
-            priced=("total_cents", "count"), deadlines=("deadline_ms", "max"))
-        totals["priced"] = totals["priced"] > 0
-        changed.update(totals.index)
-        both = pd.concat([open_days, totals])
-        open_days = both.groupby(level=0).agg(
-            receipts=("receipts", "sum"), cents=("cents", "sum"),
-            priced=("priced", "max"), deadlines=("deadlines", "max"))
-    watermark = state.getCurrentWatermarkMs()
-    closing = open_days["deadlines"] <= watermark
-    emitted = open_days[closing | open_days.index.isin(changed)]
-    if len(emitted):
-        yield pd.DataFrame({
-            "business_abn": business_abn, "sale_date": emitted.index, "salt": salt,
-            "num_receipts": emitted["receipts"].astype("int64").to_numpy(),
-            "total_sales": [Decimal(int(c)) / 100 if p else None
-                            for c, p in zip(emitted["cents"], emitted["priced"])],
-            "is_final": (emitted["deadlines"] <= watermark).to_numpy()})
-    still_open = open_days[~closing]
-    if len(still_open):
-        state.update((list(still_open.index), *[
-            [bool(v) for v in still_open[c]] if c == "priced"
-            else [int(v) for v in still_open[c]] for c in _STATE_COLUMNS[1:]]))
-        state.setTimeoutTimestamp(int(still_open["deadlines"].min()))
-    else:
-        state.remove()
-
-
-def daily_sales(docs: DataFrame, grace_days: int = 3, watermark: str = "1 day",
-                salts: int = 8) -> DataFrame:
-    """Per (business ABN, sale day, salt): receipts and takings of accepted rows.
-
-    Emits a provisional row whenever a day changes and a final row once it can
-    no longer change.  ``watermark`` is how far out of arrival order rows may
-    reach the stream: Spark drops a row that arrives later than that behind
-    the newest arrival seen, so it must cover the feed's disorder; a day is
-    final that much after its deadline.  Works on a streaming DataFrame;
-    :func:`final_daily_sales` adds the salts up.
-    """
-    rows = _with_deadline(docs, grace_days)
-    # A replayed batch starts again from the last committed state, so a row may
-    # land in another salt on replay without changing any day's sums.
-    salt = F.floor(F.rand(seed=17) * salts).cast("int")
-    accepted = (rows.where(_accepted(rows))
-                .select(F.col("Business.ABN").alias("business_abn"), "sale_date",
-                        salt.alias("salt"), "arrived_at",
-                        (F.col("Total") * 100).cast("long").alias("total_cents"),
-                        (F.unix_micros("deadline") / 1000).cast("long").alias("deadline_ms")))
-    return (accepted.withWatermark("arrived_at", watermark)
-            .groupBy("business_abn", "salt")
-            .applyInPandasWithState(_update_days, DAY_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def final_daily_sales(updates: DataFrame) -> DataFrame:
-    """Every day's figures: the latest emitted row of each salt (final when
-    closed), added up over the day's salts."""
-    latest = updates.groupBy("business_abn", "sale_date", "salt").agg(
-        F.max_by(F.struct("num_receipts", "total_sales"),
-                 F.struct("is_final", "batch_id")).alias("part"))
-    return latest.groupBy("business_abn", "sale_date").agg(
-        F.sum("part.num_receipts").alias("num_receipts"),
-        F.sum("part.total_sales").cast("decimal(38,2)").alias("total_sales"))
+    return docs.where(~_in_time(grace_days))
+
+
+def daily_sales(docs: DataFrame, grace_days: int = 3) -> DataFrame:
+    """Receipts and takings of the accepted rows per business ABN and sale day."""
+    return docs.where(_in_time(grace_days)).groupBy(
+        F.col("Business.ABN").alias("business_abn"),
+        dates.sale_date(F.col("Date")).alias("sale_date")).agg(
+        F.count(F.lit(1)).alias("num_receipts"),
+        F.sum("Total").cast("decimal(38,2)").alias("total_sales"))
+
+
+def total_daily_sales(parts: DataFrame) -> DataFrame:
+    """Daily totals from the partial sums of all batches."""
+    return parts.groupBy("business_abn", "sale_date").agg(
+        F.sum("num_receipts").alias("num_receipts"),
+        F.sum("total_sales").cast("decimal(38,2)").alias("total_sales"))
+
+
+def final_days(parts: DataFrame, arrived_until: str, grace_days: int = 3) -> DataFrame:
+    """Totals of the days that can no longer change once all rows that arrived
+    before ``arrived_until`` (a UTC time such as ``2031-07-04 00:00:00``) are in."""
+    until = F.unix_micros(F.to_timestamp(F.lit(f"{arrived_until}Z")))
+    return total_daily_sales(parts.where(deadline_micros(F.col("sale_date"), grace_days) <= until))
 
 
 def run_daily_sales(spark: SparkSession, docs_stream: DataFrame, folder: str,
                     checkpoint: str, grace_days: int = 3) -> DataFrame:
-    """Run both streams over every document available now: late rows to the
-    ``late_rows`` table, day updates to ``daily_updates`` (one partition per
-    batch, overwritten if a batch is replayed).  Returns the daily totals."""
-    updates_path = table_path(folder, "daily_updates")
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path}/batch_id={batch_id}")
-
-    days = (daily_sales(docs_stream, grace_days).writeStream.outputMode("append")
-            .foreachBatch(write_updates).option("checkpointLocation", f"{checkpoint}/days")
-            .trigger(availableNow=True).start())
-    late = (late_rows(docs_stream, grace_days).writeStream.format("parquet")
-            .option("path", table_path(folder, "late_rows"))
-            .option("checkpointLocation", f"{checkpoint}/late")
-            .trigger(availableNow=True).start())
-    days.awaitTermination()
-    late.awaitTermination()
-    return final_daily_sales(spark.read.parquet(updates_path))
+    """Take in every document available now and return the daily totals so far.
+
+    Partial sums go to ``daily_parts`` and late rows to ``late_rows``, each with
+    one partition per batch that is overwritten if the batch is replayed.  A
+    later call with the same checkpoint goes on with new documents only.
+    """
+    parts, late = table_path(folder, "daily_parts"), table_path(folder, "late_rows")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        daily_sales(batch, grace_days).write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
+        late_rows(batch, grace_days).write.mode("overwrite").parquet(f"{late}/batch_id={batch_id}")
+
+    query = (docs_stream.writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{checkpoint}/days")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return total_daily_sales(spark.read.parquet(parts))
