@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillroll.session import checkpoint_root
+
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -34,12 +36,17 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Non
                         payload.alias("payload")) \
         .withColumns({"sha256": F.sha2("payload", 256), "sha1": F.sha1("payload"),
                       "bytes": F.length("payload").cast("bigint")})
-    thin = rows.drop("payload")
-    owners = thin.groupBy("sha256", "bytes").agg(F.max("page_id").alias("owner"))
+    checkpoint_root(pages.sparkSession)
+    thin = rows.drop("payload").checkpoint()
+    owners = thin.groupBy("sha256", "bytes", "page_id").count().groupBy("sha256", "bytes") \
+        .agg(F.max(F.struct("page_id", "count")).alias("last")) \
+        .select("sha256", "bytes", F.col("last.page_id").alias("owner"), F.col("last.count").alias("rows")) \
+        .checkpoint()
     same = [F.col("r.sha256") == F.col("o.sha256"), F.col("r.page_id").eqNullSafe(F.col("o.owner"))]
-    rows.alias("r").join(owners.alias("o"), same, "left_semi") \
-        .select("sha256", "bytes", "page_id", "payload").dropDuplicates(["sha256", "page_id"]) \
-        .drop("page_id").write.option("compression", "zstd").parquet(f"{folder}/payloads")
+    payloads = rows.alias("r").join(owners.alias("o"), same, "left_semi").select("sha256", "bytes", "payload")
+    if not owners.where("rows > 1").isEmpty():  # repeated rows hold their payload twice
+        payloads = payloads.dropDuplicates(["sha256"])
+    payloads.write.option("compression", "zstd").parquet(f"{folder}/payloads")
 
     revisit = (F.col("bytes") >= min_revisit) & ~F.col("page_id").eqNullSafe(F.col("owner"))
     target = F.regexp_replace("url", r"[\r\n]+", " ")
@@ -54,7 +61,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Non
                                  F.lit(f">{CRLF}WARC-Profile: {REVISIT_PROFILE}"))),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("bytes")).cast("string")),
     ]
-    thin.join(owners, ["sha256", "bytes"]) \
+    thin.join(owners.drop("rows"), ["sha256", "bytes"]) \
         .select(F.concat(F.concat_ws(CRLF, *lines), F.lit(CRLF * 2)).alias("headers"), "sha256", "bytes") \
         .write.parquet(f"{folder}/headers")
 
