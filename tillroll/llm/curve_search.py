@@ -118,7 +118,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, curves: int = 4, reca
                     ("rows", pa.binary()), ("query_ids", pa.list_(pa.int64())), ("query_rows", pa.binary())]))
 
     parts = -(-count * curves // part_rows) or 1
-    blocks = rows.mapInArrow(place, "id bigint, vector array<double>, asks boolean, curve int, key bigint") \
+    blocks = rows.mapInArrow(place, f"id bigint, vector {dict(rows.dtypes)['vector']}, asks boolean, curve int, key bigint") \
         .repartitionByRange(parts, "curve", "key").mapInArrow(pack, _BLOCK).checkpoint()
     found_type = "query bigint, id bigint, score double"
 

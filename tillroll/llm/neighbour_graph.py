@@ -57,7 +57,7 @@ def _start(nodes: DataFrame, count: int, k: int, trees: int, seed: int) -> DataF
                     [*batch.schema.names, "tree", "leaf"])
 
     leaves = nodes.select("node", "vector") \
-        .mapInArrow(sort_into, "node bigint, vector array<double>, tree int, leaf bigint")
+        .mapInArrow(sort_into, f"node bigint, vector {dict(nodes.dtypes)['vector']}, tree int, leaf bigint")
     # Leaves of many alike vectors are split at random, in another way for each tree.
     sizes = leaves.groupBy("tree", "leaf").count()
     part = F.pmod(F.xxhash64("node", "tree", F.lit(seed)), F.ceil(F.col("count") / (2 * LEAF)))
@@ -82,6 +82,11 @@ def _refine(graph: DataFrame, nodes: DataFrame, k: int, turn: int) -> DataFrame:
     return _keep_best(graph.union(_compare_groups(hoods, 3)), k)
 
 
+def _linked(graph: DataFrame, threshold: float) -> int:
+    """Number of nodes with a link."""
+    return graph.where(F.col("score") >= threshold).select("a").distinct().count()
+
+
 def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
     """Links of every node with the others of its component, compared in full in tiles."""
     sizes = members.groupBy("component").count()
@@ -116,8 +121,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
     with nothing; equal vectors are one node with a number of copies.
 
     Every node starts with the ``k`` best partners found beside random planes.
-    Steps of NN-descent then compare neighbours of neighbours until fewer than
-    one edge in a hundred changes.  Edges below the threshold only guide this
+    Steps of NN-descent then compare neighbours of neighbours until a step
+    gives no further node its first link.  Edges below the threshold only guide this
     search and go.  A list of ``k`` partners cannot hold the links of a node in
     a large group, so lists are enlarged to the whole connected group, which is
     compared in full in tiles of ``tile`` vectors.  At last the links of
@@ -133,12 +138,11 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
     while True:
         edges = _start(nodes, count, k, trees, seed + turn)
         graph = _keep_best(edges if graph is None else edges.union(graph), k).checkpoint()
-        changed = count
-        while changed > 0.01 * k * count:
+        linked, before = _linked(graph, threshold), -1
+        while linked > before:
             turn += 1
-            better = _refine(graph, nodes, k, turn).checkpoint()
-            changed = better.join(graph, ["a", "b"], "left_anti").count()
-            graph = better
+            graph = _refine(graph, nodes, k, turn).checkpoint()
+            linked, before = _linked(graph, threshold), linked
         found = connected_components(graph.where(F.col("score") >= threshold)).checkpoint()
         if _audit(nodes, found, threshold, audit) >= recall:
             break
