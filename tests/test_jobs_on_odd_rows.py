@@ -1,11 +1,12 @@
 """Every job runs to completion on the copy of the tables with nulls, repeated
-rows and repeated keys (the strict JSON scan must fail there, by design)."""
+rows and repeated keys."""
 
 import inspect
 
 import pytest
 
 from tillroll.plans import jobs
+from tillroll.sources import landing
 
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if not name.startswith("_") and fn.__module__ == jobs.__name__)
@@ -14,7 +15,7 @@ WITHOUT_SQL = ["monthly_profit_forecast", "customer_spend_segments", "receipt_vo
                "approx_top_products", "load_receipt_files"]
 
 
-@pytest.mark.parametrize("name", [n for n in JOBS if n != "scan_receipt_json"])
+@pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert df.count() >= 0
@@ -22,7 +23,8 @@ def test_job_runs_on_odd_rows(spark, odd, name):
 
 def test_strict_scan_fails_on_malformed_files(spark, odd):
     with pytest.raises(Exception, match="malformed JSON"):
-        jobs.scan_receipt_json(spark, odd).count()
+        landing.scan_receipt_json(
+            landing.read_landing_table(spark, f"{odd}/receipt_files.parquet")).count()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -108,6 +108,20 @@ def row_line_amounts(products: Column, promotions: Column, amount: str) -> Colum
     return F.flatten(F.transform(products, for_line))
 
 
+def row_best_profits(products: Column, promotions: Column) -> Column:
+    """Per receipt row: the profit of each line, priced once under the largest
+    discount that a promotion of the same row gives it, as one array."""
+    def for_line(line: Column) -> Column:
+        given = F.filter(promotions, lambda p: (p["Product"] == line["Name"]) & is_discounted(
+            p["Discount"], p["Per_Quantity"],
+            qualifying_quantity(line["Quantity"], p["Per_Quantity"])))
+        best = F.array_max(F.transform(given, lambda p: p["Discount"]))
+        columns = priced_columns(line["Cost"], line["Price"], line["Quantity"], best, F.lit(0))
+        return columns["profit"]
+
+    return F.transform(products, for_line)
+
+
 def sum_amounts(amounts: Column) -> Column:
     """Sum of the non-null elements; null when none is non-null."""
     # One digit less than a line amount: adding two of these keeps all nine places.

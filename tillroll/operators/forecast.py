@@ -1,7 +1,9 @@
-"""Monthly profit forecast for the coming financial year."""
+"""Forecasts: monthly profit for the coming financial year, weekly demand per product."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,3 +64,46 @@ def monthly_profit_forecast(monthly: DataFrame, level_months: int = 12) -> DataF
         F.coalesce("seasonal_index", F.lit(1.0)).alias("seasonal_index"),
         (F.coalesce("level", F.lit(0.0)) * F.coalesce("seasonal_index", F.lit(1.0)))
         .alias("forecast_profit"))
+
+
+def weekly_demand_forecast(docs: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
+    """Units of each product that every business will sell in each of the four weeks
+    from ``cutoff`` on (by default the last four weeks of the receipts, so that
+    the forecast stands beside what was sold).
+
+    The forecast is the mean week of the 364 days before ``cutoff``; nothing
+    later is used.  Single products sell so few units a week that weighting
+    recent weeks more only adds noise.  ``actual_units`` is null for a week not yet over.
+    """
+    sale_date = dates.sale_date(F.col("Date"))
+    latest = docs.agg(F.max(sale_date)).first()[0]
+    if cutoff is None and latest is not None:
+        cutoff = latest - dt.timedelta(days=27)
+    days = F.datediff("sale_date", F.lit(cutoff).cast("date"))
+    sales = (docs.where(F.col("Date").isNotNull())
+             .select(F.col("Business.Name").alias("business_name"), sale_date.alias("sale_date"),
+                     F.explode("Products").alias("line"))
+             .where(F.col("line.Name").isNotNull() & F.col("line.Quantity").isNotNull())
+             .select("business_name", F.col("line.Name").alias("product_name"),
+                     F.col("line.Quantity").alias("units"), days.alias("day"))
+             .where(F.col("day").between(-364, 27)))
+
+    def units_between(first: int, last: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("day").between(first, last), F.col("units"))),
+                          F.lit(0)).cast("decimal(38,3)")
+
+    mean_week = units_between(-364, -1).cast("double") / 52
+    weeks = F.array(*[F.struct(F.lit(7 * week).alias("offset"),
+                               units_between(7 * week, 7 * week + 6).alias("units"))
+                      for week in range(4)])
+    products = (sales.groupBy("business_name", "product_name")
+                .agg(F.count_if(F.col("day") < 0).alias("earlier_sales"),
+                     F.greatest(mean_week, F.lit(0.0)).alias("forecast_units"), weeks.alias("weeks"))
+                .where(F.col("earlier_sales") > 0))
+    week_start = F.date_add(F.lit(cutoff).cast("date"), F.col("week.offset"))
+    over = F.date_add("week_start", 6) <= F.lit(latest).cast("date")
+    return (products.select("business_name", "product_name", "forecast_units",
+                            F.explode("weeks").alias("week"))
+            .withColumn("week_start", week_start)
+            .select("business_name", "product_name", "week_start", "forecast_units",
+                    F.when(over, F.col("week.units")).alias("actual_units")))

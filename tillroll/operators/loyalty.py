@@ -269,3 +269,50 @@ def customer_lifetime_value(docs: DataFrame, months: int = 12) -> DataFrame:
         (F.col("window_spend").cast("double") / F.col("num_customers"))
         .alias("avg_window_spend"),
         (F.add_months("last_first_date", months) <= F.col("latest_sale")).alias("complete"))
+
+
+def lapsed_loyal_customers(docs: DataFrame, factor: float = 3) -> DataFrame:
+    """Returning customers absent for more than ``factor`` times their usual gap
+    between visits, counted to the business's latest receipt.
+
+    Several purchases on one day are one visit, so a customer needs two
+    different days to have a rhythm at all.
+    """
+    sale_date = dates.sale_date(F.col("Date"))
+    visits = (_loyalty_rows(docs)
+              .where(F.col("Customer.Name").isNotNull() & F.col("Date").isNotNull())
+              .groupBy(F.col("Business.Name").alias("business_name"),
+                       F.col("Customer.Name").alias("customer_name"), sale_date.alias("day"))
+              .agg(F.sum("Total").alias("spent")))
+    customers = (visits.groupBy("business_name", "customer_name")
+                 .agg(F.count(F.lit(1)).alias("num_visits"), F.min("day").alias("first_visit"),
+                      F.max("day").alias("last_visit"),
+                      F.sum("spent").cast(SPEND).alias("amount_spent"))
+                 .where(F.col("num_visits") > 1))
+    latest = (docs.groupBy(F.col("Business.Name").alias("business_name"))
+              .agg(F.max(sale_date).alias("latest_day")))
+    gaps = F.col("num_visits") - 1
+    span = F.datediff("last_visit", "first_visit")
+    absent = F.datediff("latest_day", "last_visit")
+    # Compared without dividing, so that an absence of exactly the limit never counts.
+    return (null_safe_join(customers, latest, ["business_name"])
+            .where(absent * gaps > F.lit(factor) * span)
+            .select("business_name", "customer_name", "num_visits", "last_visit",
+                    (span / gaps).alias("usual_gap_days"), absent.alias("days_absent"),
+                    "amount_spent"))
+
+
+def top_customer_per_year(docs: DataFrame) -> DataFrame:
+    """The customer who spent most at each business in each financial year (of
+    equals, the first by name)."""
+    sale_date = dates.sale_date(F.col("Date"))
+    spend = (_loyalty_rows(docs)
+             .where(F.col("Customer.Name").isNotNull() & F.col("Date").isNotNull())
+             .groupBy(F.col("Business.Name").alias("business_name"),
+                      dates.fiscal_year(F.year(sale_date), F.month(sale_date)).alias("fiscal_year"),
+                      F.col("Customer.Name").alias("customer_name"))
+             .agg(F.sum("Total").cast(SPEND).alias("spent")))
+    top = F.min_by(F.struct("customer_name", "spent"), F.struct(-F.col("spent"), "customer_name"))
+    return (spend.groupBy("business_name", "fiscal_year").agg(top.alias("top"))
+            .select("business_name", "fiscal_year", F.col("top.customer_name").alias("top_customer"),
+                    F.col("top.spent").alias("top_customer_spend")))

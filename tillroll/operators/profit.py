@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates
-from tillroll.functions.pricing import RECEIPT_AMOUNT, priced_columns, round_cents
+from tillroll.functions.pricing import (RECEIPT_AMOUNT, array_length, priced_columns, round_cents,
+                                        row_best_profits, sum_amounts)
 from tillroll.operators.normalize import (dated_receipts, receipt_businesses, receipt_products,
                                           receipt_promotions)
 
@@ -245,3 +246,88 @@ def month_over_month_profit_change(monthly: DataFrame) -> DataFrame:
                     (F.col("total_monthly_profit") - F.col("prev_month_profit"))
                     .cast(RECEIPT_AMOUNT).alias("profit_change")))
 
+
+def corrected_monthly_profits(latest: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Monthly profit per ABN with every receipt and line counted once, beside
+    the profit reported in ``monthly`` (:func:`business_monthly_profits`).
+
+    ``latest`` holds one row per Reference.  Its lines are priced inside the
+    row, each under its best promotion only.  A month found on one side only
+    has 0 on the other.
+    """
+    keys = ["business_abn", "year", "month"]
+    none = F.lit(0).cast(RECEIPT_AMOUNT)
+    parts = dates.calendar_parts(dates.sale_date(F.col("Date")))
+    corrected = (latest.where(F.col("Date").isNotNull() & (array_length(F.col("Products")) > 0))
+                 .select(F.col("Business.ABN").alias("business_abn"),
+                         parts["year"].alias("year"), parts["month"].alias("month"),
+                         F.lit(1).alias("sales"),
+                         round_cents(sum_amounts(row_best_profits(
+                             F.col("Products"), F.col("Promotions")))).alias("corrected"),
+                         none.alias("reported")))
+    reported = _dated_months(monthly).select(
+        *keys, F.lit(0).alias("sales"), none.alias("corrected"),
+        F.col("total_monthly_profit").alias("reported"))
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(name).cast(RECEIPT_AMOUNT), none)
+
+    return (corrected.unionByName(reported).groupBy(*keys)
+            .agg(F.sum("sales").cast("bigint").alias("num_of_sales"),
+                 total("corrected").alias("corrected_profit"),
+                 total("reported").alias("reported_profit"))
+            .withColumn("overstatement", (F.col("reported_profit") - F.col("corrected_profit"))
+                        .cast(RECEIPT_AMOUNT)))
+
+
+def profit_change_drivers(docs: DataFrame) -> DataFrame:
+    """Each business's profit change against the financial year before, split into
+    selling prices, unit costs, volume and changed product range.
+
+    Lines count before promotions.  A product sold in both years is compared
+    at this year's quantity; one sold in only one of them (or with a quantity
+    of 0 or less) changes the range.
+    """
+    sale_date = dates.sale_date(F.col("Date"))
+    product = ["business_name", "product_name"]
+    lines = (docs.where(F.col("Date").isNotNull())
+             .select(F.col("Business.Name").alias("business_name"),
+                     dates.fiscal_year(F.year(sale_date), F.month(sale_date)).alias("fiscal_year"),
+                     F.explode("Products").alias("line"))
+             .where(F.col("line.Cost").isNotNull() & F.col("line.Price").isNotNull()
+                    & F.col("line.Quantity").isNotNull()))
+    yearly = (lines.groupBy("business_name", F.col("line.Name").alias("product_name"), "fiscal_year")
+              .agg(F.sum("line.Quantity").alias("q"),
+                   F.sum(F.col("line.Price") * F.col("line.Quantity")).alias("r"),
+                   F.sum(F.col("line.Cost") * F.col("line.Quantity")).alias("c")))
+    # Every year's sums serve twice: as that year, and as the year before the next.
+    sums = F.struct("q", "r", "c")
+    absent = F.lit(None).cast(yearly.select(sums).schema[0].dataType)
+    paired = (yearly.select(*product, F.explode(F.array(
+        F.struct(F.col("fiscal_year").alias("year"), sums.alias("now"), absent.alias("before")),
+        F.struct((F.col("fiscal_year") + 1).alias("year"), absent.alias("now"),
+                 sums.alias("before")))).alias("side"))
+        .groupBy(*product, F.col("side.year").alias("fiscal_year"))
+        .agg(F.first("side.now", ignorenulls=True).alias("now"),
+             F.first("side.before", ignorenulls=True).alias("before")))
+
+    def value(name: str) -> F.Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+
+    q, r, c = value("now.q"), value("now.r"), value("now.c")
+    q0, r0, c0 = value("before.q"), value("before.r"), value("before.c")
+    change = (r - c) - (r0 - c0)
+    compared = (q > 0) & (q0 > 0)
+    growth = q / F.when(compared, q0)
+    effects = {
+        "profit_change": change,
+        "price_effect": F.when(compared, r - r0 * growth).otherwise(0.0),
+        "cost_effect": F.when(compared, c0 * growth - c).otherwise(0.0),
+        "volume_effect": F.when(compared, (r0 - c0) * (growth - 1)).otherwise(0.0),
+        "range_effect": F.when(compared, 0.0).otherwise(change),
+    }
+    return (paired.groupBy("business_name", "fiscal_year")
+            .agg(F.count("now").alias("sold_now"), F.count("before").alias("sold_before"),
+                 *[F.round(F.sum(effect), 6).alias(name) for name, effect in effects.items()])
+            .where((F.col("sold_now") > 0) & (F.col("sold_before") > 0))
+            .drop("sold_now", "sold_before"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.schema import DELIVERED_FIELDS
+from tillroll.schema import DELIVERED_FIELDS, DOCUMENT_FIELDS
 
 
 def dedupe_receipt_docs(docs: DataFrame) -> DataFrame:
@@ -34,3 +34,24 @@ def merge_receipt_versions(current: DataFrame, deliveries: DataFrame) -> DataFra
     replace older rows, and merging the same deliveries again changes nothing."""
     return latest_versions(current.select(*DELIVERED_FIELDS)
                            .unionByName(deliveries.select(*DELIVERED_FIELDS)))
+
+
+def receipt_version_history(docs: DataFrame) -> DataFrame:
+    """Every version of each receipt with the time span in which it was valid.
+
+    A delivery starts a new version when its document differs from the
+    Reference's delivery before it (by arrival, then file name), so a return
+    to earlier content is a new version and an unchanged re-delivery is none.
+    ``valid_to`` is null for the latest version.  Exact copies collapse before
+    the shuffle, so delivering a file again changes nothing.
+    """
+    order = Window.partitionBy("Reference").orderBy("arrived_at", "source_file")
+    document = F.struct(*DOCUMENT_FIELDS)
+    starts = (dedupe_receipt_docs(docs.select(*DELIVERED_FIELDS))
+              .withColumn("unchanged", F.lag(document).over(order).eqNullSafe(document))
+              .where(~F.col("unchanged")))
+    return starts.select(
+        *DOCUMENT_FIELDS,
+        F.row_number().over(order).cast("bigint").alias("version_num"),
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(order).alias("valid_to"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import (anomalies, approx, forecast, loyalty, normalize, products, profit,
-                                quality, turnover, versions, workforce)
-from tillroll.plans import loading, refresh
+                                quality, scorecard, turnover, versions, workforce)
+from tillroll.plans import loading, publish, refresh
 from tillroll.session import checkpoint_root, job_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.docs import read_leaver_counts, read_receipt_docs
@@ -452,7 +452,14 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_receipt_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict scan of the landing JSON files; a malformed file fails the job."""
-    return landing.scan_receipt_json(_files(spark, data_dir))
+    files = landing.read_landing_table(
+        spark, f"{data_dir.rstrip('/')}/intact_receipt_files.parquet")
+    return landing.scan_receipt_json(files)
+
+
+def scan_receipt_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the landing CSV files as text, before any typing or checks."""
+    return landing.scan_receipt_csv(_files(spark, data_dir))
 
 
 def merge_receipt_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,3 +529,45 @@ def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of each first-purchase cohort of loyalty customers in their first year."""
     return loyalty.customer_lifetime_value(_docs(spark, data_dir))
+
+
+def receipt_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each receipt with the time span in which it was valid."""
+    folder = job_folder(spark, "receipt_version_history", data_dir)
+    return loading.save_version_history(spark, _docs(spark, data_dir), folder)
+
+
+def publish_receipt_database(spark: SparkSession, data_dir: str, database: str | None = None,
+                             drop: tuple[str, ...] = ()) -> DataFrame:
+    """Save all receipt tables under names in a database; rows and nulls per column."""
+    folder = job_folder(spark, "publish_receipt_database", data_dir)
+    return publish.publish_receipt_database(spark, _docs(spark, data_dir), folder, database, drop)
+
+
+def corrected_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly profit with each receipt and line counted once, beside the reported profit."""
+    docs = _docs(spark, data_dir)
+    return profit.corrected_monthly_profits(versions.latest_versions(docs),
+                                            profit.business_monthly_profits(docs))
+
+
+def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly profit change split into prices, costs, volume and product range."""
+    return profit.profit_change_drivers(_docs(spark, data_dir))
+
+
+def lapsed_loyal_customers(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
+    """Returning customers who have stayed away far longer than they used to."""
+    return loyalty.lapsed_loyal_customers(_docs(spark, data_dir), factor)
+
+
+def annual_business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit, best month, top customer and staff turnover per business and year."""
+    return scorecard.annual_business_scorecard(
+        business_monthly_profits(spark, data_dir),
+        loyalty.top_customer_per_year(_docs(spark, data_dir)), annual_turnover(spark, data_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product every business will sell in four weeks, beside the actual units."""
+    return forecast.weekly_demand_forecast(_docs(spark, data_dir))

@@ -82,3 +82,13 @@ def save_monthly_profits(docs: DataFrame, folder: str) -> None:
     """Save the full monthly profit table, partitioned by year and month."""
     (profit.business_monthly_profits(docs).write.mode("overwrite")
      .partitionBy("year", "month").parquet(table_path(folder, "business_monthly_profits")))
+
+
+def save_version_history(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Save the table ``receipt_version_history`` of all deliveries and return it.
+
+    It depends on the distinct deliveries alone, so delivering a file again
+    gives the same table.
+    """
+    path = write_table(versions.receipt_version_history(docs), folder, "receipt_version_history")
+    return spark.read.parquet(path)

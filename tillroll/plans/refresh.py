@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from tillroll.sources.tables import table_path, write_table
 log = logging.getLogger("tillroll")
 
 STAGING_TABLE = "stg_receipts"
+TABLES_AT_ONCE = 4
 
 
 Saved = Callable[[str], DataFrame]
@@ -64,12 +66,23 @@ def stage_receipts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def materialize_tables(spark: SparkSession, stg: DataFrame, folder: str) -> list[str]:
-    """Write every derived table from the staged rows, replacing older versions."""
+    """Write every derived table from the staged rows, replacing older versions.
+
+    Several tables are written at the same time, so that the last tasks of one
+    leave no executor idle; a table that extends another waits for it.
+    """
+    written: dict[str, Future] = {}
+
     def saved(name: str) -> DataFrame:
+        written[name].result()
         return spark.read.parquet(table_path(folder, name))
 
-    for name, build in DERIVED_TABLES.items():
-        write_table(build(stg, saved), folder, name)
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        for name, build in DERIVED_TABLES.items():
+            written[name] = pool.submit(
+                lambda name=name, build=build: write_table(build(stg, saved), folder, name))
+    for table in written.values():
+        table.result()
     return list(DERIVED_TABLES)
 
 

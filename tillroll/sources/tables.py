@@ -67,3 +67,25 @@ def drop_table(spark: SparkSession, folder: str, name: str) -> None:
 def count_rows(spark: SparkSession, folder: str, name: str) -> int:
     """Row count of a saved table, answered from Parquet footers."""
     return spark.read.parquet(table_path(folder, name)).count()
+
+
+def publish_table(spark: SparkSession, folder: str, name: str, database: str) -> None:
+    """Give the saved table ``name`` of ``folder`` its name in ``database``, in place
+    of an earlier one, so that SQL can read it without a path."""
+    unpublish_table(spark, name, database)
+    spark.catalog.createTable(f"{database}.{name}", table_path(folder, name), "parquet")
+
+
+def unpublish_table(spark: SparkSession, name: str, database: str) -> None:
+    """Drop ``name`` from ``database``; a name that doesn't exist is no error.
+
+    Only names given to saved files are dropped, and the files stay.  A table
+    whose rows the database keeps itself is left alone with an error, since
+    dropping it would delete them.
+    """
+    full_name = f"{database}.{name}"
+    if not spark.catalog.tableExists(full_name):
+        return
+    if spark.catalog.getTable(full_name).tableType == "MANAGED":
+        raise ValueError(f"{full_name} was not published from saved files")
+    spark.sql(f"DROP TABLE {full_name}")
