@@ -59,6 +59,44 @@ def test_upsert_keeps_the_latest_version_and_reapplying_changes_nothing(spark, t
     assert not differences(after, again)
 
 
+def test_upsert_rewrites_only_months_that_a_delivery_holds(spark, tmp_path):
+    row = golden_rows()[0]
+    refs = ["11111111111-310410-1", "11111111111-310502-2", "R3", None]  # made-up references
+    staged = [(ref, *row[1:]) for ref in refs]
+    loading.upsert_receipt_versions(spark, spark.createDataFrame(staged, DELIVERED), str(tmp_path))
+
+    def files():
+        table = tmp_path / "latest_receipts"
+        return {month.name: sorted(f.name for f in month.glob("*.parquet"))
+                for month in table.iterdir() if month.is_dir()}
+
+    before = files()
+    newer = (refs[1], *row[1:12], "later.json", row[13] + dt.timedelta(days=1))
+    merged = loading.upsert_receipt_versions(
+        spark, spark.createDataFrame([newer], DELIVERED), str(tmp_path)).collect()
+    assert {r.Reference: r.source_file for r in merged} == {
+        refs[0]: row[12], refs[1]: "later.json", "R3": row[12], None: row[12]}
+    assert {month for month, names in files().items() if names != before[month]} == {
+        "written_month=m3105"}
+
+
+def test_monthly_profit_joins_only_repeated_references(spark):
+    rows = golden_rows()
+    moved = (*rows[6][:2], "2031/08/01", *rows[6][3:])  # receipt 7 again, dated a month later
+    unnamed = [(None, *rows[0][1:])] * 2
+    no_date = ("R98", 98, None, *rows[0][3:])
+    docs = spark.createDataFrame([*rows, rows[1], moved, *unnamed, no_date], DELIVERED)
+    repeated = profit.repeated_references(docs)
+    assert {r.Reference for r in repeated.collect()} == {"R02", "R07"}
+    quick = profit.business_monthly_profits(docs, repeated=repeated)
+    assert not differences(_rows(profit.business_monthly_profits(docs)), _rows(quick))
+    found = {(r.business_name, r.year, r.month): (str(r.total_monthly_profit), r.num_of_sales)
+             for r in quick.collect()}
+    # Receipt 2 twice: 2 lines x 2 promotions at 5.00, counted for 2 x 2 headers; 1 and 3 add 13.00.
+    assert found["Alder Cafe", 2030, 7] == ("93.00", 6)
+    assert found["Alder Cafe", None, None] == ("3.00", 1)
+
+
 def test_reprocess_rewrites_only_touched_months(spark, tmp_path):
     rows = golden_rows()
     folder = str(tmp_path / "monthly")

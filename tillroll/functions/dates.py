@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,9 @@ def month_start(year: Column, month: Column) -> Column:
 def month_index(year: Column, month: Column) -> Column:
     """Months since year 0, so that consecutive calendar months differ by one."""
     return year * 12 + month - 1
+
+
+def utc_instant(text: str) -> dt.datetime:
+    """The moment written in ``text`` as ISO date and time; without an offset it is UTC."""
+    moment = dt.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)

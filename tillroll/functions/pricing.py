@@ -126,7 +126,14 @@ def sum_amounts(amounts: Column) -> Column:
     """Sum of the non-null elements; null when none is non-null."""
     # One digit less than a line amount: adding two of these keeps all nine places.
     kind = "decimal(37,9)"
-    zero = F.lit(0).cast(kind)
-    total = F.aggregate(amounts, zero,
-                        lambda acc, x: (acc + F.coalesce(x.cast(kind), zero)).cast(kind))
-    return F.when(F.exists(amounts, lambda x: x.isNotNull()), total)
+
+    def add(total: Column, amount: Column) -> Column:
+        amount = amount.cast(kind)
+        return F.coalesce((total + amount).cast(kind), total, amount)
+
+    return F.aggregate(amounts, F.lit(None).cast(kind), add)
+
+
+def row_total(products: Column, promotions: Column, amount: str) -> Column:
+    """Per receipt row: sum of :func:`row_line_amounts`, rounded to cents."""
+    return round_cents(sum_amounts(row_line_amounts(products, promotions, amount)))

@@ -10,6 +10,9 @@ Aggregates never build the pairs.  Identical values on one Reference are
 first collapsed into a count of copies (a map-side partial aggregate, so a
 hot group of copies never lands whole in one task) and the pairs are weighted
 by the product of the copy counts, which gives the same sums and counts.
+
+Few References repeat.  Given their list (:func:`repeated_references`), monthly
+profit prices every other receipt inside its own row and joins only these.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.pricing import (RECEIPT_AMOUNT, array_length, priced_columns, round_cents,
-                                        row_best_profits, sum_amounts)
+                                        row_best_profits, row_total, sum_amounts)
 from tillroll.operators.normalize import (dated_receipts, receipt_businesses, receipt_products,
                                           receipt_promotions)
+from tillroll.session import checkpoint_root
 
 MONTH_KEYS = ["business_abn", "business_name", "year", "month", "month_name"]
 BUSINESS_KEYS = ["business_abn", "business_name"]
@@ -33,6 +37,8 @@ _COPIES = "decimal(12,0)"
 _WEIGHTED_LINE_AMOUNT = "decimal(25,9)"
 _PAIRS = "decimal(20,0)"
 
+BROADCAST_BYTES = 64 << 20  # largest list of repeated References sent to every executor
+
 
 def business_sales(docs: DataFrame) -> DataFrame:
     """Receipt headers with their business and calendar year, month and month name."""
@@ -70,6 +76,30 @@ def product_promotion_terms(docs: DataFrame) -> DataFrame:
         F.coalesce("per_quantity", F.lit(0)).alias("per_quantity"))
 
 
+def repeated_references(docs: DataFrame) -> DataFrame | None:
+    """References found on several rows of ``docs``, counted at once and saved in
+    the checkpoint folder; None if they are too many to broadcast."""
+    checkpoint_root(docs.sparkSession)
+    repeated = (docs.where(F.col("Reference").isNotNull()).groupBy("Reference").count()
+                .where("count > 1").select("Reference").checkpoint())
+    size = repeated.agg(F.sum(F.octet_length("Reference") + 64)).first()[0] or 0
+    return repeated if size <= BROADCAST_BYTES else None
+
+
+def _is_joined(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` with ``joined``: whether a row shares its Reference or has none."""
+    marks = repeated.select("Reference", F.lit(True).alias("repeated"))
+    return (docs.join(F.broadcast(marks), "Reference", "left")
+            .withColumn("joined", F.col("repeated").isNotNull() | F.col("Reference").isNull())
+            .drop("repeated"))
+
+
+def _single_receipts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows with product lines whose Reference occurs once."""
+    return _is_joined(docs, repeated).where(
+        ~F.col("joined") & (array_length(F.col("Products")) > 0))
+
+
 def sale_profits(docs: DataFrame) -> DataFrame:
     """Cost, price, discounted price and profit per receipt, rounded to cents after summing."""
     lines = (receipt_products(docs)
@@ -118,12 +148,7 @@ def _weighted_month_pairs(docs: DataFrame, profits: DataFrame | None = None) ->
     after one shuffle by Reference the month and business marginals, their
     pairing and the join with the receipt profits all reuse that partitioning.
     """
-    sale_date = dates.sale_date(F.col("Date"))
-    joint = docs.select(
-        F.col("Reference").alias("receipt_ref"),
-        *[c.alias(n) for n, c in dates.calendar_parts(sale_date).items()],
-        F.col("Business.ABN").alias("business_abn"),
-        F.col("Business.Name").alias("business_name"))
+    joint = docs.select(F.col("Reference").alias("receipt_ref"), *_month_columns())
     copies = (joint.groupBy(*joint.columns).agg(F.count(F.lit(1)).alias("copies"))
               .repartition("receipt_ref"))
     headers = copies.groupBy("receipt_ref", "year", "month", "month_name").agg(
@@ -136,13 +161,29 @@ def _weighted_month_pairs(docs: DataFrame, profits: DataFrame | None = None) ->
             .withColumn("pairs", F.col("header_copies") * F.col("business_copies")))
 
 
-def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None) -> DataFrame:
+def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None,
+                             repeated: DataFrame | None = None) -> DataFrame:
     """Total profit (of receipts already rounded to cents) and number of sales
     for each business in each calendar month with sales.
 
-    ``profits`` may be given as the already saved :func:`sale_profits` of ``docs``.
+    ``profits`` may be given as the already saved :func:`sale_profits` of
+    ``docs``, or ``repeated`` as its :func:`repeated_references`, so that only
+    those are joined.
     """
-    return monthly_profits_from_pairs(_weighted_month_pairs(docs, profits))
+    if repeated is None:
+        return monthly_profits_from_pairs(_weighted_month_pairs(docs, profits))
+    single = _single_receipts(docs, repeated).select(
+        *_month_columns(), F.lit(1).cast("bigint").alias("pairs"),
+        row_total(F.col("Products"), F.col("Promotions"), "profit").alias("total_profit"))
+    joined = _weighted_month_pairs(_is_joined(docs, repeated).where("joined"))
+    return monthly_profits_from_pairs(single.unionByName(joined.select(*single.columns)))
+
+
+def _month_columns() -> list[F.Column]:
+    """Business and calendar month of a delivered document."""
+    parts = dates.calendar_parts(dates.sale_date(F.col("Date")))
+    return [F.col("Business.ABN").alias("business_abn"), F.col("Business.Name").alias("business_name"),
+            *[part.alias(name) for name, part in parts.items()]]
 
 
 def monthly_profits_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -153,10 +194,37 @@ def monthly_profits_from_pairs(pairs: DataFrame) -> DataFrame:
         F.sum("pairs").cast("bigint").alias("num_of_sales"))
 
 
-def touched_month_keys(docs: DataFrame, changed_refs: DataFrame) -> DataFrame:
-    """Months of the monthly profit table that rows with the given References feed."""
-    return (_weighted_month_pairs(docs).join(changed_refs, "receipt_ref", "left_semi")
-            .select(*MONTH_KEYS).distinct())
+def touched_month_keys(docs: DataFrame, late: F.Column,
+                       repeated: DataFrame | None = None) -> DataFrame:
+    """Months of the monthly profit table fed by References with a ``late`` row.
+
+    With ``repeated`` (:func:`repeated_references` of ``docs``), a receipt
+    delivered once is judged by its own row.
+    """
+    shared = docs if repeated is None else _is_joined(docs, repeated).where("joined")
+    refs = shared.where(late).select(F.col("Reference").alias("receipt_ref")).distinct()
+    keys = _weighted_month_pairs(shared).join(refs, "receipt_ref", "left_semi").select(*MONTH_KEYS)
+    if repeated is not None:
+        keys = keys.unionByName(_single_receipts(docs, repeated).where(late).select(*_month_columns()))
+    return keys.distinct()
+
+
+def rows_feeding(docs: DataFrame, months: list[int | None],
+                 repeated: DataFrame | None = None) -> DataFrame:
+    """Rows of ``docs`` that the profit of ``months`` (see :func:`~tillroll.functions.dates.month_index`)
+    depends on: those dated in one of them, and all that share a Reference."""
+    if repeated is None:
+        return docs
+    date = dates.sale_date(F.col("Date"))
+    within = in_months(F.year(date), F.month(date), months)
+    return _is_joined(docs, repeated).where(F.col("joined") | within).drop("joined")
+
+
+def in_months(year: F.Column, month: F.Column, months: list[int | None]) -> F.Column:
+    """Whether a month is one of ``months``; None stands for an unknown month."""
+    dated = [m for m in months if m is not None]
+    index = dates.month_index(year, month)
+    return F.coalesce(index.isin(dated), F.lit(None in months))
 
 
 def sales_details(docs: DataFrame) -> DataFrame:

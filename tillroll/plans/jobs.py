@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import dates
 from tillroll.operators import (anomalies, approx, forecast, loyalty, normalize, products, profit,
                                 quality, scorecard, turnover, versions, workforce)
 from tillroll.plans import loading, publish, refresh
@@ -101,7 +102,8 @@ def business_sales_profits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and number of sales of each business in each calendar month with sales."""
-    return profit.business_monthly_profits(_docs(spark, data_dir))
+    docs = _docs(spark, data_dir)
+    return profit.business_monthly_profits(docs, repeated=profit.repeated_references(docs))
 
 
 def sales_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,7 +497,7 @@ def reprocess_late_months(spark: SparkSession, data_dir: str,
     folder = job_folder(spark, "reprocess_late_months", data_dir)
     docs = _docs(spark, data_dir)
     if not tables.table_exists(spark, folder, "business_monthly_profits"):
-        earlier = docs.where(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
+        earlier = docs.where(F.col("arrived_at") < F.lit(dates.utc_instant(cutoff)))
         loading.save_monthly_profits(earlier, folder)
     return loading.reprocess_late_months(spark, docs, folder, cutoff)
 
@@ -548,7 +550,7 @@ def corrected_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly profit with each receipt and line counted once, beside the reported profit."""
     docs = _docs(spark, data_dir)
     return profit.corrected_monthly_profits(versions.latest_versions(docs),
-                                            profit.business_monthly_profits(docs))
+                                            business_monthly_profits(spark, data_dir))
 
 
 def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

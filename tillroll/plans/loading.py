@@ -6,7 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
 from tillroll.operators import profit, versions
 from tillroll.schema import DELIVERED
@@ -15,8 +17,6 @@ from tillroll.sources.tables import table_exists, table_path, write_table
 
 log = logging.getLogger("tillroll")
 
-MONTH_KEYS = ["business_abn", "business_name", "year", "month"]
-
 
 def load_receipt_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
     """Parse landing files into the staging table ``receipts`` of ``folder``.
@@ -38,22 +38,43 @@ def load_receipt_files(spark: SparkSession, files: DataFrame, folder: str) -> Da
     return staged
 
 
+def _written_month(reference: F.Column) -> F.Column:
+    """Year and month inside a Reference (``m3104`` for April 2031), ``m`` if it has none.
+
+    They never change for a receipt, whatever date a later version carries.
+    """
+    return F.concat(F.lit("m"), F.coalesce(
+        F.regexp_extract(reference, r"-(\d{4})\d{2}-", 1), F.lit("")))
+
+
 def upsert_receipt_versions(spark: SparkSession, deliveries: DataFrame,
                             folder: str) -> DataFrame:
-    """Merge deliveries into the staging table ``staging`` of ``folder`` by Reference.
+    """Merge deliveries into the table ``latest_receipts`` of ``folder`` by Reference.
 
     The newest arrival of each receipt (then the greatest file name) replaces
     older versions; applying the same deliveries again changes nothing.  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    table is overwritten, so the write never reads the files it replaces.
+    table is partitioned by the month written in the Reference.  Only months
+    that the deliveries hold are read and rewritten, and the old files stay
+    until the new ones are complete.
     """
-    if table_exists(spark, folder, "staging"):
-        current = spark.read.schema(DELIVERED).parquet(table_path(folder, "staging"))
+    path = table_path(folder, "latest_receipts")
+    schema = StructType([*DELIVERED.fields, StructField("written_month", StringType())])
+    if table_exists(spark, folder, "latest_receipts"):
+        months = [row[0] for row in
+                  deliveries.select(_written_month(F.col("Reference"))).distinct().collect()]
+        current = spark.read.schema(schema).parquet(path).where(F.col("written_month").isin(months))
+        merged = versions.merge_receipt_versions(current, deliveries)
     else:
-        current = spark.createDataFrame([], DELIVERED)
-    merged = versions.merge_receipt_versions(current, deliveries).checkpoint(eager=True)
-    write_table(merged, folder, "staging")
-    return spark.read.schema(DELIVERED).parquet(table_path(folder, "staging"))
+        merged = versions.latest_versions(deliveries)
+    _replace_partitions(merged.withColumn("written_month", _written_month(F.col("Reference"))),
+                        path, ["written_month"])
+    return spark.read.schema(schema).parquet(path).drop("written_month")
+
+
+def _replace_partitions(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Write ``rows`` in place of the partitions they belong to; others stay untouched."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
 
 
 def reprocess_late_months(spark: SparkSession, docs: DataFrame, folder: str,
@@ -62,20 +83,23 @@ def reprocess_late_months(spark: SparkSession, docs: DataFrame, folder: str,
     arrived at or after ``cutoff`` (UTC) feed, and overwrite just those.
 
     The saved table ``business_monthly_profits`` is partitioned by year and
-    month; only partitions holding a touched month are rewritten (dynamic
-    partition overwrite), with every business of that month recomputed.
-    Returns the recomputed rows of the touched business months.
+    month; only partitions holding a touched month are rewritten, with every
+    business of that month recomputed.  Of the other months, only receipts
+    that share a Reference are priced.  Returns the saved rows of the touched
+    business months.
     """
-    late_refs = (docs.where(F.col("arrived_at") >= F.to_timestamp(F.lit(cutoff)))
-                 .select(F.col("Reference").alias("receipt_ref")).distinct())
-    touched = profit.touched_month_keys(docs, late_refs)
-    monthly = profit.business_monthly_profits(docs)
-    touched_partitions = touched.select("year", "month").distinct()
-    rewrite = null_safe_join(monthly, touched_partitions, ["year", "month"], "left_semi")
-    (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(table_path(folder, "business_monthly_profits")))
-    keys = touched.select(*MONTH_KEYS, "month_name")
-    return null_safe_join(monthly, keys, MONTH_KEYS + ["month_name"], "left_semi")
+    repeated = profit.repeated_references(docs)
+    touched = profit.touched_month_keys(
+        docs, F.col("arrived_at") >= F.lit(dates.utc_instant(cutoff)), repeated).checkpoint()
+    months = [row[0] for row in  # at most one for each calendar month
+              touched.select(dates.month_index(F.col("year"), F.col("month"))).distinct().collect()]
+    monthly = profit.business_monthly_profits(
+        profit.rows_feeding(docs, months, repeated), repeated=repeated)
+    path = table_path(folder, "business_monthly_profits")
+    _replace_partitions(monthly.where(profit.in_months(F.col("year"), F.col("month"), months)),
+                        path, ["year", "month"])
+    saved = spark.read.schema(monthly.schema).parquet(path).select(*monthly.columns)
+    return null_safe_join(saved, touched, profit.MONTH_KEYS, "left_semi")
 
 
 def save_monthly_profits(docs: DataFrame, folder: str) -> None:

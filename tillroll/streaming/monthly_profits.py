@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates
-from tillroll.functions.pricing import (RECEIPT_AMOUNT, array_length, round_cents,
-                                        row_line_amounts, sum_amounts)
+from tillroll.functions.pricing import RECEIPT_AMOUNT, array_length, row_total
 from tillroll.sources.tables import table_path
 
 
-def row_profit(products: F.Column, promotions: F.Column) -> F.Column:
-    """Profit of one receipt row from its own lines and promotions, rounded to cents."""
-    return round_cents(sum_amounts(row_line_amounts(products, promotions, "profit")))
-
-
 def monthly_profits(docs: DataFrame) -> DataFrame:
     """Monthly profit and number of sales per business, each row priced on its
     own; rows without product lines or without a date do not count.  Works on
@@ -26,7 +20,7 @@ def monthly_profits(docs: DataFrame) -> DataFrame:
         F.col("Business.ABN").alias("business_abn"),
         F.col("Business.Name").alias("business_name"),
         F.year(sale_date).alias("year"), F.month(sale_date).alias("month")).agg(
-        F.sum(row_profit(F.col("Products"), F.col("Promotions")))
+        F.sum(row_total(F.col("Products"), F.col("Promotions"), "profit"))
         .cast(RECEIPT_AMOUNT).alias("total_monthly_profit"),
         F.count(F.lit(1)).alias("num_of_sales"))
 
