@@ -67,6 +67,17 @@ def test_vector_groups_equal_brute_force(spark):
     assert neighbour_graph.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_linked_clusters_larger_than_a_neighbour_list_are_one_group(spark):
+    draw = np.random.default_rng(7)
+    ends = np.eye(16)[0], np.eye(16)[0] * 0.95 + np.eye(16)[1] * (1 - 0.95**2) ** 0.5
+    rows = np.concatenate([end + 0.002 * draw.normal(size=(30, 16)) for end in ends])
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(rows)], VECTOR)
+    found = neighbour_graph.near_duplicates(table).collect()
+    assert {(r["n_links"], r["component"]) for r in found} == {(59, 0)} and len(found) == 60
+    # Without an audit, the lists alone have to find the links between the clusters.
+    assert {r["component"] for r in neighbour_graph.near_duplicates(table, audit=0).collect()} == {0}
+
+
 def test_nearest_rows_equal_brute_force(spark):
     table, rows = _vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -13,33 +13,37 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.vectors import comparable, matrix
 from tillroll.session import checkpoint_root
 
-EDGE = "a bigint, b bigint, score double"
+EDGE = "a bigint, b bigint, score double, outer boolean"
 LEAF = 128  # vectors compared with each other in a leaf of a starting tree
 
 
-def _edges(nodes: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best partners of each node within one square of scores."""
+def _edges(nodes: np.ndarray, groups: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """The ``k`` best partners of each node in other groups, and as many in its own, within one square of scores."""
     np.fill_diagonal(scores, -2)
-    k = min(k, len(nodes) - 1)
-    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(nodes), 0), int)
-    a = np.repeat(np.arange(len(nodes)), best.shape[1])
-    b = best.ravel()
-    return pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b]), pa.array(scores[a, b])],
-                                      ["a", "b", "score"])
-
-
-def _compare_groups(groups: DataFrame, k: int) -> DataFrame:
-    """Best partners within each group (columns ``nodes`` and ``vectors``, one row a group)."""
+    k, same, found = min(k, len(nodes) - 1), groups[:, None] == groups, []
+    for outer in (True, False) if same.sum() > len(nodes) else (True,):
+        own = np.where(same == outer, -2, scores)
+        best = np.argpartition(-own, k - 1, axis=1)[:, :k]
+        a, b = np.repeat(np.arange(len(nodes)), k), best.ravel()
+        there = own[a, b] > -2
+        found.append((nodes[a[there]], nodes[b[there]], own[a[there], b[there]], np.full(there.sum(), outer)))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                      ["a", "b", "score", "outer"])
+
+
+def _compare_sets(sets: DataFrame, k: int) -> DataFrame:
+    """Best partners within each set (columns ``nodes``, ``groups`` and ``vectors``, one row a set)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = batch.column("nodes").offsets.to_numpy()
-            nodes = batch.column("nodes").values.to_numpy()
+            nodes, groups = (batch.column(c).values.to_numpy() for c in ("nodes", "groups"))
             rows = matrix(batch.column("vectors").values)
-            found = [_edges(nodes[a:b], rows[a:b] @ rows[a:b].T, k) for a, b in zip(ends, ends[1:]) if b - a > 1]
+            found = [_edges(nodes[a:b], groups[a:b], rows[a:b] @ rows[a:b].T, k)
+                     for a, b in zip(ends, ends[1:]) if b - a > 1]
             if found:
                 yield pa.Table.from_batches(found).combine_chunks().to_batches()[0]
 
-    return groups.select("nodes", "vectors").mapInArrow(compare, EDGE)
+    return sets.select("nodes", "groups", "vectors").mapInArrow(compare, EDGE)
 
 
 def _start(nodes: DataFrame, count: int, k: int, trees: int, seed: int) -> DataFrame:
@@ -56,35 +60,43 @@ def _start(nodes: DataFrame, count: int, k: int, trees: int, seed: int) -> DataF
                     [*batch.columns, pa.array(np.full(len(rows), tree, np.int32)), pa.array(leaf)],
                     [*batch.schema.names, "tree", "leaf"])
 
-    leaves = nodes.select("node", "vector") \
-        .mapInArrow(sort_into, f"node bigint, vector {dict(nodes.dtypes)['vector']}, tree int, leaf bigint")
+    leaves = nodes.select("node", "group", "vector").mapInArrow(
+        sort_into, f"node bigint, group bigint, vector {dict(nodes.dtypes)['vector']}, tree int, leaf bigint")
     # Leaves of many alike vectors are split at random, in another way for each tree.
     sizes = leaves.groupBy("tree", "leaf").count()
     part = F.pmod(F.xxhash64("node", "tree", F.lit(seed)), F.ceil(F.col("count") / (2 * LEAF)))
-    return _compare_groups(leaves.join(sizes, ["tree", "leaf"]).groupBy("tree", "leaf", part).agg(
-        F.collect_list("node").alias("nodes"), F.collect_list("vector").alias("vectors")), k)
+    return _compare_sets(leaves.join(sizes, ["tree", "leaf"]).groupBy("tree", "leaf", part).agg(
+        *(F.collect_list(c).alias(f"{c}s") for c in ("node", "group", "vector"))), k)
 
 
 def _keep_best(edges: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    return edges.groupBy("a", "b").agg(F.max("score").alias("score")) \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+    order = Window.partitionBy("a", "outer").orderBy(F.desc("score"), "b")
+    return edges.groupBy("a", "b", "outer").agg(F.max("score").alias("score")) \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("a", "b", "score", "outer")
 
 
 def _refine(graph: DataFrame, nodes: DataFrame, k: int, turn: int) -> DataFrame:
     """One step of NN-descent: the neighbours of each node are compared with each other."""
-    both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
+    both = graph.select("a", "b", "outer").union(graph.select("b", "a", "outer")).distinct()
     # A popular node passes on a share of its neighbours, a different one in each step.
-    order = Window.partitionBy("a").orderBy(F.xxhash64("a", "b", F.lit(turn)), "b")
+    order = Window.partitionBy("a", "outer").orderBy(F.xxhash64("a", "b", F.lit(turn)), "b")
     hoods = both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2 * k) \
-        .join(nodes.select(F.col("node").alias("b"), "vector"), "b") \
-        .groupBy("a").agg(F.collect_list("b").alias("nodes"), F.collect_list("vector").alias("vectors"))
-    return _keep_best(graph.union(_compare_groups(hoods, 3)), k)
+        .join(nodes.select(F.col("node").alias("b"), "group", "vector"), "b") \
+        .groupBy("a").agg(F.collect_list("b").alias("nodes"), F.collect_list("group").alias("groups"),
+                          F.collect_list("vector").alias("vectors"))
+    return _keep_best(graph.union(_compare_sets(hoods, 3)), k)
+
+
+def _regroup(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, told anew whether they leave their group."""
+    group = lambda end: nodes.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
+    return graph.join(group("a"), "a").join(group("b"), "b") \
+        .select("a", "b", "score", (F.col("group_a") != F.col("group_b")).alias("outer"))
 
 
-def _linked(graph: DataFrame, threshold: float) -> int:
-    """Number of nodes with a link."""
-    return graph.where(F.col("score") >= threshold).select("a").distinct().count()
+def _links(graph: DataFrame, threshold: float) -> DataFrame:
+    """Links between different groups."""
+    return graph.where(F.col("outer") & (F.col("score") >= threshold)).select("a", "b")
 
 
 def _count_links(members: DataFrame, threshold: float, tile: int) -> DataFrame:
@@ -124,33 +136,46 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
     Steps of NN-descent then compare neighbours of neighbours until a step
     gives no further node its first link.  Edges below the threshold only guide this
     search and go.  A list of ``k`` partners cannot hold the links of a node in
-    a large group, so lists are enlarged to the whole connected group, which is
-    compared in full in tiles of ``tile`` vectors.  At last the links of
-    ``audit`` nodes are found by comparing them with all; while fewer than
-    ``recall`` of these lie within the groups, the search goes on from new
-    planes.
+    a large group, so linked nodes become one group and the search is repeated
+    with room for ``k`` partners outside the own group, until no list is full of
+    links.  At last the links of ``audit`` nodes are found by comparing them
+    with all.  Missed ones are added, and while fewer than ``recall`` were held,
+    the search goes on from new planes and other nodes are audited.  Each group is compared in full, in
+    tiles of ``tile`` vectors, to count its links.
     """
     checkpoint_root(vectors.sparkSession)
     rows = comparable(vectors).withColumn("node", F.xxhash64("vector")).checkpoint()
     nodes = rows.groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"),
-                                     F.min("id").alias("first")).checkpoint()
-    count, graph, turn = nodes.count(), None, 0
+                                     F.min("id").alias("first")).withColumn("group", F.col("node")).checkpoint()
+    count, graph, found, turn = nodes.count(), None, None, 0
+
+    def join_groups(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        known = links if found is None else links.union(found.select("node", "component"))
+        joined = connected_components(known).checkpoint()
+        return joined, nodes.drop("group").join(joined, "node", "left") \
+            .withColumn("group", F.coalesce("component", "node")).drop("component").checkpoint()
+
     while True:
         edges = _start(nodes, count, k, trees, seed + turn)
-        graph = _keep_best(edges if graph is None else edges.union(graph), k).checkpoint()
-        linked, before = _linked(graph, threshold), -1
+        graph = _keep_best(edges if graph is None else edges.union(_regroup(graph, nodes)), k).checkpoint()
+        linked, before = _links(graph, threshold).select("a").distinct().count(), -1
         while linked > before:
             turn += 1
             graph = _refine(graph, nodes, k, turn).checkpoint()
-            linked, before = _linked(graph, threshold), linked
-        found = connected_components(graph.where(F.col("score") >= threshold)).checkpoint()
-        if _audit(nodes, found, threshold, audit) >= recall:
+            linked, before = _links(graph, threshold).select("a").distinct().count(), linked
+        links = _links(graph, threshold)
+        found, nodes = join_groups(links)
+        if not links.groupBy("a").count().where(F.col("count") >= k).isEmpty():
+            continue
+        held, missed = _audit(nodes, threshold, audit, turn)
+        if not missed.isEmpty():
+            found, nodes = join_groups(missed)
+        if held >= recall:
             break
     members = nodes.join(found, "node")
     links = _count_links(members, threshold, tile)
-    named = nodes.join(found, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    lowest = named.groupBy("group").agg(F.min("first").alias("component"))
-    told = named.drop("component", "vector").join(lowest, "group").join(links, "node", "left").select(
+    lowest = nodes.groupBy("group").agg(F.min("first").alias("component"))
+    told = nodes.drop("vector").join(lowest, "group").join(links, "node", "left").select(
         "node", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     linked = rows.select("id", "node").join(told, "node").select("id", "n_links", "component")
     ids = vectors.select(F.col("vec_id").cast("bigint").alias("id"))
@@ -160,22 +185,29 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
     return linked.union(alone.select("id", F.lit(0), F.col("id")))
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, audit: int) -> float:
-    """Share of the links of some nodes, found by comparing them with all, that lie in one group."""
-    asked = nodes.orderBy("node").limit(audit).select("node", "vector").toArrow().combine_chunks()
-    names = asked.column("node").to_numpy()
+def _audit(nodes: DataFrame, threshold: float, audit: int, turn: int) -> tuple[float, DataFrame]:
+    """Share of the links of some nodes that lie in one group, and the links between groups.
+
+    The links are found by comparing these nodes with all.
+    """
+    asked = nodes.orderBy(F.xxhash64("node", F.lit(turn)), "node").limit(audit) \
+        .select("node", "group", "vector").toArrow().combine_chunks()
+    names, own = asked.column("node").to_numpy(), asked.column("group").to_numpy()
     rows = matrix(asked.column("vector").combine_chunks())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            others = batch.column("node").to_numpy()
-            i, j = np.nonzero(rows @ matrix(batch.column("vector")).T >= threshold) \
-                if len(others) and len(names) else (np.zeros(0, int),) * 2
-            apart = names[i] != others[j]
-            yield pa.RecordBatch.from_arrays([pa.array(names[i][apart]), pa.array(others[j][apart])], ["a", "b"])
-
-    true = nodes.select("node", "vector").mapInArrow(compare, "a bigint, b bigint")
-    group = lambda end: found.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    total, held = true.join(group("a"), "a", "left").join(group("b"), "b", "left").agg(
-        F.count("*"), F.count(F.when(F.col("group_a") == F.col("group_b"), 1))).first()
-    return held / total if total else 1.0
+            if not len(names) or not batch.num_rows:
+                continue
+            i, j = np.nonzero((rows @ matrix(batch.column("vector")).T >= threshold)
+                              & (names[:, None] != batch.column("node").to_numpy()))
+            pairs, n = np.unique(np.stack([i, batch.column("group").to_numpy()[j]]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names[pairs[0]], own[pairs[0]], pairs[1], n)],
+                                             ["node", "own", "other", "n"])
+
+    true = nodes.select("node", "group", "vector") \
+        .mapInArrow(compare, "node bigint, own bigint, other bigint, n bigint").checkpoint()
+    inside = F.sum(F.when(F.col("own") == F.col("other"), F.col("n")).otherwise(0))
+    held = true.agg(inside / F.sum("n")).first()[0]
+    missed = true.where(F.col("own") != F.col("other")).select(F.col("own").alias("a"), F.col("other").alias("b"))
+    return (1.0 if held is None else held), missed.distinct()
