@@ -78,6 +78,17 @@ def test_linked_clusters_larger_than_a_neighbour_list_are_one_group(spark):
     assert {r["component"] for r in neighbour_graph.near_duplicates(table, audit=0).collect()} == {0}
 
 
+def test_audit_is_not_outvoted_by_one_large_group(spark):
+    draw = np.random.default_rng(8)
+    pairs = np.repeat(draw.normal(size=(20, 32)), 2, axis=0) + 0.01 * draw.normal(size=(40, 32))
+    rows = np.concatenate([draw.normal(size=32) + 0.01 * draw.normal(size=(200, 32)), pairs])
+    # The large group is known, none of the pairs is.
+    nodes = spark.createDataFrame([(i, 0 if i < 200 else i, v.tolist()) for i, v in enumerate(rows)],
+                                  "node long, group long, vector array<double>")
+    held, missed = neighbour_graph._audit(nodes, 0.9, 1000, 0)
+    assert held < 0.1 and missed.count() == 40
+
+
 def test_nearest_rows_equal_brute_force(spark):
     table, rows = _vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -140,7 +140,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
     with room for ``k`` partners outside the own group, until no list is full of
     links.  At last the links of ``audit`` nodes are found by comparing them
     with all.  Missed ones are added, and while fewer than ``recall`` were held,
-    the search goes on from new planes and other nodes are audited.  Each group is compared in full, in
+    on average over these nodes or over their groups, the search goes on from
+    new planes and other nodes are audited.  Each group is compared in full, in
     tiles of ``tile`` vectors, to count its links.
     """
     checkpoint_root(vectors.sparkSession)
@@ -188,7 +189,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, k: int = 10, tre
 def _audit(nodes: DataFrame, threshold: float, audit: int, turn: int) -> tuple[float, DataFrame]:
     """Share of the links of some nodes that lie in one group, and the links between groups.
 
-    The links are found by comparing these nodes with all.
+    The links are found by comparing these nodes with all.  The share is the
+    mean over nodes or over groups, whichever is lower, so that neither a large
+    group nor many small ones hide what the others miss.
     """
     asked = nodes.orderBy(F.xxhash64("node", F.lit(turn)), "node").limit(audit) \
         .select("node", "group", "vector").toArrow().combine_chunks()
@@ -208,6 +211,8 @@ def _audit(nodes: DataFrame, threshold: float, audit: int, turn: int) -> tuple[f
     true = nodes.select("node", "group", "vector") \
         .mapInArrow(compare, "node bigint, own bigint, other bigint, n bigint").checkpoint()
     inside = F.sum(F.when(F.col("own") == F.col("other"), F.col("n")).otherwise(0))
-    held = true.agg(inside / F.sum("n")).first()[0]
+    each = true.groupBy("node", "own").agg((inside / F.sum("n")).alias("held"))
+    by_node = each.agg(F.avg("held")).first()[0]
+    by_group = each.groupBy("own").agg(F.avg("held").alias("held")).agg(F.avg("held")).first()[0]
     missed = true.where(F.col("own") != F.col("other")).select(F.col("own").alias("a"), F.col("other").alias("b"))
-    return (1.0 if held is None else held), missed.distinct()
+    return (1.0 if by_node is None else min(by_node, by_group)), missed.distinct()
