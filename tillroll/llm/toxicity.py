@@ -24,6 +24,8 @@ LOOKALIKES = {
     "χ": "x",
 }
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+SUPPORT = 5  # toxic texts that an entry occurs in, at least
+EVIDENCE = 19.5  # likelihood ratio that chance exceeds once in 100,000 entries
 INVISIBLE = "­​‌‍⁠﻿"
 _FOLD = str.maketrans({
     **{c: " " for c in string.punctuation + string.whitespace + " "},
@@ -93,6 +95,15 @@ def _fit_scale(rows: list[tuple[float, int, int]]) -> tuple[float, float, float]
     return tuple(float(b) for b in beta)
 
 
+def _evidence(toxic: int, clean: int) -> Column:
+    """Likelihood ratio (G) of an entry's frequencies in both kinds of texts being different."""
+    total = toxic + clean
+    term = lambda seen, row, size: F.when(seen > 0, seen * F.log(seen * total / (row * size))).otherwise(0.0)
+    a, b = F.col("toxic"), F.col("clean")
+    return 2 * (term(a, a + b, toxic) + term(b, a + b, clean)
+                + term(toxic - a, total - a - b, toxic) + term(clean - b, total - a - b, clean))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame, trainable: Column | None = None,
                   sample_rows: int = 20_000, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn a :class:`Lexicon` from labelled documents.
@@ -100,9 +111,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, trainable: Column | None =
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
     (0, 1 or null); ``trainable`` restricts the labels used.  The fit uses at
     most ``sample_rows`` labelled ids, chosen by hash.  Entries are word
-    beginnings of 4 to 8 letters and whole shorter words that occur in at least
-    2% of the toxic texts (5 at least) and are far more frequent there than in
-    the others.  Words that start like an entry but mostly occur in harmless
+    beginnings of 4 to 8 letters and whole shorter words that are far more
+    frequent in toxic texts than in the others, in ``SUPPORT`` texts at least and
+    by more than chance explains (a likelihood-ratio test), however small their
+    share of all toxic texts.  Passages that texts copy from each other
+    are no evidence, so an entry also needs ``SUPPORT`` different surroundings where texts first use it.  Words that start like an entry but mostly occur in harmless
     texts become exceptions, next to the phrases given in ``exceptions``.
     Without labels of both kinds the lexicon is empty.
     """
@@ -128,13 +141,30 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, trainable: Column | None =
                 [pa.array([label] * len(counts), pa.int32()), pa.array(counts.keys(), pa.string()),
                  pa.array(counts.values(), pa.int64())], ["label", "entry", "n"])
 
-    support = max(5, toxic // 50)
     counts = texts.mapInArrow(starts, "label int, entry string, n bigint").groupBy("entry").agg(
         F.sum(F.col("n") * F.col("label")).alias("toxic"),
         F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
     share = (F.col("toxic") + 0.5) / (toxic + 1) / ((F.col("clean") + 0.5) / (clean + 1))
-    found = counts.where((F.col("toxic") >= support) & (share >= 8)) \
+    found = counts.where((F.col("toxic") >= SUPPORT) & (share >= 8) & (_evidence(toxic, clean) >= EVIDENCE)) \
         .select("entry", F.log(share).alias("weight")).collect() if toxic and clean else []
+    listed = {row["entry"] for row in found}
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = set()
+            for text in batch.column("text").to_pylist():
+                words, first = ["", "", *fold(text).split(), "", ""], {}
+                for i, word in enumerate(words[2:-2]):
+                    for entry in listed.intersection([word, *(word[:n] for n in range(4, 9))]):
+                        first.setdefault(entry, " ".join((*words[i:i + 2], *words[i + 3:i + 5])))
+                seen.update(first.items())
+            yield pa.RecordBatch.from_pylist([{"entry": e, "around": a} for e, a in seen], pa.schema(
+                [("entry", pa.string()), ("around", pa.string())]))
+
+    varied = {row["entry"] for row in texts.where("label = 1").select("text")
+              .mapInArrow(surroundings, "entry string, around string").distinct()
+              .groupBy("entry").count().where(F.col("count") >= SUPPORT).collect()} if listed else set()
+    found = [row for row in found if row["entry"] in varied]
     weights: dict[str, float] = {}
     for row in sorted(found, key=lambda row: (len(row["entry"]), row["entry"])):
         known = [weights[row["entry"][:n]] for n in range(1, len(row["entry"]))
