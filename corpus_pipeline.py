@@ -33,9 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document; repeated ones are split in different ways."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return merge_dropout.encode_documents(docs, merge_dropout.Pieces(model))
+    return merge_dropout.encode_documents(merge_dropout.number_copies(docs), merge_dropout.Pieces(model))
 
 
 STAGES = [

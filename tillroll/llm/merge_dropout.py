@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
@@ -17,6 +17,7 @@ from tillroll.llm.text import slices
 SPACE = "▁"  # stands for a space inside pieces
 NONE = 1 << 30  # rank of a pair that is not merged
 CACHED = 600_000  # segmented chunks that a task keeps
+STEP = 1 << 13  # chunks merged side by side
 LONG = 48  # longer stretches without a space are merged one by one
 _CHUNK = re.compile(r" *[^ \n]+| +|\n")
 
@@ -34,15 +35,17 @@ class Pieces:
 
     Only the vocabulary is read from the model file, on the driver; workers get
     it with the task.  ``dropout`` is the chance that a candidate merge is
-    skipped, decided by a hash of ``seed``, the stretch of text, the place in it
-    and the piece it would make.
+    skipped, decided anew for each stretch of each text by a hash of ``seed``,
+    the text's key, the stretch's position, the place in it and the piece that
+    the merge would make.
     """
 
-    def __init__(self, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 4):
+    def __init__(self, model_file: str, dropout: float = 0.1, seed: int = 0):
         model = SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(size)]
-        self.dropout, self.seed, self.variants = dropout, seed, variants if dropout else 1
+        self.dropout, self.seed = dropout, seed
+        self.skipped = np.uint64(min(dropout, 1) * (2**64 - 2048))
         self.bytes = {int(names[i][1:-1], 16): i for i in range(size) if model.is_byte(i)}
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so not every text could be restored")
@@ -71,16 +74,22 @@ class Pieces:
         self.ranks = np.array([merges[pair] for pair in self.pairs.tolist()], np.int64)
         self.made = np.array(order, np.int64)
 
-    def rank(self, left: np.ndarray, right: np.ndarray, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Rank of merging neighbours, ``NONE`` if they form no piece or the merge is skipped."""
+    def rank(self, left: np.ndarray, right: np.ndarray, keys: np.ndarray, at: np.ndarray,
+             tried: list | None = None) -> np.ndarray:
+        """Rank of merging neighbours, ``NONE`` if they form no piece or the merge is skipped.
+
+        With ``tried`` nothing is skipped; what the draws depend on besides the key is added to it.
+        """
         pair = left * self.width + right
         found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         rank = np.where(self.pairs[found] == pair, self.ranks[found], NONE)
         if self.dropout:
             with np.errstate(over="ignore"):
-                draw = _mix(keys + at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                            + _mix(rank.astype(np.uint64)))
-            rank[draw < np.uint64(min(self.dropout, 1) * (2**64 - 2048))] = NONE
+                salt = at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + _mix(rank.astype(np.uint64))
+                if tried is None:
+                    rank[_mix(keys + salt) < self.skipped] = NONE
+                else:
+                    tried.append((keys[rank < NONE], salt[rank < NONE]))
         return rank
 
     def _points(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +98,13 @@ class Pieces:
         letters, index = np.unique(points, return_inverse=True)
         return points, np.array([self.letters.get(chr(p), self.width) for p in letters], np.int64)[index]
 
-    def merge_long(self, chunk: str, key: int) -> np.ndarray:
+    def merge_long(self, chunk: str, key: int, tried: list | None = None) -> np.ndarray:
         """Letters of one chunk merged from an agenda ordered by rank, then place."""
         _, symbol = self._points([chunk])
         n = len(symbol)
         after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
         keys = np.full(n, key, np.uint64)
-        first = self.rank(symbol[:-1], symbol[1:], keys[1:], np.arange(1, n))
+        first = self.rank(symbol[:-1], symbol[1:], keys[1:], np.arange(1, n), tried)
         symbol, after, before = symbol.tolist(), after.tolist(), before.tolist()
         agenda = [(r, i, symbol[i], i + 1, symbol[i + 1]) for i, r in enumerate(first.tolist()) if r < NONE]
         heapq.heapify(agenda)
@@ -110,12 +119,12 @@ class Pieces:
             for a, b in ((before[i], i), (i, after[i])):
                 if a >= 0 and b < n:
                     r = int(self.rank(*(np.array([x]) for x in (symbol[a], symbol[b])),
-                                      keys[:1], np.array([b]))[0])
+                                      keys[:1], np.array([b]), tried)[0])
                     if r < NONE:
                         heapq.heappush(agenda, (r, a, symbol[a], b, symbol[b]))
         return np.array(symbol)
 
-    def merge(self, chunks: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def merge(self, chunks: list[str], keys: np.ndarray, tried: list | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Merge many chunks side by side: in each step, every chunk takes its best merge.
 
         Returns symbols, the chunk each belongs to, and its first code point.
@@ -126,7 +135,7 @@ class Pieces:
         place = np.arange(len(symbol)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         rank = np.full(len(symbol), NONE, np.int64)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
-        rank[inner] = self.rank(symbol[inner], symbol[inner + 1], keys[owner[inner]], place[inner + 1])
+        rank[inner] = self.rank(symbol[inner], symbol[inner + 1], keys[owner[inner]], place[inner + 1], tried)
         done = []
         while len(symbol):
             first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
@@ -151,19 +160,18 @@ class Pieces:
             left = np.concatenate([at - 1, at])
             left = left[(left >= 0) & (left < len(symbol) - 1)]
             left = left[owner[left] == owner[left + 1]]
-            rank[left] = self.rank(symbol[left], symbol[left + 1], keys[owner[left]], place[left + 1])
+            rank[left] = self.rank(symbol[left], symbol[left + 1], keys[owner[left]], place[left + 1],
+                                   tried)
         if not done:
             return symbol, owner, points
         symbol, owner, points = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(owner, kind="stable")
         return symbol[order], owner[order], points[order]
 
-    def segment(self, chunks: list[str], variant: int = 0) -> list[bytes]:
+    def segment(self, chunks: list[str], keys: np.ndarray, tried: list | None = None) -> list[bytes]:
         """Piece ids of each chunk as packed 32-bit integers."""
-        keys = np.array([xxh64_intdigest(chunk, self.seed * self.variants + variant)
-                         for chunk in chunks], np.uint64)
         short = [i for i, chunk in enumerate(chunks) if len(chunk) <= LONG]
-        symbol, owner, points = self.merge([chunks[i] for i in short], keys[short])
+        symbol, owner, points = self.merge([chunks[i] for i in short], keys[short], tried)
         ends = np.searchsorted(owner, np.arange(len(short)), "right").tolist()
         odd = set(owner[symbol >= self.size].tolist())
         packed = symbol.astype(np.int32).tobytes()
@@ -174,7 +182,7 @@ class Pieces:
             start = end
         for i, chunk in enumerate(chunks):
             if len(chunk) > LONG:
-                merged = self.merge_long(chunk, int(keys[i]))
+                merged = self.merge_long(chunk, int(keys[i]), tried)
                 out[i] = self._spelled(merged[merged >= 0], self._points([chunk])[0][merged >= 0])
         return out
 
@@ -184,59 +192,84 @@ class Pieces:
                for i in ([s] if s < self.size else map(self.bytes.__getitem__, chr(p).encode()))]
         return np.array(ids, np.int32).tobytes()
 
+    def _usual(self, chunks: list[str]) -> list[tuple[bytes, bytes]]:
+        """Piece ids of each chunk when no merge is skipped, and the salts of the merges tried."""
+        tried = [(np.zeros(0, np.uint64),) * 2]
+        packed = self.segment(chunks, np.arange(len(chunks), dtype=np.uint64), tried)
+        owner, salt = (np.concatenate(x) for x in zip(*tried))
+        order = np.argsort(owner, kind="stable")
+        ends = 8 * np.searchsorted(owner[order], np.arange(len(chunks) + 1, dtype=np.uint64))
+        salts, ends = salt[order].tobytes(), ends.tolist()
+        return [(ids, salts[a:b]) for ids, a, b in zip(packed, ends, ends[1:])]
+
+    def _redrawn(self, salts: list[bytes], keys: np.ndarray) -> np.ndarray:
+        """Places of the chunks of which a merge is skipped under their key."""
+        sizes = np.fromiter(map(len, salts), np.int64, len(salts)) // 8
+        owner = np.repeat(np.arange(len(salts)), sizes)
+        with np.errstate(over="ignore"):
+            hit = _mix(keys[owner] + np.frombuffer(b"".join(salts), np.uint64)) < self.skipped
+        return np.unique(owner[hit])
+
     def encode(self, texts: list[str | None], keys: list[object], caches: list[dict]) -> list[bytes]:
         """Packed piece ids of each text.
 
-        ``keys`` (such as ids) choose the variant that a text starts with; the
-        following chunks take the variants in turn.  ``caches``, one dictionary
-        for each variant, keeps segmented chunks between calls.
+        ``keys`` (such as ids) and the position of a chunk decide which of its
+        merges are skipped.  The first of ``caches`` keeps between calls how
+        chunks are segmented when none is; all others are merged one by one.
         """
-        turns = range(self.variants)
-        listed, wanted = [], [set() for _ in turns]
-        for text, key in zip(texts, keys):
-            chunks = _CHUNK.findall(f" {text}") if text else []
-            start = xxh64_intdigest(str(key), self.seed) % self.variants
-            listed.append((start, chunks))
-            for turn in turns:
-                wanted[(start + turn) % self.variants].update(chunks[turn::self.variants])
-        if sum(map(len, caches)) > CACHED:
-            for cache in caches:
-                cache.clear()
-        for variant, cache in enumerate(caches):
-            missing = list(wanted[variant] - cache.keys())
-            for at in range(0, len(missing), 1 << 13):
-                part = missing[at:at + (1 << 13)]
-                cache.update(zip(part, self.segment(part, variant)))
-        out = []
-        for start, chunks in listed:
-            ids = [b""] * len(chunks)
-            for turn in turns:
-                cache = caches[(start + turn) % self.variants]
-                ids[turn::self.variants] = list(map(cache.__getitem__, chunks[turn::self.variants]))
-            out.append(b"".join(ids))
-        return out
+        usual = caches[0]
+        listed = [_CHUNK.findall(f" {text}") if text else [] for text in texts]
+        chunks = [chunk for own in listed for chunk in own]
+        if len(usual) > CACHED:
+            usual.clear()
+        missing = list(set(chunks) - usual.keys())
+        for at in range(0, len(missing), STEP):
+            part = missing[at:at + STEP]
+            usual.update(zip(part, self._usual(part)))
+        found = list(map(usual.__getitem__, chunks))
+        packed = [ids for ids, _ in found]
+        if self.dropout:
+            sizes = np.fromiter(map(len, listed), np.int64, len(listed))
+            starts = np.array([xxh64_intdigest(str(key), self.seed) for key in keys], np.uint64)
+            place = np.arange(len(chunks)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            with np.errstate(over="ignore"):
+                drawn = _mix(np.repeat(starts, sizes) + _mix(place.astype(np.uint64) + np.uint64(1)))
+            for at in range(0, len(chunks), 4 * STEP):
+                again = at + self._redrawn([salts for _, salts in found[at:at + 4 * STEP]], drawn[at:at + 4 * STEP])
+                for i, ids in zip(again.tolist(), self.segment([chunks[i] for i in again.tolist()], drawn[again])):
+                    packed[i] = ids
+        ends = np.cumsum([0, *map(len, listed)]).tolist()
+        return [b"".join(packed[a:b]) for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces were made from."""
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
+def number_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs``, and ``copy``: 0, 1, ... for rows that repeat both."""
+    own = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return own.withColumn("copy", F.row_number().over(same) - 1)
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """Piece ids of every text of ``docs`` (``doc_id``, ``text``).
+    """Piece ids of every text of ``docs`` (``doc_id``, ``text`` and, if repeated rows
+    are to be split differently, ``copy``; see :func:`number_copies`).
 
     Returns ``doc_id``, ``pieces`` (array of ids), ``n_pieces`` and
     ``restored``: whether decoding the ids gives the text back, character by
-    character.  The same seed, id and text always give the same pieces; equal
+    character.  The same seed, id, copy and text always give the same pieces; equal
     words in different places may be split differently.  Empty texts have no
     pieces, null texts have null pieces and count as restored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caches: list[dict] = [{} for _ in range(shared.value.variants)]
+        caches: list[dict] = [{}]
         for batch in slices(batches, "text", 2 << 20):
             texts, own = batch.column("text").to_pylist(), shared.value
-            packed = own.encode(texts, batch.column("doc_id").to_pylist(), caches)
+            packed = own.encode(texts, list(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy")))), caches)
             ids = np.frombuffer(b"".join(packed), np.int32)
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).tolist()
             restored = [text is None or own.decode(ids[a:b].tolist()) == text
@@ -248,6 +281,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 [batch.column("doc_id"), lists, pa.array(restored, pa.bool_())],
                 ["doc_id", "pieces", "restored"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")) \
+    copy = F.col("copy") if "copy" in docs.columns else F.lit(0)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), copy.cast("int").alias("copy")) \
         .mapInArrow(encode, "doc_id bigint, pieces array<int>, restored boolean") \
         .select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "restored")
