@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillroll.llm import (
-    curve_search, merge_dropout, mixing, neighbour_graph, secret_tagger, simhash, suffix_tree,
-    toxicity, warc_store,
+    benchmark_leaks, curve_search, merge_dropout, mixing, neighbour_graph, secret_tagger, simhash, suffix_tree,
+    toxicity, warc_store, whitening,
 )
 from tillroll.session import job_folder
 
@@ -88,3 +88,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     docs = _table(spark, data_dir, "documents")
     return secret_tagger.find_secrets(docs, secret_tagger.learn_tagger(docs))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in the questions and answers of the benchmark."""
+    found = benchmark_leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "items", "passages")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every finite vector, one a row, in steps of 1/64."""
+    entry = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = _table(spark, data_dir, "embeddings").where(
+        "forall(embedding, c -> c is not null and not isnan(c) and abs(c) < double('infinity'))")
+    found = whitening.whiten(rows.select(F.col("vec_id").alias("id"), entry.alias("vector")))
+    return found.select(F.col("id").alias("vec_id"), "n", F.expr("try_cast(deviation as bigint)").alias("deviation"),
+                        "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened")) \
+        .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                F.get("explained", F.col("at")).alias("explained"), "identity_error")
