@@ -5,6 +5,7 @@ import inspect
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import differences
@@ -61,7 +62,7 @@ def test_upsert_keeps_the_latest_version_and_reapplying_changes_nothing(spark, t
 
 def test_upsert_rewrites_only_months_that_a_delivery_holds(spark, tmp_path):
     row = golden_rows()[0]
-    refs = ["11111111111-310410-1", "11111111111-310502-2", "R3", None]  # made-up references
+    refs = ["11111111111:310410:00001", "11111111111:310502:00002", "R3", None]  # made-up references
     staged = [(ref, *row[1:]) for ref in refs]
     loading.upsert_receipt_versions(spark, spark.createDataFrame(staged, DELIVERED), str(tmp_path))
 
@@ -192,6 +193,21 @@ def test_saved_tables_can_be_scanned_and_dropped_twice(spark, tmp_path):
     assert tables.count_rows(spark, folder, "sale_profits") == 0
 
 
+def test_saved_tables_are_read_in_the_order_asked(spark, tmp_path):
+    rows = [*golden_rows(), (*golden_rows()[0][:3], ("1", "alder"), None, *golden_rows()[0][5:])]
+    docs, folder = spark.createDataFrame(rows, DELIVERED), str(tmp_path)
+    read = lambda *asked: [tuple(row) for row in refresh.read_saved_table(spark, docs, folder, *asked).collect()]
+    names = read("receipt_businesses", ["business_name"], ["-business_name", "business_abn"])
+    assert [name for name, in names] == ["alder"] + ["Birch Bakery"] * 3 + ["Alder Cafe"] * 10
+    cashiers = read("receipt_cashiers", None, ["-cashier_name", "receipt_ref"])
+    assert cashiers[0] == ("R10", "Eve") and cashiers[-1] == ("R01", None)
+    assert len(read("stg_receipts")) == 14
+    with pytest.raises(ValueError, match="no table 'sales'"):
+        read("sales")
+    with pytest.raises(AnalysisException):
+        read("receipts", ["colour"])
+
+
 def test_checkpoint_root_reads_the_session_setting(spark):
     from tillroll.session import checkpoint_root, job_folder
 

@@ -16,8 +16,8 @@ from tillroll.operators.normalize import dated_rows
 MONTH_KEYS = ["business_name", "year", "month", "month_name"]
 
 
-def business_employees(docs: DataFrame) -> DataFrame:
-    """Distinct (business, month, cashier) over receipts joined on their Reference.
+def receipt_shifts(docs: DataFrame) -> DataFrame:
+    """Distinct (month, business, cashier) of each Reference.
 
     The join pairs the date, business and cashier of every row sharing a
     Reference.  One scan makes the (Reference, month, business, cashier)
@@ -36,7 +36,12 @@ def business_employees(docs: DataFrame) -> DataFrame:
     businesses = values.select("receipt_ref", "business_name").distinct()
     cashiers = values.select("receipt_ref", "cashier_name").distinct()
     return (months.join(businesses, "receipt_ref").join(cashiers, "receipt_ref")
-            .select(*MONTH_KEYS, "cashier_name").distinct())
+            .select("receipt_ref", *MONTH_KEYS, "cashier_name"))
+
+
+def business_employees(docs: DataFrame) -> DataFrame:
+    """Distinct (business, month, cashier) over receipts joined on their Reference."""
+    return receipt_shifts(docs).select(*MONTH_KEYS, "cashier_name").distinct()
 
 
 def business_employee_stats(employees: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillroll.plans import loading, publish, refresh
 from tillroll.session import checkpoint_root, job_folder
 from tillroll.sources import landing, tables
 from tillroll.sources.docs import read_leaver_counts, read_receipt_docs
-from tillroll.streaming import daily_sales, monthly_profits
+from tillroll.streaming import daily_sales, ingest, monthly_profits
 from tillroll.streaming import sources as stream_sources
 
 
@@ -481,6 +481,29 @@ def refresh_receipt_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_receipt_analytics(spark, _docs(spark, data_dir), folder)
 
 
+def read_saved_table(spark: SparkSession, data_dir: str, table: str = "business_employees",
+                     columns: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """A saved receipt table, with chosen columns in a chosen order (``-column`` for falling)."""
+    if order_by is None and table == "business_employees":
+        order_by = ["business_name", "year", "month", "cashier_name"]
+    folder = job_folder(spark, "refresh_receipt_analytics", data_dir)
+    return refresh.read_saved_table(spark, _docs(spark, data_dir), folder, table, columns, order_by)
+
+
+def load_receipts_with_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files, keeping what the schema has no room for beside the typed fields."""
+    folder = job_folder(spark, "load_receipts_with_rescue", data_dir)
+    return loading.load_receipts_with_rescue(spark, _files(spark, data_dir), folder)
+
+
+def ingest_new_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in landing files not seen before and bring the derived tables up to date; staged rows."""
+    folder = job_folder(spark, "ingest_new_receipts", data_dir)
+    stream = stream_sources.landing_table_stream(spark, f"{data_dir.rstrip('/')}/receipt_files.parquet")
+    return ingest.ingest_new_receipts(spark, stream, f"{folder}/staging", f"{folder}/_checkpoint",
+                                      f"{folder}/derived")
+
+
 def upsert_receipt_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries into staging so the latest version of each receipt wins."""
     folder = job_folder(spark, "upsert_receipt_versions", data_dir)

@@ -10,9 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
+from tillroll.functions.references import written_month
 from tillroll.operators import profit, versions
 from tillroll.schema import DELIVERED
-from tillroll.sources import landing
+from tillroll.session import checkpoint_root
+from tillroll.sources import landing, rescue
 from tillroll.sources.tables import table_exists, table_path, write_table
 
 log = logging.getLogger("tillroll")
@@ -38,13 +40,19 @@ def load_receipt_files(spark: SparkSession, files: DataFrame, folder: str) -> Da
     return staged
 
 
-def _written_month(reference: F.Column) -> F.Column:
-    """Year and month inside a Reference (``m3104`` for April 2031), ``m`` if it has none.
+def load_receipts_with_rescue(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """Parse landing files into the table ``rescued_receipts`` of ``folder``, losing nothing.
 
-    They never change for a receipt, whatever date a later version carries.
+    What the schema has no room for stays beside the typed fields.  Files that
+    aren't one JSON object go to ``quarantine`` by path, and ``place_types`` tells
+    which JSON types each place of the documents held, and in how many files.
+    The three tables are overwritten.  Returns the staged rows.
     """
-    return F.concat(F.lit("m"), F.coalesce(
-        F.regexp_extract(reference, r"-(\d{4})\d{2}-", 1), F.lit("")))
+    checkpoint_root(spark)
+    parsed = rescue.parse_with_rescue(files).checkpoint()
+    write_table(parsed.where("document is null").select("path"), folder, "quarantine")
+    write_table(rescue.place_types(parsed), folder, "place_types")
+    return spark.read.parquet(write_table(rescue.rescued_receipts(parsed), folder, "rescued_receipts"))
 
 
 def upsert_receipt_versions(spark: SparkSession, deliveries: DataFrame,
@@ -61,12 +69,12 @@ def upsert_receipt_versions(spark: SparkSession, deliveries: DataFrame,
     schema = StructType([*DELIVERED.fields, StructField("written_month", StringType())])
     if table_exists(spark, folder, "latest_receipts"):
         months = [row[0] for row in
-                  deliveries.select(_written_month(F.col("Reference"))).distinct().collect()]
+                  deliveries.select(written_month(F.col("Reference"))).distinct().collect()]
         current = spark.read.schema(schema).parquet(path).where(F.col("written_month").isin(months))
         merged = versions.merge_receipt_versions(current, deliveries)
     else:
         merged = versions.latest_versions(deliveries)
-    _replace_partitions(merged.withColumn("written_month", _written_month(F.col("Reference"))),
+    _replace_partitions(merged.withColumn("written_month", written_month(F.col("Reference"))),
                         path, ["written_month"])
     return spark.read.schema(schema).parquet(path).drop("written_month")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import loyalty, normalize, profit, workforce
-from tillroll.sources.tables import table_path, write_table
+from tillroll.sources.tables import scan_table, table_exists, table_path, write_table
 
 log = logging.getLogger("tillroll")
 
@@ -106,3 +106,18 @@ def refresh_receipt_analytics(spark: SparkSession, docs: DataFrame, folder: str)
     stg = stage_receipts(spark, docs, folder)
     names = materialize_tables(spark, stg, folder)
     return table_row_counts(spark, folder, [STAGING_TABLE] + names)
+
+
+def read_saved_table(spark: SparkSession, docs: DataFrame, folder: str, table: str,
+                     columns: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """Read staging or one of the derived tables in ``folder``, which are first built if they aren't there.
+
+    See :func:`~tillroll.sources.tables.scan_table` for ``columns`` and
+    ``order_by``; an unknown table or column is an error.
+    """
+    names = [STAGING_TABLE, *DERIVED_TABLES]
+    if table not in names:
+        raise ValueError(f"no table {table!r}; saved are {', '.join(names)}")
+    if not all(table_exists(spark, folder, name) for name in names):
+        refresh_receipt_analytics(spark, docs, folder)
+    return scan_table(spark, folder, table, columns, order_by)

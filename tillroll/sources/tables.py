@@ -6,6 +6,7 @@ import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("tillroll")
 
@@ -28,13 +29,16 @@ def write_table(df: DataFrame, folder: str, name: str,
 
 def scan_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
                order_by: list[str] | None = None) -> DataFrame:
-    """Read a saved table, optionally projected and sorted."""
+    """Read a saved table, optionally some of its columns and in order.
+
+    ``order_by`` names columns, returned or not, those after a ``-`` in falling
+    order.  Text sorts by code point and nulls come last either way.
+    """
     df = spark.read.parquet(table_path(folder, name))
-    if columns:
-        df = df.select(*columns)
     if order_by:
-        df = df.orderBy(*order_by)
-    return df
+        df = df.orderBy(*[F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key)
+                          for key in order_by])
+    return df.select(*columns) if columns else df
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:

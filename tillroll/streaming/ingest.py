@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.plans import refresh
+from tillroll.plans import upkeep
 from tillroll.sources import landing
+from tillroll.sources.snapshots import TableSet
 from tillroll.sources.tables import table_path
 
 log = logging.getLogger("tillroll")
@@ -24,8 +26,8 @@ def ingest_new_receipts(spark: SparkSession, files: DataFrame, folder: str,
     failure overwrites its own partition, so nothing is counted twice, and the
     checkpoint records which files were taken, so a restart misses none.
     Files edited or deleted after ingestion are not revisited.  With
-    ``derived_folder`` the derived tables are rebuilt from staging after the
-    run.  Returns the staging table.
+    ``derived_folder`` the derived tables there (see :mod:`tillroll.plans.upkeep`)
+    take in the new batches after the run, as one delivery.  Returns the staging table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = landing.parse_landing_files(batch).persist()
@@ -41,9 +43,17 @@ def ingest_new_receipts(spark: SparkSession, files: DataFrame, folder: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    staged = spark.read.parquet(table_path(folder, "receipts")).drop("batch_id")
-    log.info("staging holds %s rows after ingestion", staged.count())
+    staged = spark.read.parquet(table_path(folder, "receipts"))
     if derived_folder is not None:
-        stg = refresh.stage_receipts(spark, staged, derived_folder)
-        refresh.materialize_tables(spark, stg, derived_folder)
-    return staged
+        _add_new_batches(spark, staged, derived_folder)
+    log.info("staging holds %s rows after ingestion", staged.count())
+    return staged.drop("batch_id")
+
+
+def _add_new_batches(spark: SparkSession, staged: DataFrame, folder: str) -> None:
+    """Bring derived tables up to date with the batches that they haven't taken in yet."""
+    last = staged.agg(F.max("batch_id")).first()[0]
+    taken = max(map(int, TableSet(spark, folder).deliveries), default=-1)
+    if last is not None and last > taken:
+        new = staged.where(F.col("batch_id") > taken).drop("batch_id")
+        upkeep.apply_delivery(spark, new, folder, str(last))
