@@ -137,3 +137,31 @@ def sum_amounts(amounts: Column) -> Column:
 def row_total(products: Column, promotions: Column, amount: str) -> Column:
     """Per receipt row: sum of :func:`row_line_amounts`, rounded to cents."""
     return round_cents(sum_amounts(row_line_amounts(products, promotions, amount)))
+
+
+def row_totals(products: Column, promotions: Column) -> Column:
+    """Per receipt row: a struct of the sums of ``total_cost``, ``total_price``,
+    ``price_after_discount`` and ``profit`` over all lines, each under every promotion
+    of the same row for its product, rounded to cents; null where no line has the amount.
+
+    Every line is priced once, in one pass.
+    """
+    names = ["total_cost", "total_price", "price_after_discount", "profit"]
+    kind = "decimal(37,9)"
+
+    def add(total: Column, line: Column, discount: Column, per_quantity: Column) -> Column:
+        priced = priced_columns(line["Cost"], line["Price"], line["Quantity"], discount, per_quantity)
+        return F.struct(*[F.coalesce((total[name] + priced[name].cast(kind)).cast(kind), total[name],
+                                     priced[name].cast(kind)).alias(name) for name in names])
+
+    def add_line(total: Column, line: Column) -> Column:
+        none = F.struct(F.lit(None).cast("string").alias("Product"),
+                        F.lit(None).cast("decimal(5,4)").alias("Discount"),
+                        F.lit(None).cast("int").alias("Per_Quantity"))
+        matches = F.filter(promotions, lambda p: p["Product"] == line["Name"])
+        return F.aggregate(F.when(array_length(matches) > 0, matches).otherwise(F.array(none)), total,
+                           lambda so_far, p: add(so_far, line, p["Discount"], p["Per_Quantity"]))
+
+    start = F.struct(*[F.lit(None).cast(kind).alias(name) for name in names])
+    return F.aggregate(products, start, add_line,
+                       lambda total: F.struct(*[round_cents(total[name]).alias(name) for name in names]))

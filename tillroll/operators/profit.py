@@ -11,8 +11,8 @@ first collapsed into a count of copies (a map-side partial aggregate, so a
 hot group of copies never lands whole in one task) and the pairs are weighted
 by the product of the copy counts, which gives the same sums and counts.
 
-Few References repeat.  Given their list (:func:`repeated_references`), monthly
-profit prices every other receipt inside its own row and joins only these.
+Few References repeat.  Given their list (:func:`repeated_references`), every
+function here takes all other receipts from their own rows and joins only these.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.pricing import (RECEIPT_AMOUNT, array_length, priced_columns, round_cents,
-                                        row_best_profits, row_total, sum_amounts)
+                                        row_best_profits, row_total, row_totals, sum_amounts)
 from tillroll.operators.normalize import (dated_receipts, receipt_businesses, receipt_products,
                                           receipt_promotions)
 from tillroll.session import checkpoint_root
 
 MONTH_KEYS = ["business_abn", "business_name", "year", "month", "month_name"]
 BUSINESS_KEYS = ["business_abn", "business_name"]
+HEADER_FIELDS = ["Sequence", "Date", "Terminal", "GST", "Total"]
 
 # Copy counts are multiplied into sums as decimal(12,0); values are first held
 # at decimal(25,9), so each product is exact at decimal(38,9).  Amounts in cents
@@ -40,8 +41,11 @@ _PAIRS = "decimal(20,0)"
 BROADCAST_BYTES = 64 << 20  # largest list of repeated References sent to every executor
 
 
-def business_sales(docs: DataFrame) -> DataFrame:
+def business_sales(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Receipt headers with their business and calendar year, month and month name."""
+    if repeated is not None:
+        return single_receipts(docs, repeated).select(*_sale_columns()).unionByName(
+            business_sales(shared_rows(docs, repeated, [*HEADER_FIELDS, "Business"])))
     header = dated_receipts(docs).select("receipt_ref", "receipt_date", "receipt_total", "gst",
                                          "year", "month", "month_name")
     return header.join(receipt_businesses(docs), "receipt_ref").select(
@@ -49,14 +53,35 @@ def business_sales(docs: DataFrame) -> DataFrame:
         "year", "month", "month_name")
 
 
-def _lines_with_promotions(docs: DataFrame) -> DataFrame:
+def _sale_columns() -> list[F.Column]:
+    """The columns of :func:`business_sales` for a receipt delivered once."""
+    date = dates.sale_date(F.col("Date"))
+    return [F.col("Business.ABN").alias("business_abn"), F.col("Business.Name").alias("business_name"),
+            F.col("Reference").alias("receipt_ref"), date.alias("receipt_date"),
+            F.col("Total").alias("receipt_total"), F.col("GST").alias("gst"),
+            *[part.alias(name) for name, part in dates.calendar_parts(date).items()]]
+
+
+def _lines_with_promotions(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    if repeated is not None:
+        line, offer = F.col("line"), F.col("offer")
+        single = (single_receipts(docs, repeated)
+                  .select("Reference", "Promotions", F.explode("Products").alias("line"))
+                  .select("Reference", "line", F.explode_outer(F.filter(
+                      "Promotions", lambda p: p["Product"] == line["Name"])).alias("offer"))
+                  .select(F.col("Reference").alias("receipt_ref"), line["Name"].alias("product_name"),
+                          line["Cost"].alias("product_cost"), line["Price"].alias("product_price"),
+                          line["Quantity"].alias("product_quantity"), offer["Discount"].alias("discount"),
+                          offer["Per_Quantity"].alias("per_quantity")))
+        return single.unionByName(
+            _lines_with_promotions(shared_rows(docs, repeated, ["Products", "Promotions"])))
     return receipt_products(docs).join(receipt_promotions(docs),
                                        ["receipt_ref", "product_name"], "left")
 
 
-def line_profits(docs: DataFrame) -> DataFrame:
+def line_profits(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Every product line priced under each promotion for it on its Reference."""
-    pairs = _lines_with_promotions(docs)
+    pairs = _lines_with_promotions(docs, repeated)
     priced = priced_columns(F.col("product_cost"), F.col("product_price"),
                             F.col("product_quantity"), F.col("discount"), F.col("per_quantity"))
     return pairs.select(
@@ -68,9 +93,9 @@ def line_profits(docs: DataFrame) -> DataFrame:
         priced["profit"].alias("profit"))
 
 
-def product_promotion_terms(docs: DataFrame) -> DataFrame:
+def product_promotion_terms(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Product lines with the terms of each promotion for them, 0 when none applies."""
-    return _lines_with_promotions(docs).select(
+    return _lines_with_promotions(docs, repeated).select(
         "receipt_ref", "product_name", "product_cost", "product_price", "product_quantity",
         F.coalesce("discount", F.lit(0).cast("decimal(5,4)")).alias("discount"),
         F.coalesce("per_quantity", F.lit(0)).alias("per_quantity"))
@@ -94,14 +119,38 @@ def _is_joined(docs: DataFrame, repeated: DataFrame) -> DataFrame:
             .drop("repeated"))
 
 
-def _single_receipts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+def single_receipts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Rows whose Reference occurs once."""
+    return _is_joined(docs, repeated).where(~F.col("joined"))
+
+
+def _single_sales(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Rows with product lines whose Reference occurs once."""
-    return _is_joined(docs, repeated).where(
-        ~F.col("joined") & (array_length(F.col("Products")) > 0))
+    return single_receipts(docs, repeated).where(array_length(F.col("Products")) > 0)
 
 
-def sale_profits(docs: DataFrame) -> DataFrame:
+def shared_rows(docs: DataFrame, repeated: DataFrame, fields: list[str]) -> DataFrame:
+    """``fields`` of the rows that share their Reference or have none, saved at once:
+    they are few and each side of a join reads them."""
+    checkpoint_root(docs.sparkSession)
+    return _is_joined(docs, repeated).where("joined").select("Reference", *fields).checkpoint()
+
+
+def _receipt_totals() -> list[F.Column]:
+    """The amounts of :func:`sale_profits` from ``totals`` (:func:`row_totals`)."""
+    return [F.col("totals.total_cost").alias("total_cost"), F.col("totals.total_price").alias("total_price"),
+            F.col("totals.price_after_discount").alias("total_price_after_discount"),
+            F.col("totals.profit").alias("total_profit")]
+
+
+def sale_profits(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Cost, price, discounted price and profit per receipt, rounded to cents after summing."""
+    if repeated is not None:
+        single = _single_sales(docs, repeated).select(
+            F.col("Reference").alias("receipt_ref"),
+            row_totals(F.col("Products"), F.col("Promotions")).alias("totals"))
+        return single.select("receipt_ref", *_receipt_totals()).unionByName(
+            sale_profits(shared_rows(docs, repeated, ["Products", "Promotions"])))
     lines = (receipt_products(docs)
              .groupBy("receipt_ref", "product_name", "product_cost", "product_price",
                       "product_quantity")
@@ -125,12 +174,19 @@ def sale_profits(docs: DataFrame) -> DataFrame:
 
 
 def business_sales_profits(docs: DataFrame, sales: DataFrame | None = None,
-                           profits: DataFrame | None = None) -> DataFrame:
+                           profits: DataFrame | None = None,
+                           repeated: DataFrame | None = None) -> DataFrame:
     """Receipt-level profit fact; receipts without product lines drop out.
 
     ``sales`` and ``profits`` may be given as already saved
     :func:`business_sales` and :func:`sale_profits` tables of ``docs``.
     """
+    if repeated is not None:
+        single = _single_sales(docs, repeated).select(
+            *_sale_columns(), row_totals(F.col("Products"), F.col("Promotions")).alias("totals"))
+        joined = business_sales_profits(shared_rows(
+            docs, repeated, [*HEADER_FIELDS, "Business", "Products", "Promotions"]))
+        return single.select(*single.columns[:-1], *_receipt_totals()).select(*joined.columns).unionByName(joined)
     sales = business_sales(docs) if sales is None else sales
     profits = sale_profits(docs) if profits is None else profits
     return sales.join(profits, "receipt_ref").select(
@@ -172,10 +228,11 @@ def business_monthly_profits(docs: DataFrame, profits: DataFrame | None = None,
     """
     if repeated is None:
         return monthly_profits_from_pairs(_weighted_month_pairs(docs, profits))
-    single = _single_receipts(docs, repeated).select(
+    single = _single_sales(docs, repeated).select(
         *_month_columns(), F.lit(1).cast("bigint").alias("pairs"),
         row_total(F.col("Products"), F.col("Promotions"), "profit").alias("total_profit"))
-    joined = _weighted_month_pairs(_is_joined(docs, repeated).where("joined"))
+    joined = _weighted_month_pairs(shared_rows(
+        docs, repeated, ["Date", "Business", "Products", "Promotions"]))
     return monthly_profits_from_pairs(single.unionByName(joined.select(*single.columns)))
 
 
@@ -205,7 +262,7 @@ def touched_month_keys(docs: DataFrame, late: F.Column,
     refs = shared.where(late).select(F.col("Reference").alias("receipt_ref")).distinct()
     keys = _weighted_month_pairs(shared).join(refs, "receipt_ref", "left_semi").select(*MONTH_KEYS)
     if repeated is not None:
-        keys = keys.unionByName(_single_receipts(docs, repeated).where(late).select(*_month_columns()))
+        keys = keys.unionByName(_single_sales(docs, repeated).where(late).select(*_month_columns()))
     return keys.distinct()
 
 
@@ -227,8 +284,17 @@ def in_months(year: F.Column, month: F.Column, months: list[int | None]) -> F.Co
     return F.coalesce(index.isin(dated), F.lit(None in months))
 
 
-def sales_details(docs: DataFrame) -> DataFrame:
+def sales_details(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Line-level sales fact with business, sale date and a month-year label."""
+    if repeated is not None:
+        joined = sales_details(shared_rows(docs, repeated, [*HEADER_FIELDS, "Business", "Products"]))
+        line = F.col("line")
+        return (single_receipts(docs, repeated)
+                .select(*_sale_columns(), F.explode("Products").alias("line"))
+                .select("*", dates.month_year_label(F.col("month"), F.col("year")).alias("month_year"),
+                        line["Name"].alias("product_name"), line["Cost"].alias("product_cost"),
+                        line["Price"].alias("product_price"), line["Quantity"].alias("product_quantity"))
+                .select(*joined.columns).unionByName(joined))
     header = dated_receipts(docs).select("receipt_ref", "receipt_date", "year", "month")
     business = receipt_businesses(docs).select("receipt_ref", "business_name")
     return (header.join(business, "receipt_ref").join(receipt_products(docs), "receipt_ref")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.functions.keys import null_safe_join
+from tillroll.operators import profit
 from tillroll.operators.normalize import dated_rows
 
 MONTH_KEYS = ["business_name", "year", "month", "month_name"]
@@ -39,9 +40,21 @@ def receipt_shifts(docs: DataFrame) -> DataFrame:
             .select("receipt_ref", *MONTH_KEYS, "cashier_name"))
 
 
-def business_employees(docs: DataFrame) -> DataFrame:
-    """Distinct (business, month, cashier) over receipts joined on their Reference."""
-    return receipt_shifts(docs).select(*MONTH_KEYS, "cashier_name").distinct()
+def business_employees(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Distinct (business, month, cashier) over receipts joined on their Reference.
+
+    With ``repeated`` (:func:`~tillroll.operators.profit.repeated_references` of
+    ``docs``) only those are joined.
+    """
+    columns = [*MONTH_KEYS, "cashier_name"]
+    if repeated is None:
+        return receipt_shifts(docs).select(*columns).distinct()
+    parts = dates.calendar_parts(dates.sale_date(F.col("Date")))
+    single = profit.single_receipts(docs, repeated).select(
+        F.col("Business.Name").alias("business_name"), *[part.alias(name) for name, part in parts.items()],
+        F.col("Cashier").alias("cashier_name"))
+    shared = receipt_shifts(profit.shared_rows(docs, repeated, ["Date", "Business", "Cashier"]))
+    return single.select(*columns).unionByName(shared.select(*columns)).distinct()
 
 
 def business_employee_stats(employees: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ folder and returns the result DataFrame without running it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_receipt_docs(spark, f"{data_dir.rstrip('/')}/receipt_docs.parquet")
 
 
+def _by_reference(build: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``build`` makes of the documents, joining only those that share a Reference."""
+    docs = _docs(spark, data_dir)
+    return build(docs, repeated=profit.repeated_references(docs))
+
+
 def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` computed once and saved to the shared checkpoint folder, for
     small intermediate tables that a job reads several times (each read would
@@ -33,7 +41,7 @@ def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _shared_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _materialized(spark, workforce.business_employees(_docs(spark, data_dir)))
+    return _materialized(spark, _by_reference(workforce.business_employees, spark, data_dir))
 
 
 # Normalised tables.
@@ -77,38 +85,37 @@ def receipt_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt headers with their business and calendar year, month and month name."""
-    return profit.business_sales(_docs(spark, data_dir))
+    return _by_reference(profit.business_sales, spark, data_dir)
 
 
 def line_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product line priced under each promotion for it: cost, price, discount and profit."""
-    return profit.line_profits(_docs(spark, data_dir))
+    return _by_reference(profit.line_profits, spark, data_dir)
 
 
 def product_promotion_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product lines with the discount and step of each promotion for them, 0 when none."""
-    return profit.product_promotion_terms(_docs(spark, data_dir))
+    return _by_reference(profit.product_promotion_terms, spark, data_dir)
 
 
 def sale_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, price, discounted price and profit per receipt, rounded to cents."""
-    return profit.sale_profits(_docs(spark, data_dir))
+    return _by_reference(profit.sale_profits, spark, data_dir)
 
 
 def business_sales_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt-level profit fact: each business sale with date parts, total, tax and profit."""
-    return profit.business_sales_profits(_docs(spark, data_dir))
+    return _by_reference(profit.business_sales_profits, spark, data_dir)
 
 
 def business_monthly_profits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and number of sales of each business in each calendar month with sales."""
-    docs = _docs(spark, data_dir)
-    return profit.business_monthly_profits(docs, repeated=profit.repeated_references(docs))
+    return _by_reference(profit.business_monthly_profits, spark, data_dir)
 
 
 def sales_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-level sales fact with business, sale date and a month-year label."""
-    return profit.sales_details(_docs(spark, data_dir))
+    return _by_reference(profit.sales_details, spark, data_dir)
 
 
 def monthly_profit_series(spark: SparkSession, data_dir: str,
@@ -280,7 +287,7 @@ def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cashiers active for each business in each month."""
-    return workforce.business_employees(_docs(spark, data_dir))
+    return _by_reference(workforce.business_employees, spark, data_dir)
 
 
 def business_employee_stats(spark: SparkSession, data_dir: str) -> DataFrame:
