@@ -1,5 +1,7 @@
 """Mixing, vectors, web archives and chat texts on small made-up tables."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -17,11 +19,18 @@ def test_targets_share_what_full_sources_cannot_take():
 def test_flight_keeps_count_and_size():
     draw = np.random.default_rng(0)
     chance, size = draw.uniform(0.1, 0.9, 500), draw.integers(0, 900, 500).astype(float)
-    moved = mixing.flight(chance, size)
+    moved = mixing.flight(chance, size, draw.random(500))
     assert ((moved > 0) & (moved < 1)).sum() <= 2
     assert moved.sum() == pytest.approx(chance.sum()) and moved @ size == pytest.approx(chance @ size)
 
 
+def test_every_unit_flies_as_often_as_its_chance_says():
+    draw = np.random.default_rng(1)
+    chance, size = draw.uniform(0.1, 0.9, 40), np.sort(draw.integers(0, 90, 40)).astype(float)
+    taken = np.mean([mixing.flight(chance, size, draw.random(40)) for _ in range(4000)], axis=0)
+    assert np.abs(taken - chance).max() < 0.04  # about five standard deviations
+
+
 def test_mix_meets_targets_in_blocks(spark):
     draw = np.random.default_rng(4)
     sources = ["a"] * 900 + ["b"] * 300 + [None] * 300
@@ -125,6 +134,7 @@ def test_archive_gives_records_back(spark, tmp_path):
     assert told == {(1, "revisit", 5), (3, "revisit", 5), (5, "response", None), (4, "response", None),
                     (6, "response", None), (7, "response", None), (None, "response", None)}
     first = next(r for r in found if r["page_id"] == 4)
+    assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", bytes(first["record"]))
     assert bytes(first["record"]).endswith(b"Content-Length: 5\r\n\r\nshort\r\n\r\n")
     assert {bytes(r["payload"]).decode() for r in found} == {long, "short", "", "null id"}
 

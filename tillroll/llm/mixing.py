@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,17 @@ def fill_targets(sizes: dict[str | None, int], weights: dict[str | None, float],
     return targets
 
 
-def flight(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
+def flight(chance: np.ndarray, size: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Move fractional inclusion chances to 0 or 1 while both totals stay as they are.
 
     The totals are the number of units and their size.  Three open units have
-    one direction in which neither total changes; chances move along it until
-    one of the units is decided.  At most two units stay open.
+    one line along which neither total changes; chances move along it until
+    one of the units is decided.  Which way is drawn (``draws`` has a number from 0
+    to 1 for each unit) so that every unit is included as often as its chance says.
+    At most two units stay open.
     """
     chance, open_ = chance.tolist(), []
-    sizes = size.tolist()
+    sizes, draws = size.tolist(), draws.tolist()
     for unit, value in enumerate(chance):
         if not 0 < value < 1:
             continue
@@ -52,9 +54,11 @@ def flight(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
             continue
         a, b, c = (sizes[i] for i in open_)
         step = [b - c, c - a, a - b] if not a == b == c else [1.0, -1.0, 0.0]
-        reach = min(((1 if s > 0 else 0) - chance[i]) / s for i, s in zip(open_, step) if s)
+        ahead, back = (min(((1 if way * s > 0 else 0) - chance[i]) / (way * s)
+                           for i, s in zip(open_, step) if s) for way in (1, -1))
+        moved = ahead if draws[unit] * (ahead + back) < back else -back
         for i, s in zip(open_, step):
-            chance[i] += reach * s
+            chance[i] += moved * s
             if chance[i] < 1e-9 or chance[i] > 1 - 1e-9:
                 chance[i] = round(chance[i])
         open_ = [i for i in open_ if 0 < chance[i] < 1]
@@ -95,16 +99,18 @@ def balance(units: DataFrame, seed: int = 0, block: int = 4096) -> DataFrame:
     Flights run in blocks of about ``block`` units, so a large source is spread
     over many tasks.  The two or fewer units that each block leaves open are
     dealt into new blocks and fly again, until every source fits one block;
-    there the last units land (see :func:`land`).  ``seed`` deals the blocks.
+    there the last units land (see :func:`land`).  ``seed`` deals the blocks and
+    draws which way chances move.
     """
-    def fly(last: bool):
+    def fly(last: bool, turn: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for units, sizes, chances in zip(*(c.to_pylist() for c in batch.columns[:3])):
                     order = np.lexsort((units, sizes))
                     start, size = np.array(chances)[order], np.array(sizes, float)[order]
-                    moved = flight(start, size)
                     names = np.array(units)[order]
+                    draw = np.random.default_rng([seed, turn, *names[:1].view(np.uint32)])
+                    moved = flight(start, size, draw.random(len(size)))
                     if last:
                         moved = land(moved, size, (start > 0) & (start < 1))
                     yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(moved)],
@@ -112,14 +118,14 @@ def balance(units: DataFrame, seed: int = 0, block: int = 4096) -> DataFrame:
         return run
 
     decided, open_ = None, units
-    while True:
+    for turn in count():
         most = open_.groupBy("source").count().agg(F.max("count")).first()[0] or 0
         blocks = -(-most // block) or 1
         gathered = open_.withColumn("block", F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(blocks)), F.lit(blocks))) \
             .groupBy("source", "block") \
             .agg(*(F.collect_list(c).alias(c) for c in ("unit", "size", "chance"))) \
             .select("unit", "size", "chance")
-        moved = gathered.mapInArrow(fly(blocks == 1), "unit bigint, moved double").checkpoint()
+        moved = gathered.mapInArrow(fly(blocks == 1, turn), "unit bigint, moved double").checkpoint()
         whole = moved.where("moved in (0, 1)").select("unit", F.col("moved").cast("int").alias("taken"))
         decided = whole if decided is None else decided.union(whole)
         if blocks == 1:

@@ -64,11 +64,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, read the archive back and list its records."""
+    """Archive every page, rebuild the records from the archive and list what they hold."""
     folder = job_folder(spark, "page_archive", data_dir, fresh=True)
     warc_store.write_archive(_table(spark, data_dir, "pages"), folder)
     return warc_store.read_archive(spark.read.parquet(f"{folder}/headers"), spark.read.parquet(f"{folder}/payloads")) \
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        .select("page_id", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+                F.sha1("payload").alias("payload_digest"), "record_type", "refers_to",
+                F.octet_length("record").alias("record_bytes"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def fingerprint_links(marks: DataFrame, distance: int = 3, tile: int = 1024) ->
     further where it is large.  One differing bit changes one count by one, so
     tiles whose counts differ by more than ``distance`` in total hold no link
     and are never paired; all other pairs of tiles are compared in full with
-    exclusive-or and bit counts.  Of the links in a pair of tiles only a
+    exclusive-or and bit counts, every pair of parts on its own, so that a full tile
+    is spread over many tasks.  Of the links in a pair of tiles only a
     spanning set is returned.
     """
     counts = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(0xFFFF))
@@ -70,8 +71,8 @@ def fingerprint_links(marks: DataFrame, distance: int = 3, tile: int = 1024) ->
     base = 32
     keyed = marks.select("fingerprint", sum(c * base ** i for i, c in enumerate(counts))
                          .cast("int").alias("tile"))
-    sizes = keyed.groupBy("tile").count()  # at most 17^4 rows
-    part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile))
+    sizes = keyed.groupBy("tile").agg(F.ceil(F.count("*") / tile).alias("parts"))  # at most 17^4 rows
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
     tiles = keyed.join(F.broadcast(sizes), "tile").groupBy("tile", part.alias("part")) \
         .agg(F.collect_list("fingerprint").alias("marks"))
     # Each unordered pair of tiles is met from one side only.
@@ -82,7 +83,9 @@ def fingerprint_links(marks: DataFrame, distance: int = 3, tile: int = 1024) ->
     pairs = tiles.select("tile", "part", F.col("marks").alias("left"), F.explode(steps).alias("step")) \
         .select((F.col("tile") + F.col("step")).alias("tile"), "step", F.col("part").alias("from"),
                 "left") \
-        .join(tiles.withColumnRenamed("marks", "right"), "tile") \
+        .join(F.broadcast(sizes), "tile") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))) \
+        .join(tiles.withColumnRenamed("marks", "right"), ["tile", "part"]) \
         .where((F.col("step") > 0) | (F.col("from") <= F.col("part"))).select("left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     marked = with_fingerprints(docs, id_column, text_column, shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
     distinct = distinct.checkpoint()
-    groups = connected_components(fingerprint_links(distinct.select("fingerprint")))
+    groups = connected_components(fingerprint_links(distinct.select("fingerprint"), distance))
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
     lowest = named.groupBy("group").agg(F.min("first").alias("component"))

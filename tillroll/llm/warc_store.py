@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillroll.session import checkpoint_root
@@ -15,7 +17,8 @@ def _field(headers: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(headers, rf"\n{name}: ([^\r\n]*)", 1), F.lit(""))
 
 
-def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> None:
+def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000,
+                  written: dt.datetime | None = None) -> None:
     """Write one WARC record per row of ``pages`` (``page_id``, ``url``, ``html``) below ``folder``.
 
     ``folder/payloads`` holds each distinct payload once under its SHA-256
@@ -25,12 +28,14 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Non
     with the largest page id is a response and the others revisit it; shorter
     payloads are always responses.  Rows with that largest id are all
     responses; null ids come before all others.  Null html is an empty
-    payload, a null url an empty target.
+    payload, a null url an empty target.  All records are dated ``written`` (UTC; by
+    default now).
 
     Payload bytes are moved only once, for the row that represents them; which
     row that is comes from a narrow aggregate, so a payload shared by very many
     pages makes no large group.
     """
+    written = written or dt.datetime.now(dt.timezone.utc)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("bigint"), F.coalesce("url", F.lit("")).alias("url"),
                         payload.alias("payload")) \
@@ -55,6 +60,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = 1000) -> Non
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
                  F.lit(">")),
+        F.lit(f"WARC-Date: {written:%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), target),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("owner").cast("string"),
