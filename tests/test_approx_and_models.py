@@ -104,6 +104,17 @@ def test_forecast_is_level_times_seasonal_index(spark):
     assert months == [(2033, m) for m in range(7, 13)] + [(2034, m) for m in range(1, 7)]
 
 
+def test_closed_shops_are_forecast_without_profit(spark):
+    month = lambda name, year, profit: ("11 111 111 111", name, year, 7, "July", D(profit), 1)
+    monthly = spark.createDataFrame(
+        [month("Closed", 2031, 900), month("Open", 2031, 100), month("Open", 2036, 240)],
+        "business_abn string, business_name string, year int, month int, "
+        "month_name string, total_monthly_profit decimal(38,2), num_of_sales bigint")
+    found = forecast.monthly_profit_forecast(monthly).collect()
+    assert {(r.business_name, r.level) for r in found} == {("Closed", 0.0), ("Open", 20.0)}
+    assert {r.forecast_profit for r in found if r.business_name == "Closed"} == {0.0}
+
+
 def test_segments_cover_every_customer_once(spark):
     docs = spark.createDataFrame(golden_rows(), DELIVERED)
     segments = loyalty.customer_spend_segments(docs).collect()

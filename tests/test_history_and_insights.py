@@ -143,6 +143,20 @@ def test_tables_are_published_and_dropped_by_name(spark, tmp_path):
     assert not spark.catalog.tableExists("receipts")
 
 
+def test_a_stopped_run_leaves_the_published_tables(spark, tmp_path, monkeypatch):
+    line = lambda name: docs_of(spark, [receipt("A", None, [(name, "1", "2", "1")], total="2")])
+    publish.publish_receipt_database(spark, line("Tea"), str(tmp_path))
+
+    def stop(*tables):
+        raise OSError("stopped for the test")
+
+    monkeypatch.setitem(publish.refresh.DERIVED_TABLES, "employee_attendances", stop)
+    with pytest.raises(OSError, match="stopped"):
+        publish.publish_receipt_database(spark, line("Cake"), str(tmp_path))
+    assert spark.table("receipt_products").first().product_name == "Tea"
+    assert spark.table("stg_receipts").first().Products[0].Name == "Tea"
+
+
 def test_table_kept_by_the_database_is_not_dropped(spark):
     spark.sql("CREATE TABLE IF NOT EXISTS kept_by_database (a INT) USING parquet")
     with pytest.raises(ValueError, match="not published"):

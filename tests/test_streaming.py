@@ -93,9 +93,13 @@ def test_daily_sales_divert_late_and_undated_rows(spark, tmp_path):
     assert got == expected
     diverted = spark.read.parquet(f"{out}/late_rows").select("Reference").collect()
     assert sorted(r.Reference for r in diverted) == ["R-late", "R-undated"]
-    parts = spark.read.parquet(f"{out}/daily_parts")
-    closed = daily_sales.final_days(parts, "2030-07-04 00:00:00").collect()
-    assert {r.sale_date for r in closed} == {day for _, day in expected if day <= dt.date(2030, 7, 1)}
+    # Every day but those still open at the latest arrival is final, written once.
+    final = spark.read.parquet(f"{out}/final_days").collect()
+    latest = max(row[13] for row in all_rows)
+    closed = {key: value for key, value in expected.items()
+              if dt.datetime.combine(key[1], dt.time()) + dt.timedelta(days=3) <= latest}
+    assert {(r.business_abn, r.sale_date): (r.num_receipts, r.total_sales) for r in final} == closed
+    assert len(final) == len(closed) == len(expected) - 1 and len({r.batch_id for r in final}) == 2
 
 
 def test_daily_sales_count_rows_out_of_order_in_any_time_zone(spark, tmp_path):

@@ -17,9 +17,10 @@ def monthly_profit_forecast(monthly: DataFrame, level_months: int = 12) -> DataF
     """Seasonal forecast of each business's profit for the twelve months of the
     financial year after the last month with sales of any business.
 
-    forecast = level x seasonal index, where the level is the mean profit of the
-    business's last ``level_months`` calendar months, or of all months since its
-    first sale if these are fewer (months without sales count as 0), and the index of a calendar month is its mean profit over the
+    forecast = level x seasonal index, where the level is the business's mean profit
+    in the last ``level_months`` calendar months of all businesses, or since its
+    first sale if these are fewer (months without sales count as 0, so a shop that
+    has closed is forecast at 0), and the index of a calendar month is its mean profit over the
     history divided by the mean of all the business's months (1 when the
     history has no such month or the mean is 0).  Everything is grouped per
     business; the history of one business is at most a few hundred months.
@@ -30,19 +31,17 @@ def monthly_profit_forecast(monthly: DataFrame, level_months: int = 12) -> DataF
                        dates.month_index(F.col("year"), F.col("month")).alias("idx"),
                        F.col("total_monthly_profit").cast("double").alias("profit")))
     business = Window.partitionBy(*KEYS)
-    history = (history.withColumn("last_idx", F.max("idx").over(business))
-               .withColumn("first_idx", F.min("idx").over(business))
+    newest = monthly.agg(F.max(dates.month_index(F.col("year"), F.col("month")))).first()[0]
+    history = (history.withColumn("first_idx", F.min("idx").over(business))
                .withColumn("overall_mean", F.avg("profit").over(business)))
-    level = (history.where(F.col("idx") > F.col("last_idx") - level_months)
+    level = (history.where(F.col("idx") > F.lit(newest) - level_months)
              .groupBy(*KEYS).agg((F.sum("profit") / F.least(
-                 F.lit(level_months), F.max(F.col("last_idx") - F.col("first_idx") + 1))).alias("level")))
+                 F.lit(level_months), F.lit(newest) - F.min("first_idx") + 1)).alias("level")))
     season = history.groupBy(*KEYS, "month").agg(
-        F.avg("profit").alias("month_mean"), F.first("overall_mean").alias("overall_mean"),
-        F.first("last_idx").alias("last_idx"))
+        F.avg("profit").alias("month_mean"), F.first("overall_mean").alias("overall_mean"))
     season = season.withColumn(
         "seasonal_index",
         F.when(F.col("overall_mean") != 0, F.col("month_mean") / F.col("overall_mean")))
-    newest = monthly.agg(F.max(dates.month_index(F.col("year"), F.col("month")))).first()[0]
     last = history.select(*KEYS).distinct().withColumn("last_idx", F.lit(newest))
     last_year = F.floor(F.col("last_idx") / 12).cast("int")
     last_month = (F.col("last_idx") % 12 + 1).cast("int")

@@ -6,6 +6,7 @@ folder and returns the result DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates
 from tillroll.operators import (anomalies, approx, forecast, loyalty, normalize, products, profit,
-                                quality, scorecard, turnover, versions, workforce)
+                                quality, scorecard, sketches, turnover, versions, workforce)
 from tillroll.plans import loading, publish, refresh
 from tillroll.session import checkpoint_root, job_folder
 from tillroll.sources import landing, tables
@@ -278,6 +279,18 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.approx_distinct_customers(_docs(spark, data_dir))
 
 
+def yearly_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many customers each business had per financial year, and its typical totals.
+
+    Sketches of each month are saved first; years are merged from them alone.
+    """
+    folder = job_folder(spark, "yearly_customer_reach", data_dir)
+    monthly = spark.read.parquet(tables.write_table(
+        sketches.monthly_sketches(_docs(spark, data_dir)), folder, "monthly_sketches"))
+    year = dates.fiscal_year(F.col("year"), F.col("month")).alias("fiscal_year")
+    return sketches.sketch_estimates(sketches.merge_sketches(monthly, ["business_name", year]))
+
+
 def customer_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend segments of each business's loyalty customers."""
     return loyalty.customer_spend_segments(_docs(spark, data_dir))
@@ -600,6 +613,9 @@ def annual_business_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         loyalty.top_customer_per_year(_docs(spark, data_dir)), annual_turnover(spark, data_dir))
 
 
-def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units of each product every business will sell in four weeks, beside the actual units."""
-    return forecast.weekly_demand_forecast(_docs(spark, data_dir))
+def weekly_demand_forecast(spark: SparkSession, data_dir: str,
+                           cutoff: str | None = None) -> DataFrame:
+    """Units of each product every business will sell in the four weeks from ``cutoff``
+    (as ``2036-06-03``) on, beside the actual units."""
+    return forecast.weekly_demand_forecast(
+        _docs(spark, data_dir), dt.date.fromisoformat(cutoff) if cutoff else None)

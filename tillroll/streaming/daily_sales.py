@@ -50,26 +50,42 @@ def total_daily_sales(parts: DataFrame) -> DataFrame:
         F.sum("total_sales").cast("decimal(38,2)").alias("total_sales"))
 
 
-def final_days(parts: DataFrame, arrived_until: str, grace_days: int = 3) -> DataFrame:
-    """Totals of the days that can no longer change once all rows that arrived
-    before ``arrived_until`` (a UTC time such as ``2031-07-04 00:00:00``) are in."""
-    until = F.unix_micros(F.to_timestamp(F.lit(f"{arrived_until}Z")))
-    return total_daily_sales(parts.where(deadline_micros(F.col("sale_date"), grace_days) <= until))
+def closing_days(parts: DataFrame, after: int | None, until: int | None,
+                 grace_days: int = 3) -> DataFrame:
+    """Totals of the days whose grace ends after ``after`` and no later than ``until``
+    (microseconds since 1970; None: no limit before, none closed)."""
+    deadline = deadline_micros(F.col("sale_date"), grace_days)
+    closing = F.coalesce(deadline <= F.lit(until), F.lit(False)) & (F.lit(after).isNull() | (deadline > F.lit(after)))
+    return total_daily_sales(parts.where(closing))
 
 
 def run_daily_sales(spark: SparkSession, docs_stream: DataFrame, folder: str,
                     checkpoint: str, grace_days: int = 3) -> DataFrame:
     """Take in every document available now and return the daily totals so far.
 
-    Partial sums go to ``daily_parts`` and late rows to ``late_rows``, each with
-    one partition per batch that is overwritten if the batch is replayed.  A
-    later call with the same checkpoint goes on with new documents only.
+    Partial sums go to ``daily_parts`` and late rows to ``late_rows``.  A day is
+    written to ``final_days`` once, with the batch that holds the first arrival after its
+    grace: documents arrive in order, so it can no longer change.  (Should one
+    come out of order after all, it counts in the totals returned, but the day
+    isn't written again.)  Each table has one partition per batch that is overwritten
+    if the batch is replayed.  A later call with the same checkpoint goes on
+    with new documents only.
     """
-    parts, late = table_path(folder, "daily_parts"), table_path(folder, "late_rows")
+    parts, late, final, arrivals = (
+        table_path(folder, name) for name in ("daily_parts", "late_rows", "final_days", "arrivals"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        daily_sales(batch, grace_days).write.mode("overwrite").parquet(f"{parts}/batch_id={batch_id}")
-        late_rows(batch, grace_days).write.mode("overwrite").parquet(f"{late}/batch_id={batch_id}")
+        def save(rows: DataFrame, path: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+        save(daily_sales(batch, grace_days), parts)
+        save(late_rows(batch, grace_days), late)
+        save(batch.agg(F.max(F.unix_micros("arrived_at")).alias("latest")), arrivals)
+        after, until = spark.read.parquet(arrivals).agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("latest")))).first()
+        so_far = spark.read.parquet(parts).where(F.col("batch_id") <= batch_id)
+        save(closing_days(so_far, after, until, grace_days), final)
 
     query = (docs_stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{checkpoint}/days")
