@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,56 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    moved = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    return values[moved + np.arange(len(moved))]
+
+
+class Runs:
+    """Many short arrays, kept in one and found by their number."""
+
+    def __init__(self, kind: type):
+        self.values, self.starts, self.lengths = np.zeros(0, kind), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Append runs, given as joined values and lengths."""
+        self.values = np.concatenate([self.values, *(values for values, _ in parts)])
+        self.lengths = np.concatenate([self.lengths, *(lengths for _, lengths in parts)])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the numbered runs, one after another, and their lengths."""
+        lengths = self.lengths[numbers]
+        return _gather(self.values, self.starts[numbers], lengths), lengths
+
+
+class Usual:
+    """Chunks that a task has met, by number: their piece ids when no merge is skipped,
+    and what the draws of the merges tried for them depend on besides the key."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__  # new chunks get the next number
+        self.ids, self.salts = Runs(np.int32), Runs(np.uint64)
+
+    def number(self, chunks: list[str]) -> tuple[np.ndarray, list[str]]:
+        """Numbers of the chunks, and those chunks that are new."""
+        if len(self.numbers) > CACHED:
+            self.clear()
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
+        return found, list(islice(self.numbers, known, None))
+
+    def add(self, parts: list[tuple]) -> None:
+        """Keep ids and salts of the chunks that were new."""
+        self.ids.add([ids for ids, _ in parts])
+        self.salts.add([salts for _, salts in parts])
+
+
 class Pieces:
     """Pieces and merges of a SentencePiece BPE model with byte pieces.
 
@@ -49,6 +101,7 @@ class Pieces:
         self.bytes = {int(names[i][1:-1], 16): i for i in range(size) if model.is_byte(i)}
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte pieces, so not every text could be restored")
+        self.byte_ids = np.array([self.bytes[value] for value in range(256)])
         plain = {name: i for i, name in enumerate(names)
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         if any(SPACE in name.lstrip(SPACE) or "\n" in name for name in plain):
@@ -168,78 +221,80 @@ class Pieces:
         order = np.argsort(owner, kind="stable")
         return symbol[order], owner[order], points[order]
 
-    def segment(self, chunks: list[str], keys: np.ndarray, tried: list | None = None) -> list[bytes]:
-        """Piece ids of each chunk as packed 32-bit integers."""
-        short = [i for i, chunk in enumerate(chunks) if len(chunk) <= LONG]
-        symbol, owner, points = self.merge([chunks[i] for i in short], keys[short], tried)
-        ends = np.searchsorted(owner, np.arange(len(short)), "right").tolist()
-        odd = set(owner[symbol >= self.size].tolist())
-        packed = symbol.astype(np.int32).tobytes()
-        out, start = [b""] * len(chunks), 0
-        for n, (i, end) in enumerate(zip(short, ends)):
-            out[i] = self._spelled(symbol[start:end], points[start:end]) if n in odd \
-                else packed[4 * start:4 * end]
-            start = end
-        for i, chunk in enumerate(chunks):
-            if len(chunk) > LONG:
-                merged = self.merge_long(chunk, int(keys[i]), tried)
-                out[i] = self._spelled(merged[merged >= 0], self._points([chunk])[0][merged >= 0])
-        return out
-
-    def _spelled(self, symbol: np.ndarray, points: np.ndarray) -> bytes:
-        """Packed ids with letters that are no piece written as byte pieces."""
-        ids = [i for s, p in zip(symbol.tolist(), points.tolist())
-               for i in ([s] if s < self.size else map(self.bytes.__getitem__, chr(p).encode()))]
-        return np.array(ids, np.int32).tobytes()
-
-    def _usual(self, chunks: list[str]) -> list[tuple[bytes, bytes]]:
-        """Piece ids of each chunk when no merge is skipped, and the salts of the merges tried."""
+    def segment(self, chunks: list[str], keys: np.ndarray, tried: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all chunks, one after another, and how many each chunk has."""
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        short, long = np.flatnonzero(sizes <= LONG), np.flatnonzero(sizes > LONG)
+        symbol, owner, points = self.merge([chunks[i] for i in short.tolist()], keys[short], tried)
+        owner = short[owner]
+        if len(long):
+            merged = [(symbol, owner, points)]
+            for i in long.tolist():
+                own = self.merge_long(chunks[i], int(keys[i]), tried)
+                kept = own >= 0
+                merged.append((own[kept], np.full(kept.sum(), i), self._points([chunks[i]])[0][kept]))
+            symbol, owner, points = (np.concatenate(x) for x in zip(*merged))
+            order = np.argsort(owner, kind="stable")
+            symbol, owner, points = symbol[order], owner[order], points[order]
+        return self._spelled(symbol, owner, points, len(chunks))
+
+    def _spelled(self, symbol: np.ndarray, owner: np.ndarray, points: np.ndarray,
+                 chunks: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and their number in each chunk, with letters that are no piece written as byte pieces."""
+        odd = symbol >= self.size
+        if odd.any():
+            letters = points[odd]
+            width = np.ones(len(symbol), np.int64)
+            width[odd] = 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000)
+            spelled = letters.astype("<u4").tobytes().decode("utf-32-le").encode()
+            symbol, owner, odd = (np.repeat(x, width) for x in (symbol, owner, odd))
+            symbol[odd] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        return symbol.astype(np.int32), np.bincount(owner, minlength=chunks)
+
+    def _usual(self, chunks: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Piece ids of the chunks when no merge is skipped, and the salts of the merges tried."""
         tried = [(np.zeros(0, np.uint64),) * 2]
-        packed = self.segment(chunks, np.arange(len(chunks), dtype=np.uint64), tried)
+        ids = self.segment(chunks, np.arange(len(chunks), dtype=np.uint64), tried)
         owner, salt = (np.concatenate(x) for x in zip(*tried))
-        order = np.argsort(owner, kind="stable")
-        ends = 8 * np.searchsorted(owner[order], np.arange(len(chunks) + 1, dtype=np.uint64))
-        salts, ends = salt[order].tobytes(), ends.tolist()
-        return [(ids, salts[a:b]) for ids, a, b in zip(packed, ends, ends[1:])]
+        owner = owner.astype(np.int64)
+        return ids, (salt[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(chunks)))
 
-    def _redrawn(self, salts: list[bytes], keys: np.ndarray) -> np.ndarray:
+    def _redrawn(self, salts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Places of the chunks of which a merge is skipped under their key."""
-        sizes = np.fromiter(map(len, salts), np.int64, len(salts)) // 8
-        owner = np.repeat(np.arange(len(salts)), sizes)
         with np.errstate(over="ignore"):
-            hit = _mix(keys[owner] + np.frombuffer(b"".join(salts), np.uint64)) < self.skipped
-        return np.unique(owner[hit])
+            hit = _mix(np.repeat(keys, sizes) + salts) < self.skipped
+        skips = np.concatenate([[0], np.cumsum(hit)])
+        ends = np.cumsum(sizes)
+        return np.flatnonzero(skips[ends] > skips[ends - sizes])
 
-    def encode(self, texts: list[str | None], keys: list[object], caches: list[dict]) -> list[bytes]:
-        """Packed piece ids of each text.
+    def encode(self, texts: list[str | None], keys: list[object], usual: Usual) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, one after another, and where each text's begin (and the last end).
 
         ``keys`` (such as ids) and the position of a chunk decide which of its
-        merges are skipped.  The first of ``caches`` keeps between calls how
-        chunks are segmented when none is; all others are merged one by one.
+        merges are skipped.  ``usual`` keeps between calls how chunks are segmented
+        when none is; all others are merged one by one.
         """
-        usual = caches[0]
         listed = [_CHUNK.findall(f" {text}") if text else [] for text in texts]
-        chunks = [chunk for own in listed for chunk in own]
-        if len(usual) > CACHED:
-            usual.clear()
-        missing = list(set(chunks) - usual.keys())
-        for at in range(0, len(missing), STEP):
-            part = missing[at:at + STEP]
-            usual.update(zip(part, self._usual(part)))
-        found = list(map(usual.__getitem__, chunks))
-        packed = [ids for ids, _ in found]
+        chunks = list(chain.from_iterable(listed))
+        number, missing = usual.number(chunks)
+        usual.add([self._usual(missing[at:at + STEP]) for at in range(0, len(missing), STEP)])
+        pool, start, length = [usual.ids.values], usual.ids.starts[number], usual.ids.lengths[number]
+        sizes = np.fromiter(map(len, listed), np.int64, len(listed))
         if self.dropout:
-            sizes = np.fromiter(map(len, listed), np.int64, len(listed))
-            starts = np.array([xxh64_intdigest(str(key), self.seed) for key in keys], np.uint64)
+            texts_drawn = np.array([xxh64_intdigest(str(key), self.seed) for key in keys], np.uint64)
             place = np.arange(len(chunks)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             with np.errstate(over="ignore"):
-                drawn = _mix(np.repeat(starts, sizes) + _mix(place.astype(np.uint64) + np.uint64(1)))
+                drawn = _mix(np.repeat(texts_drawn, sizes) + _mix(place.astype(np.uint64) + np.uint64(1)))
+            used = len(pool[0])
             for at in range(0, len(chunks), 4 * STEP):
-                again = at + self._redrawn([salts for _, salts in found[at:at + 4 * STEP]], drawn[at:at + 4 * STEP])
-                for i, ids in zip(again.tolist(), self.segment([chunks[i] for i in again.tolist()], drawn[again])):
-                    packed[i] = ids
-        ends = np.cumsum([0, *map(len, listed)]).tolist()
-        return [b"".join(packed[a:b]) for a, b in zip(ends, ends[1:])]
+                part = slice(at, at + 4 * STEP)
+                again = at + self._redrawn(*usual.salts.take(number[part]), drawn[part])
+                ids, counts = self.segment([chunks[i] for i in again.tolist()], drawn[again])
+                pool.append(ids)
+                start[again], length[again] = used + np.cumsum(counts) - counts, counts
+                used += len(ids)
+        offsets = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(sizes)])]
+        return _gather(np.concatenate(pool), start, length), offsets
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces were made from."""
@@ -266,12 +321,12 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caches: list[dict] = [{}]
+        usual = Usual()
         for batch in slices(batches, "text", 2 << 20):
             texts, own = batch.column("text").to_pylist(), shared.value
-            packed = own.encode(texts, list(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy")))), caches)
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).tolist()
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy"))))
+            ids, offsets = own.encode(texts, keys, usual)
+            offsets = offsets.tolist()
             restored = [text is None or own.decode(ids[a:b].tolist()) == text
                         for text, a, b in zip(texts, offsets, offsets[1:])]
             lists = pa.ListArray.from_arrays(
