@@ -14,6 +14,7 @@ from tillroll.operators import loyalty, products, profit, quality, workforce
 from tillroll.plans import jobs as jobs_module
 from tillroll.plans import loading, refresh
 from tillroll.schema import DELIVERED
+from tillroll.sources import tables
 
 
 def _rows(df):
@@ -40,7 +41,7 @@ def test_refresh_twice_gives_the_same_tables(spark, tmp_path):
         "employee_attendances": workforce.employee_attendances(employees),
     }
     for name, df in expected.items():
-        saved = spark.read.parquet(os.path.join(folder, name))
+        saved = tables.scan_table(spark, tables.current_tables(spark, folder), name)
         assert saved.columns == df.columns
         assert not differences(_rows(df), _rows(saved)), name
 
@@ -179,8 +180,6 @@ def test_scans_prune_columns_and_push_filters(spark, docs_path):
 
 
 def test_saved_tables_can_be_scanned_and_dropped_twice(spark, tmp_path):
-    from tillroll.sources import tables
-
     folder = str(tmp_path / "t")
     docs = golden_docs(spark)
     tables.write_table(profit.sale_profits(docs), folder, "sale_profits")
@@ -193,6 +192,26 @@ def test_saved_tables_can_be_scanned_and_dropped_twice(spark, tmp_path):
     assert tables.count_rows(spark, folder, "sale_profits") == 0
 
 
+def test_a_stopped_rebuild_leaves_all_tables_readable(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    assert tables.current_tables(spark, folder) is None
+    for rows in (golden_rows()[:5], golden_rows()):
+        refresh.refresh_receipt_analytics(spark, spark.createDataFrame(rows, DELIVERED), folder)
+    written = refresh.write_table
+
+    def stop(df, where, name, *more):
+        if name == "sales_details":
+            raise OSError("stopped for the test")
+        return written(df, where, name, *more)
+
+    monkeypatch.setattr(refresh, "write_table", stop)
+    with pytest.raises(OSError, match="stopped"):
+        refresh.refresh_receipt_analytics(spark, golden_docs(spark).limit(1), folder)
+    current = tables.current_tables(spark, folder)
+    assert {name: tables.count_rows(spark, current, name) for name in ("stg_receipts", "receipts")} == {
+        "stg_receipts": 13, "receipts": 13}
+
+
 def test_saved_tables_are_read_in_the_order_asked(spark, tmp_path):
     rows = [*golden_rows(), (*golden_rows()[0][:3], ("1", "alder"), None, *golden_rows()[0][5:])]
     docs, folder = spark.createDataFrame(rows, DELIVERED), str(tmp_path)

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.receipts import A, B, golden_docs, golden_rows
-from tillroll.operators import loyalty, products, profit, quality, workforce
+from tillroll.operators import loyalty, normalize, products, profit, quality, workforce
 from tillroll.schema import DELIVERED, DELIVERED_FIELDS
 
 
@@ -130,3 +130,109 @@ def test_time_served_by_cashiers(docs):
     assert tuples(found, "cashier_name", "first_month", "last_month", "active_months") == {
         ("Ann", day(2030, 7, 1), day(2031, 7, 1), 4), ("Bob", day(2030, 7, 1), day(2031, 6, 1), 2),
         ("Cat", day(2030, 7, 1), day(2030, 7, 1), 1), ("Dan", day(2032, 6, 1), day(2033, 6, 1), 3)}
+
+
+def test_flat_tables_of_payments_lines_and_promotions(docs):
+    payments = tuples(normalize.receipt_payments(docs), "receipt_ref", "payment_method", "payment_amount")
+    assert len(payments) == 13 and {row for row in payments if row[0] in ("R02", "R05", "R11")} == {
+        ("R02", "Cash", D("4.00")), ("R02", "EFTPOS", D("6.00")), ("R11", "EFTPOS", D("28.00"))}
+    lines = normalize.receipt_products(docs).where("receipt_ref in ('R03', 'R06', 'R11')").collect()
+    assert sorted(map(tuple, lines)) == [
+        ("R03", "Cake", D(2), D(6), D(2)), ("R03", "Tea", D(1), D(3), D(1)),
+        ("R11", "Cap", D(4), D(10), D(1)), ("R11", "Cap", D(4), D(10), D(2))]
+    assert sorted(map(tuple, normalize.receipt_promotions(docs).where("receipt_ref in ('R06', 'R07')").collect())) == [
+        ("R06", "Tea", D("0.1"), 1), ("R07", "Cake", D("0.1"), 1), ("R07", "Cake", D("0.25"), 2)]
+
+
+@pytest.mark.parametrize("only_repeated", [False, True])
+def test_lines_with_their_promotion_terms(docs, only_repeated):
+    repeated = profit.repeated_references(docs) if only_repeated else None
+    found = tuples(profit.product_promotion_terms(docs, repeated), "receipt_ref", "product_name", "product_quantity",
+                   "discount", "per_quantity")
+    assert {row for row in found if row[0] in ("R03", "R06", "R07", "R08")} == {
+        ("R03", "Cake", D(2), D("0.5"), 3), ("R03", "Tea", D(1), D(0), 0), ("R07", "Cake", D(2), D("0.1"), 1),
+        ("R07", "Cake", D(2), D("0.25"), 2), ("R08", "Tea", D(1), D("0.2"), 0)}
+
+
+def test_profit_by_month_and_year(docs):
+    monthly = profit.business_monthly_profits(docs).cache()
+    a, b = A[1], B[1]
+    assert tuples(profit.distinct_businesses(monthly), "business_name") == {(a,), (b,)}
+    assert tuples(profit.most_profitable_months(monthly), "business_name", "year", "month", "total_monthly_profit") == {
+        (a, 2030, 7, D(18)), (b, 2032, 6, D(16))}
+    assert tuples(profit.yearly_business_profit(monthly), "business_name", "year", "total_yearly_profit",
+                  "num_of_sales") == {
+        (a, 2030, D("18.51"), 4), (a, 2031, D("9.80"), 2), (a, 2032, D("2.50"), 2), (a, 2033, D("1.50"), 1),
+        (b, 2030, D(6), 1), (b, 2031, D(6), 1), (b, 2032, D(16), 1)}
+    # Alder Cafe sold in June and July of 2031 and of 2032; no other months follow each other.
+    assert tuples(profit.trailing_three_month_profit(monthly).where("trailing_3m_profit != total_monthly_profit"),
+                  "business_name", "year", "month", "trailing_3m_profit") == {
+        (a, 2031, 7, D("9.80")), (a, 2032, 7, D("2.50"))}
+    assert tuples(profit.month_over_month_profit_change(monthly).where("prev_month_profit is not null"),
+                  "business_name", "year", "month", "prev_month_profit", "profit_change") == {
+        (a, 2031, 7, D(-2), D("13.80")), (a, 2032, 7, D(1), D("0.50"))}
+    index = {(row.business_name, row.month): row.seasonal_index for row in profit.seasonal_profit_index(monthly).collect()}
+    assert index == pytest.approx({
+        (a, 6): (0.5 / 3) / (32.31 / 7), (a, 7): (31.3 / 3) / (32.31 / 7), (a, 12): 0.51 / (32.31 / 7),
+        (b, 6): 16 / (28 / 3), (b, 7): 6 / (28 / 3)})
+
+
+def test_product_reports(docs):
+    used = tuples(products.promotion_usage(docs), "product_name", "discount", "per_quantity", "matched_lines",
+                  "qualifying_lines", "discount_given")
+    assert used == {
+        ("Tea", D("0.2"), 2, 1, 1, D("2.5")), ("Cake", D("0.5"), 3, 1, 0, D(0)), ("Mint", D("0.5"), 1, 1, 1, D("1.005")),
+        ("Tea", D(1), 1, 1, 1, D(5)), ("Cake", D("0.1"), 1, 1, 1, D("1.2")), ("Cake", D("0.25"), 2, 1, 1, D(3)),
+        ("Tea", D("0.2"), 0, 1, 1, D("0.5")), ("Cap", D("0.1"), 2, 2, 1, D(2))}
+    assert tuples(products.promotion_fanout_lines(docs), "receipt_ref", "product_name", "num_promotions", "num_lines") == {
+        ("R07", "Cake", 2, 1)}
+    assert tuples(products.product_pair_counts(docs), "business_name", "product_a", "product_b", "num_receipts") == {
+        (A[1], "Cake", "Tea", 1)}
+    trend = {row.year: (row.avg_unit_price, row.avg_unit_margin, row.price_change_pct) for row in
+             products.yearly_unit_margin_trend(docs).where("product_name = 'Tea'").collect()}
+    assert trend[2030] == (pytest.approx(8 / 3), pytest.approx(5 / 3), None)
+    assert trend[2031] == (2.5, 1.5, pytest.approx(-6.25)) and trend[2032] == trend[2033] == (2.5, 1.5, 0.0)
+    assert tuples(products.product_price_history(docs).where("product_name = 'Tea' and year = 2030"), "month",
+                  "num_lines", "min_price", "max_price", "min_cost", "max_cost") == {
+        (7, 3, D("2.5"), D(3), D(1), D(1))}
+
+
+def test_customer_reports(docs):
+    summary = loyalty.business_customers_summary(loyalty.business_customers(docs)).cache()
+    a, b = A[1], B[1]
+    assert tuples(loyalty.loyal_vs_one_off_spend(summary), "business_name", "repeat_customers", "repeat_spend",
+                  "one_off_customers", "one_off_spend") == {(a, 1, D(15), 2, D(18)), (b, 0, D(0), 2, D(20))}
+    by_spend = loyalty.loyalty_leaderboard(loyalty.top_customers_by_spend(summary), "spend")
+    assert tuples(by_spend, "business_name", "customer_name", "ranking", "value") == {
+        (a, "Kim", 1, D(15)), (a, "Lee", 2, D(15)), (a, None, 3, D(3)), (b, "Joy", 1, D(10)), (b, "Kim", 2, D(10))}
+    by_visits = loyalty.loyalty_leaderboard(loyalty.top_customers_by_purchases(summary), "purchases", a)
+    assert tuples(by_visits, "business_name", "customer_name", "ranking", "value") == {
+        (a, "Kim", 1, D(2)), (a, "Lee", 2, D(1)), (a, None, 3, D(1))}
+    with pytest.raises(ValueError, match="metric"):
+        loyalty.loyalty_leaderboard(summary, "age")
+    day = dt.date
+    assert tuples(loyalty.customer_points_summary(docs).where("business_name = 'Alder Cafe'"), "customer_name",
+                  "total_points", "num_receipts", "first_date", "last_date") == {
+        ("Kim", 15, 2, day(2030, 7, 1), day(2030, 7, 15)), ("Lee", 15, 1, day(2030, 7, 20), day(2030, 7, 20)),
+        ("Max", 0, 1, day(2031, 6, 30), day(2031, 6, 30)), (None, 3, 1, day(2031, 6, 10), day(2031, 6, 10))}
+
+
+def test_staff_reports(spark, docs):
+    employees = workforce.business_employees(docs).cache()
+    joiners = workforce.employee_joiners(employees)
+    assert tuples(joiners, "business_name", "cashier_name", "year", "month") == {
+        (A[1], "Bob", 2031, 6), (A[1], "Dan", 2032, 6), (B[1], "Eve", 2031, 7)}  # Bob came back
+    changes = workforce.monthly_staff_changes(workforce.business_employee_stats(employees), joiners,
+                                              workforce.employee_departures(employees))
+    assert tuples(changes.where("business_name = 'Alder Cafe'"), "year", "month", "num_employees", "joiners", "leavers") == {
+        (2030, 7, 3, 0, 2), (2030, 12, 1, 0, 0), (2031, 6, 2, 1, 1), (2031, 7, 1, 0, 1), (2032, 6, 1, 1, 0),
+        (2032, 7, 1, 0, 0), (2033, 6, 1, 0, 0)}
+    more = with_rows(spark, changed(1, Reference="R90", Sequence=90, Total=D("-5.50")), changed(1, Reference="R91", Total=D(0)),
+                     changed(1, Reference="R92", Total=None))
+    ann = "business_name = 'Alder Cafe' and cashier_name = 'Ann' and year = 2030 and month = 7"
+    assert tuples(workforce.cashier_monthly_sales(more).where(ann), "num_receipts", "total_sales") == {(4, D("-0.50"))}
+    row, = workforce.cashier_refund_rate(more).where(ann).collect()
+    assert (row.num_receipts, row.num_refunds, abs(row.refund_amount), row.num_zero) == (4, 1, D("5.50"), 1)
+    assert (row.refund_rate, row.zero_rate) == (0.25, 0.25)
+    assert tuples(workforce.terminal_daily_activity(more).where("sale_date = '2030-07-01'"), "terminal_num",
+                  "num_receipts", "total_sales", "first_sequence", "last_sequence") == {(1, 4, D("-0.50"), 1, 90)}

@@ -11,6 +11,7 @@ from tillroll.plans import refresh, upkeep
 from tillroll.schema import DELIVERED
 from tillroll.sources import snapshots
 from tillroll.sources.snapshots import TableSet
+from tillroll.sources.tables import current_tables, scan_table
 
 TABLES = [refresh.STAGING_TABLE, *refresh.DERIVED_TABLES]
 
@@ -54,7 +55,7 @@ def test_deliveries_leave_what_a_full_rebuild_makes(spark, tmp_path, monkeypatch
         saved, now = TableSet(spark, kept), {}
         assert set(report) == set(TABLES)
         for name in TABLES:
-            now[name] = contents(spark.read.parquet(f"{rebuilt}/{name}"))
+            now[name] = contents(scan_table(spark, current_tables(spark, rebuilt), name))
             assert contents(saved.read(name)) == now[name], (number, name)
             old = before.get(name, Counter())
             assert tuple(report[name])[1:] == (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -20,17 +19,15 @@ def publish_receipt_database(spark: SparkSession, docs: DataFrame, folder: str,
     """Rebuild staging and the twenty derived tables below ``folder`` and name them in
     ``database`` (by default the current one), in place of those of an earlier run.
 
-    Every run writes to a folder of its own, and the names move to it once all
-    tables are complete.  If a run stops before that, they still lead to the
-    tables of the run before.
+    The names move to the new tables once all are complete.  If a run stops before
+    that, they still lead to the tables of the run before.
 
     The names in ``drop`` are dropped afterwards.  Returns the rows and nulls of
     each column, as read back by name.
     """
     database = database or spark.catalog.currentDatabase()
-    folder = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
-    stg = refresh.stage_receipts(spark, docs, folder)
-    names = [refresh.STAGING_TABLE] + refresh.materialize_tables(spark, stg, folder)
+    folder = refresh.rebuild_tables(spark, docs, folder)
+    names = [refresh.STAGING_TABLE, *refresh.DERIVED_TABLES]
     for name in names:
         publish_table(spark, folder, name, database)
     dropped = set(drop)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import loyalty, normalize, profit, workforce
-from tillroll.sources.tables import scan_table, table_exists, table_path, write_table
+from tillroll.sources.tables import (current_tables, next_tables, scan_table, switch_tables, table_path,
+                                     write_table)
 
 log = logging.getLogger("tillroll")
 
@@ -95,22 +96,33 @@ def table_row_counts(spark: SparkSession, folder: str, names: list[str]) -> Data
     return reduce(DataFrame.unionByName, counts)
 
 
-def refresh_receipt_analytics(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Stage all documents and rewrite the twenty derived tables in ``folder``.
+def rebuild_tables(spark: SparkSession, docs: DataFrame, folder: str) -> str:
+    """Stage all documents and write the twenty derived tables below ``folder``.
 
     The derived tables are computed from the staged copy, not from the
     original input, so each reads only the Parquet columns it needs and the
-    lineage starts at the staging table.  Running it again leaves the same
-    tables.  Returns one row per written table with its row count.
+    lineage starts at the staging table.  The tables of the run before stay as they
+    are and current until all new ones are complete.  Returns the folder that
+    holds the new ones.
+    """
+    written = next_tables(spark, folder)
+    materialize_tables(spark, stage_receipts(spark, docs, written), written)
+    switch_tables(spark, folder)
+    return written
+
+
+def refresh_receipt_analytics(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """:func:`rebuild_tables`, returning one row per written table with its row count.
+
+    Running it again leaves the same tables.
     """
-    stg = stage_receipts(spark, docs, folder)
-    names = materialize_tables(spark, stg, folder)
-    return table_row_counts(spark, folder, [STAGING_TABLE] + names)
+    written = rebuild_tables(spark, docs, folder)
+    return table_row_counts(spark, written, [STAGING_TABLE, *DERIVED_TABLES])
 
 
 def read_saved_table(spark: SparkSession, docs: DataFrame, folder: str, table: str,
                      columns: list[str] | None = None, order_by: list[str] | None = None) -> DataFrame:
-    """Read staging or one of the derived tables in ``folder``, which are first built if they aren't there.
+    """Read staging or one of the derived tables below ``folder``, which are first built if there are none.
 
     See :func:`~tillroll.sources.tables.scan_table` for ``columns`` and
     ``order_by``; an unknown table or column is an error.
@@ -118,6 +130,5 @@ def read_saved_table(spark: SparkSession, docs: DataFrame, folder: str, table: s
     names = [STAGING_TABLE, *DERIVED_TABLES]
     if table not in names:
         raise ValueError(f"no table {table!r}; saved are {', '.join(names)}")
-    if not all(table_exists(spark, folder, name) for name in names):
-        refresh_receipt_analytics(spark, docs, folder)
-    return scan_table(spark, folder, table, columns, order_by)
+    saved = current_tables(spark, folder) or rebuild_tables(spark, docs, folder)
+    return scan_table(spark, saved, table, columns, order_by)

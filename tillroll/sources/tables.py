@@ -56,6 +56,37 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     return True
 
 
+def current_tables(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the newest complete set of tables that :func:`next_tables` and
+    :func:`switch_tables` keep below ``folder``; None before the first."""
+    turn = _last_turn(spark, folder)
+    return None if turn is None else _turn_folder(folder, turn)
+
+
+def next_tables(spark: SparkSession, folder: str) -> str:
+    """Folder to write a new set of tables to, while readers keep the current one."""
+    return _turn_folder(folder, (_last_turn(spark, folder) or 0) + 1)
+
+
+def switch_tables(spark: SparkSession, folder: str) -> None:
+    """Make the set of tables just written the current one.
+
+    Two sets take turns, so the one before stays whole until the next but one is written.
+    """
+    turn = (_last_turn(spark, folder) or 0) + 1
+    spark.range(turn, turn + 1, 1, 1).toDF("turn").write.mode("append").parquet(table_path(folder, "turns"))
+
+
+def _last_turn(spark: SparkSession, folder: str) -> int | None:
+    if not table_exists(spark, folder, "turns"):
+        return None
+    return spark.read.parquet(table_path(folder, "turns")).agg(F.max("turn")).first()[0]
+
+
+def _turn_folder(folder: str, turn: int) -> str:
+    return table_path(folder, f"set-{turn % 2}")
+
+
 def drop_table(spark: SparkSession, folder: str, name: str) -> None:
     """Remove a saved table if it exists; dropping a missing table is not an error.
 
