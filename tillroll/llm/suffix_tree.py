@@ -17,6 +17,7 @@ from tillroll.session import checkpoint_root
 END = b"\n"  # ends a text; it cannot occur inside one, as words hold no white space
 DEPTH = 5  # longest context, in bytes
 DISCOUNT = 0.5
+MOST_HELD = 1 << 20  # words, or four times as many contexts, that a task counts before it hands them on
 
 
 def symbols(texts: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +50,11 @@ def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
 
     ``docs`` has a binary column ``text``.  Returns ``size`` (bytes of the
     context), ``context`` (its bytes packed in a number), ``symbol`` and ``n``,
-    already summed within each task.
+    summed within each task for up to four times ``MOST_HELD`` at once, so that
+    its memory doesn't grow with its input.
     """
+    most = 4 * MOST_HELD
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, waiting = np.zeros(0, np.int64), np.zeros(0, np.int64), []
         for batch in slices(batches, "text", 2 << 20):
@@ -59,10 +63,15 @@ def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             for back in range(depth + 1):
                 grams[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back)
             waiting.append(np.unique(grams[_scored(data, starts, depth)], return_counts=True))
-            if sum(len(k) for k, _ in waiting) > max(1 << 21, len(keys)):
+            if sum(len(k) for k, _ in waiting) > most // 2:
                 keys, counts = _summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
                 waiting = []
-        keys, counts = _summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
+                if len(keys) > most:
+                    yield from shorter(keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+        yield from shorter(*_summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting))))
+
+    def shorter(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for size in range(depth, -1, -1):
             keys, counts = _summed(keys & ((1 << 8 * (size + 1)) - 1), counts)
             for at in range(0, len(keys), 1 << 16):
@@ -192,8 +201,10 @@ def score_documents(docs: DataFrame, block_bytes: int = 24 << 20, **model) -> Da
 
     Word frequencies are counted over the whole corpus and never gathered in
     one place: texts are dealt into blocks of about ``block_bytes``, and each
-    block is joined with the frequencies of its own words.
+    block is joined with the frequencies of its own words.  A task lists the words
+    of all blocks, ``MOST_HELD`` at once, as their number grows with the corpus.
     """
+    most = MOST_HELD
     spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"),
                          F.coalesce("held_out", F.lit(False)).alias("held_out"))
@@ -205,19 +216,20 @@ def score_documents(docs: DataFrame, block_bytes: int = 24 << 20, **model) -> Da
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, Counter] = {}
-        kept = 0
+        held = 0
         for batch in slices(batches, "text"):
             for text, block, held_out in zip(*(c.to_pylist() for c in batch.columns)):
                 counts = found.setdefault(block, Counter())
                 own = [*lower_words(text), END]
+                held -= len(counts)
                 if held_out:
                     counts.update(dict.fromkeys(own, 0))
                 else:
                     counts.update(own)
-            kept += batch.column("text").nbytes
-            if kept > 8 * block_bytes:
-                yield from flush(found)
-                found, kept = {}, 0
+                held += len(counts)
+                if held > most:
+                    yield from flush(found)
+                    found, held = {}, 0
         yield from flush(found)
 
     def flush(found: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
