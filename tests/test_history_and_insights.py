@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pytest
 
 from tillroll.operators import forecast, loyalty, profit, scorecard, versions
-from tillroll.plans import loading, publish
+from tillroll.plans import loading, publish, upkeep
 from tillroll.schema import DELIVERED, LANDING_FILE
 from tillroll.sources import landing, tables
 
@@ -60,6 +60,28 @@ def test_version_history(spark, tmp_path):
     assert again == first
 
 
+def seen_references(monkeypatch, module, name):
+    """References of the rows that a function of ``module`` is given, one set a call."""
+    plain, seen = getattr(module, name), []
+
+    def watched(docs):
+        seen.append({row.Reference for row in docs.select("Reference").collect()})
+        return plain(docs)
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+@pytest.mark.parametrize("save", [
+    lambda spark, docs, folder: upkeep.apply_delivery(spark, docs, folder, "first")])
+def test_saving_all_tables_joins_only_shared_references(spark, tmp_path, monkeypatch, save):
+    seen = seen_references(monkeypatch, profit, "dated_receipts")
+    rows = [receipt(ref, "2031/07/01", products=[("Cake", "2", "6", "2")], arrived=day)
+            for ref, day in [("R", 1), ("R", 2), ("S", 3)]]
+    save(spark, docs_of(spark, rows), str(tmp_path))
+    assert seen and all(references == {"R"} for references in seen)
+
+
 def test_corrected_profit_counts_each_receipt_and_line_once(spark):
     cake = dict(products=[("Cake", "2", "6", "2")],
                 promotions=[("Cake", "0.10", 1), ("Cake", "0.25", 2), ("Cake", "0.90", 3)])

@@ -38,7 +38,7 @@ _COPIES = "decimal(12,0)"
 _WEIGHTED_LINE_AMOUNT = "decimal(25,9)"
 _PAIRS = "decimal(20,0)"
 
-BROADCAST_BYTES = 64 << 20  # largest list of repeated References sent to every executor
+BROADCAST_BYTES = 256 << 20  # largest list of repeated References sent to every executor
 
 
 def business_sales(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
@@ -105,18 +105,24 @@ def repeated_references(docs: DataFrame) -> DataFrame | None:
     """References found on several rows of ``docs``, counted at once and saved in
     the checkpoint folder; None if they are too many to broadcast."""
     checkpoint_root(docs.sparkSession)
-    repeated = (docs.where(F.col("Reference").isNotNull()).groupBy("Reference").count()
+    repeated = (docs.where(F.col("Reference").isNotNull())
+                .groupBy("Reference").count()
                 .where("count > 1").select("Reference").checkpoint())
-    size = repeated.agg(F.sum(F.octet_length("Reference") + 64)).first()[0] or 0
-    return repeated if size <= BROADCAST_BYTES else None
+    return repeated if repeated.count() * 64 <= BROADCAST_BYTES else None
 
 
 def _is_joined(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with ``joined``: whether a row shares its Reference or has none."""
-    marks = repeated.select("Reference", F.lit(True).alias("repeated"))
-    return (docs.join(F.broadcast(marks), "Reference", "left")
+    """``docs`` with ``joined``: whether a row shares its Reference or has none.
+
+    Only hashes are broadcast.  A receipt delivered once whose Reference has the
+    hash of a shared one is joined too, which gives the same rows.
+    """
+    marks = (repeated.select(F.xxhash64("Reference").alias("reference_hash")).distinct()
+             .withColumn("repeated", F.lit(True)))
+    return (docs.withColumn("reference_hash", F.xxhash64("Reference"))
+            .join(F.broadcast(marks), "reference_hash", "left")
             .withColumn("joined", F.col("repeated").isNotNull() | F.col("Reference").isNull())
-            .drop("repeated"))
+            .drop("reference_hash", "repeated"))
 
 
 def single_receipts(docs: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillroll.operators.normalize import dated_rows
 MONTH_KEYS = ["business_name", "year", "month", "month_name"]
 
 
-def receipt_shifts(docs: DataFrame) -> DataFrame:
+def receipt_shifts(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Distinct (month, business, cashier) of each Reference.
 
     The join pairs the date, business and cashier of every row sharing a
@@ -25,9 +25,17 @@ def receipt_shifts(docs: DataFrame) -> DataFrame:
     values distinct (map-side first, so copies never crowd a task); after one
     shuffle by Reference, each side is made distinct and the sides are joined
     without further shuffles, so the join only meets distinct values however
-    many copies a Reference has.
+    many copies a Reference has.  With ``repeated``
+    (:func:`~tillroll.operators.profit.repeated_references` of ``docs``) only
+    those are joined.
     """
     sale_date = dates.sale_date(F.col("Date"))
+    if repeated is not None:
+        shared = receipt_shifts(profit.shared_rows(docs, repeated, ["Date", "Business", "Cashier"]))
+        return profit.single_receipts(docs, repeated).select(
+            F.col("Reference").alias("receipt_ref"), F.col("Business.Name").alias("business_name"),
+            *[part.alias(name) for name, part in dates.calendar_parts(sale_date).items()],
+            F.col("Cashier").alias("cashier_name")).select(*shared.columns).unionByName(shared)
     values = (docs.select(
         F.col("Reference").alias("receipt_ref"),
         *[c.alias(n) for n, c in dates.calendar_parts(sale_date).items()],
@@ -47,14 +55,7 @@ def business_employees(docs: DataFrame, repeated: DataFrame | None = None) -> Da
     ``docs``) only those are joined.
     """
     columns = [*MONTH_KEYS, "cashier_name"]
-    if repeated is None:
-        return receipt_shifts(docs).select(*columns).distinct()
-    parts = dates.calendar_parts(dates.sale_date(F.col("Date")))
-    single = profit.single_receipts(docs, repeated).select(
-        F.col("Business.Name").alias("business_name"), *[part.alias(name) for name, part in parts.items()],
-        F.col("Cashier").alias("cashier_name"))
-    shared = receipt_shifts(profit.shared_rows(docs, repeated, ["Date", "Business", "Cashier"]))
-    return single.select(*columns).unionByName(shared.select(*columns)).distinct()
+    return receipt_shifts(docs, repeated).select(*columns).distinct()
 
 
 def business_employee_stats(employees: DataFrame) -> DataFrame:

@@ -28,7 +28,14 @@ log = logging.getLogger("tillroll")
 
 BUSINESS_PARTS = 64
 
-# Tables whose rows depend on the receipts of one Reference alone.
+# Tables whose rows depend on the receipts of one Reference alone, first those that join them on it.
+JOINED: dict[str, Callable[..., DataFrame]] = {
+    "business_sales": profit.business_sales,
+    "sale_profits": profit.sale_profits,
+    "business_sales_profits": profit.business_sales_profits,
+    "product_promotion_terms": profit.product_promotion_terms,
+    "sales_details": profit.sales_details,
+}
 BY_REFERENCE: dict[str, Callable[[DataFrame], DataFrame]] = {
     "receipts": normalize.receipts,
     "receipt_businesses": normalize.receipt_businesses,
@@ -37,12 +44,8 @@ BY_REFERENCE: dict[str, Callable[[DataFrame], DataFrame]] = {
     "receipt_payments": normalize.receipt_payments,
     "receipt_products": normalize.receipt_products,
     "receipt_promotions": normalize.receipt_promotions,
-    "business_sales": profit.business_sales,
-    "sale_profits": profit.sale_profits,
-    "business_sales_profits": profit.business_sales_profits,
-    "product_promotion_terms": profit.product_promotion_terms,
-    "sales_details": profit.sales_details,
     "business_customers": loyalty.business_customers,
+    **JOINED,
 }
 
 
@@ -111,13 +114,6 @@ def _part(columns: Iterable[str]) -> Column:
     return F.concat(F.lit("b"), F.pmod(F.xxhash64("business_name"), F.lit(BUSINESS_PARTS)).cast("string"))
 
 
-def _changes(build: Callable[[DataFrame], DataFrame], before: DataFrame | None,
-             after: DataFrame) -> DataFrame:
-    if before is None:
-        return build(after).withColumn("copies", F.lit(1).cast("bigint"))
-    return difference(build(before), build(after))
-
-
 def _add_totals(totals: Totals, parts: list[DataFrame]) -> DataFrame:
     """Sum totals, leaving out those that no rows are left for."""
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -125,30 +121,57 @@ def _add_totals(totals: Totals, parts: list[DataFrame]) -> DataFrame:
     return both.groupBy(*totals.keys).agg(*sums)
 
 
-def _change_totals(saved: TableSet, name: str, before: DataFrame | None,
-                   after: DataFrame) -> dict[str, SavedTable]:
-    """Bring saved totals and the tables that follow from them up to date."""
-    totals = TOTALS[name]
-    rows = _changes(totals.rows, before, after)
+def _summed(totals: Totals, rows: DataFrame) -> DataFrame:
+    """Totals of rows with their ``copies``, computed once."""
     added = rows.select(*totals.keys, F.col("copies").alias("num_rows"), *(
         (F.expr(value).cast(RECEIPT_AMOUNT) * F.col("copies").cast("decimal(20,0)"))
         .cast(RECEIPT_AMOUNT).alias(key) for key, value in totals.sums.items()))
-    added = _add_totals(totals, [added]).checkpoint()
-    part = _part(totals.keys)
-    if before is None:
-        now = added
-        changes = {name: now, **{table: build(now) for table, build in totals.tables.items()}}
-        changes = {table: rows.withColumn("copies", F.lit(1).cast("bigint")) for table, rows in changes.items()}
-    else:
-        parts = [row[0] for row in added.select(part).distinct().collect()]
-        old = null_safe_join(saved.read(name, parts), added.select(*totals.group).distinct(),
-                             totals.group, "left_semi").checkpoint()
-        now = _add_totals(totals, [old, added.select(*old.columns)]).where("num_rows != 0").checkpoint()
-        changes = {name: difference(old, now),
-                   **{table: difference(build(old), build(now)) for table, build in totals.tables.items()}}
+    return _add_totals(totals, [added]).checkpoint()
+
+
+def _change_totals(saved: TableSet, name: str, before: DataFrame,
+                   after: DataFrame) -> dict[str, SavedTable]:
+    """Bring saved totals and the tables that follow from them up to date."""
+    totals = TOTALS[name]
+    added = _summed(totals, difference(totals.rows(before), totals.rows(after)))
+    parts = [row[0] for row in added.select(_part(totals.keys)).distinct().collect()]
+    old = null_safe_join(saved.read(name, parts), added.select(*totals.group).distinct(),
+                         totals.group, "left_semi").checkpoint()
+    now = _add_totals(totals, [old, added.select(*old.columns)]).where("num_rows != 0").checkpoint()
+    changes = {name: difference(old, now),
+               **{table: difference(build(old), build(now)) for table, build in totals.tables.items()}}
     return {table: saved.change(table, rows, _part(rows.columns)) for table, rows in changes.items()}
 
 
+def _first_tables(saved: TableSet, docs: DataFrame) -> dict[str, SavedTable]:
+    """Write all tables of a first delivery.
+
+    Staging brings the receipts of a month together, so the tables made from it
+    are written as they come, and only receipts that share a Reference are joined.
+    """
+    staged = saved.fill(STAGING_TABLE, docs, _part(docs.columns), gather=True)
+    rows = saved.read(STAGING_TABLE, table=staged)
+    repeated = profit.repeated_references(rows)
+
+    def write(name: str) -> dict[str, SavedTable]:
+        if name not in TOTALS:
+            table = JOINED[name](rows, repeated=repeated) if name in JOINED else BY_REFERENCE[name](rows)
+            return {name: saved.fill(name, table, _part(table.columns))}
+        totals = TOTALS[name]
+        facts = totals.rows(rows) if totals.rows is loyalty.business_customers \
+            else totals.rows(rows, repeated=repeated)
+        now = _summed(totals, facts.withColumn("copies", F.lit(1).cast("bigint")))
+        tables = {name: now, **{table: build(now) for table, build in totals.tables.items()}}
+        return {table: saved.fill(table, rows, _part(rows.columns), gather=True)
+                for table, rows in tables.items()}
+
+    tables = {STAGING_TABLE: staged}
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        for written in pool.map(write, [*TOTALS, *BY_REFERENCE]):
+            tables |= written
+    return tables
+
+
 def apply_delivery(spark: SparkSession, docs: DataFrame, folder: str, delivery: str) -> DataFrame:
     """Add delivered documents to the tables saved in ``folder`` and bring all of them up to date.
 
@@ -168,19 +191,19 @@ def apply_delivery(spark: SparkSession, docs: DataFrame, folder: str, delivery:
         log.info("delivery %s was applied before", delivery)
         return _report(spark, {name: SavedTable(table.schema, table.pieces)
                                for name, table in saved.tables.items()})
-    before, after = None, docs
-    if saved.version:
-        references = docs.select("Reference").distinct().checkpoint()
-        months = [row[0] for row in references.select(written_month(F.col("Reference"))).distinct().collect()]
-        before = null_safe_join(saved.read(STAGING_TABLE, months), references, ["Reference"],
-                                "left_semi").checkpoint()
-        after = before.unionByName(docs.select(*before.columns)).checkpoint()
+    if not saved.version:
+        return _report(spark, saved.commit(delivery, _first_tables(saved, docs)).tables)
+    references = docs.select("Reference").distinct().checkpoint()
+    months = [row[0] for row in references.select(written_month(F.col("Reference"))).distinct().collect()]
+    before = null_safe_join(saved.read(STAGING_TABLE, months), references, ["Reference"],
+                            "left_semi").checkpoint()
+    after = before.unionByName(docs.select(*before.columns)).checkpoint()
 
     def change(name: str) -> dict[str, SavedTable]:
         if name in TOTALS:
             return _change_totals(saved, name, before, after)
         rows = docs.withColumn("copies", F.lit(1).cast("bigint")) if name == STAGING_TABLE \
-            else _changes(BY_REFERENCE[name], before, after)
+            else difference(BY_REFERENCE[name](before), BY_REFERENCE[name](after))
         return {name: saved.change(name, rows, _part(rows.columns))}
 
     tables: dict[str, SavedTable] = {}

@@ -80,9 +80,13 @@ class TableSet:
                                            row.rows_removed, row.rows_added)
                 for row in versions.where(F.col("version") == self.version).collect()}
 
-    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
-        """Rows of a table, or of some of its parts; other parts' files aren't opened."""
-        table = self.tables[name]
+    def read(self, name: str, parts: Iterable[str] | None = None,
+             table: SavedTable | None = None) -> DataFrame:
+        """Rows of a table, or of some of its parts; other parts' files aren't opened.
+
+        ``table`` may be one that is written but not yet in a version.
+        """
+        table = table or self.tables[name]
         wanted = None if parts is None else set(parts)
         paths = [f"{self.folder}/{name}/{folder}/part={part}" for part, folder, _ in table.pieces
                  if wanted is None or part in wanted]
@@ -90,6 +94,20 @@ class TableSet:
             return self.spark.createDataFrame([], table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def fill(self, name: str, rows: DataFrame, part: Column, gather: bool = False) -> SavedTable:
+        """Write all rows of a table that has had none, each once and without a shuffle.
+
+        ``gather`` first brings the rows of a part together, for rows in no order; otherwise
+        every task writes a file for each part it holds.
+        """
+        parted = rows.withColumn("part", part)
+        folder = f"written-{uuid.uuid4().hex}"
+        path = f"{self.folder}/{name}/{folder}"
+        (parted.hint("rebalance", F.col("part")) if gather else parted).write.partitionBy("part").parquet(path)
+        counts = self.spark.read.schema(parted.schema).parquet(path).groupBy("part").count().collect()
+        pieces = tuple((key, folder, number) for key, number in counts)
+        return SavedTable(rows.schema, pieces, 0, sum(number for _, _, number in pieces))
+
     def change(self, name: str, changes: DataFrame, part: Column) -> SavedTable:
         """Write the pieces that a table needs once ``changes`` are applied.
 
