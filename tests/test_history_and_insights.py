@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pytest
 
 from tillroll.operators import forecast, loyalty, profit, scorecard, versions
-from tillroll.plans import loading, publish, upkeep
+from tillroll.plans import loading, publish, refresh, upkeep
 from tillroll.schema import DELIVERED, LANDING_FILE
 from tillroll.sources import landing, tables
 
@@ -73,6 +73,7 @@ def seen_references(monkeypatch, module, name):
 
 
 @pytest.mark.parametrize("save", [
+    lambda spark, docs, folder: refresh.refresh_receipt_analytics(spark, docs, folder),
     lambda spark, docs, folder: upkeep.apply_delivery(spark, docs, folder, "first")])
 def test_saving_all_tables_joins_only_shared_references(spark, tmp_path, monkeypatch, save):
     seen = seen_references(monkeypatch, profit, "dated_receipts")

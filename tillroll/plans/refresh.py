@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,33 +23,42 @@ TABLES_AT_ONCE = 4
 
 Saved = Callable[[str], DataFrame]
 
-# The derived tables in the order they are written.  Each is built from the
-# staged rows and, where it extends another derived table, from that table as
-# already saved in the same run, so no table is computed twice.
-DERIVED_TABLES: dict[str, Callable[[DataFrame, Saved], DataFrame]] = {
-    "receipts": lambda stg, saved: normalize.receipts(stg),
-    "receipt_businesses": lambda stg, saved: normalize.receipt_businesses(stg),
-    "receipt_cashiers": lambda stg, saved: normalize.receipt_cashiers(stg),
-    "receipt_customers": lambda stg, saved: normalize.receipt_customers(stg),
-    "receipt_payments": lambda stg, saved: normalize.receipt_payments(stg),
-    "receipt_products": lambda stg, saved: normalize.receipt_products(stg),
-    "receipt_promotions": lambda stg, saved: normalize.receipt_promotions(stg),
-    "business_sales": lambda stg, saved: profit.business_sales(stg),
-    "sale_profits": lambda stg, saved: profit.sale_profits(stg),
+
+@dataclass(frozen=True)
+class Staged:
+    """Staged rows and their :func:`~tillroll.operators.profit.repeated_references`."""
+
+    rows: DataFrame
+    repeated: DataFrame | None
+
+
+# The derived tables in the order they are written.  Facts come from the staged
+# rows, joining only receipts that share a Reference; summaries from the table
+# they sum up, as already saved in the same run.
+DERIVED_TABLES: dict[str, Callable[[Staged, Saved], DataFrame]] = {
+    "receipts": lambda stg, saved: normalize.receipts(stg.rows),
+    "receipt_businesses": lambda stg, saved: normalize.receipt_businesses(stg.rows),
+    "receipt_cashiers": lambda stg, saved: normalize.receipt_cashiers(stg.rows),
+    "receipt_customers": lambda stg, saved: normalize.receipt_customers(stg.rows),
+    "receipt_payments": lambda stg, saved: normalize.receipt_payments(stg.rows),
+    "receipt_products": lambda stg, saved: normalize.receipt_products(stg.rows),
+    "receipt_promotions": lambda stg, saved: normalize.receipt_promotions(stg.rows),
+    "business_sales": lambda stg, saved: profit.business_sales(stg.rows, repeated=stg.repeated),
+    "sale_profits": lambda stg, saved: profit.sale_profits(stg.rows, repeated=stg.repeated),
     "business_sales_profits": lambda stg, saved: profit.business_sales_profits(
-        stg, saved("business_sales"), saved("sale_profits")),
+        stg.rows, repeated=stg.repeated),
     "business_monthly_profits": lambda stg, saved: profit.business_monthly_profits(
-        stg, saved("sale_profits")),
-    "product_promotion_terms": lambda stg, saved: profit.product_promotion_terms(stg),
-    "sales_details": lambda stg, saved: profit.sales_details(stg),
-    "business_customers": lambda stg, saved: loyalty.business_customers(stg),
+        stg.rows, repeated=stg.repeated),
+    "product_promotion_terms": lambda stg, saved: profit.product_promotion_terms(stg.rows, repeated=stg.repeated),
+    "sales_details": lambda stg, saved: profit.sales_details(stg.rows, repeated=stg.repeated),
+    "business_customers": lambda stg, saved: loyalty.business_customers(stg.rows),
     "business_customers_summary": lambda stg, saved: loyalty.business_customers_summary(
         saved("business_customers")),
     "top_customers_by_spend": lambda stg, saved: loyalty.top_customers_by_spend(
         saved("business_customers_summary")),
     "top_customers_by_purchases": lambda stg, saved: loyalty.top_customers_by_purchases(
         saved("business_customers_summary")),
-    "business_employees": lambda stg, saved: workforce.business_employees(stg),
+    "business_employees": lambda stg, saved: workforce.business_employees(stg.rows, repeated=stg.repeated),
     "business_employee_stats": lambda stg, saved: workforce.business_employee_stats(
         saved("business_employees")),
     "employee_attendances": lambda stg, saved: workforce.employee_attendances(
@@ -72,6 +82,7 @@ def materialize_tables(spark: SparkSession, stg: DataFrame, folder: str) -> list
     Several tables are written at the same time, so that the last tasks of one
     leave no executor idle; a table that extends another waits for it.
     """
+    staged = Staged(stg, profit.repeated_references(stg))
     written: dict[str, Future] = {}
 
     def saved(name: str) -> DataFrame:
@@ -81,7 +92,7 @@ def materialize_tables(spark: SparkSession, stg: DataFrame, folder: str) -> list
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         for name, build in DERIVED_TABLES.items():
             written[name] = pool.submit(
-                lambda name=name, build=build: write_table(build(stg, saved), folder, name))
+                lambda name=name, build=build: write_table(build(staged, saved), folder, name))
     for table in written.values():
         table.result()
     return list(DERIVED_TABLES)
