@@ -72,6 +72,13 @@ def seen_references(monkeypatch, module, name):
     return seen
 
 
+def test_only_shared_references_are_put_in_order(spark, tmp_path, monkeypatch):
+    seen = seen_references(monkeypatch, versions, "dedupe_receipt_docs")
+    rows = [receipt("R", None, arrived=1), receipt("R", None, arrived=2), receipt("S", None)]
+    assert loading.save_version_history(spark, docs_of(spark, rows), str(tmp_path)).count() == 2
+    assert seen == [{"R"}]
+
+
 @pytest.mark.parametrize("save", [
     lambda spark, docs, folder: refresh.refresh_receipt_analytics(spark, docs, folder),
     lambda spark, docs, folder: upkeep.apply_delivery(spark, docs, folder, "first")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import profit
 from tillroll.schema import DELIVERED_FIELDS, DOCUMENT_FIELDS
 
 
@@ -36,7 +37,7 @@ def merge_receipt_versions(current: DataFrame, deliveries: DataFrame) -> DataFra
                            .unionByName(deliveries.select(*DELIVERED_FIELDS)))
 
 
-def receipt_version_history(docs: DataFrame) -> DataFrame:
+def receipt_version_history(docs: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Every version of each receipt with the time span in which it was valid.
 
     A delivery starts a new version when its document differs from the
@@ -44,7 +45,17 @@ def receipt_version_history(docs: DataFrame) -> DataFrame:
     to earlier content is a new version and an unchanged re-delivery is none.
     ``valid_to`` is null for the latest version.  Exact copies collapse before
     the shuffle, so delivering a file again changes nothing.
+
+    With ``repeated`` (:func:`~tillroll.operators.profit.repeated_references` of
+    ``docs``) only those are put in order; a receipt delivered once is its own
+    first and latest version.
     """
+    if repeated is not None:
+        shared = receipt_version_history(profit.shared_rows(
+            docs, repeated, [name for name in DELIVERED_FIELDS if name != "Reference"]))
+        return profit.single_receipts(docs, repeated).select(
+            *DOCUMENT_FIELDS, F.lit(1).cast("bigint").alias("version_num"), F.col("arrived_at").alias("valid_from"),
+            F.lit(None).cast("timestamp").alias("valid_to")).unionByName(shared)
     order = Window.partitionBy("Reference").orderBy("arrived_at", "source_file")
     document = F.struct(*DOCUMENT_FIELDS)
     starts = (dedupe_receipt_docs(docs.select(*DELIVERED_FIELDS))

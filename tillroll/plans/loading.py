@@ -122,5 +122,6 @@ def save_version_history(spark: SparkSession, docs: DataFrame, folder: str) -> D
     It depends on the distinct deliveries alone, so delivering a file again
     gives the same table.
     """
-    path = write_table(versions.receipt_version_history(docs), folder, "receipt_version_history")
+    history = versions.receipt_version_history(docs, profit.repeated_references(docs))
+    path = write_table(history, folder, "receipt_version_history")
     return spark.read.parquet(path)
