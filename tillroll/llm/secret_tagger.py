@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,15 @@ _HINT = re.compile(r"""(?<![^\W\d_])(?:pass(?:word|wd|phrase|code)|pwd|secret|to
                        |auth(?:orization)?|(?:api|access|private|secret|auth)[ _-]?key)s?(?![^\W\d_])""",
                    re.IGNORECASE | re.VERBOSE)
 _HINT_PARTS = ("pass", "pwd", "secret", "token", "credential", "bearer", "auth", "key")
-_REACH = 80  # characters after a hint in which every word is tagged
+_REACH = 80  # characters after a hint in which a word is near it
 _WORD = re.compile(r"""[^\W_](?:[^\s"'`<>(){}\[\],;:=|]*[^\s"'`<>(){}\[\],;:=|.!?])?""")
-# Elsewhere only what looks like a key: 12 characters or more, a digit among them.
+# Elsewhere what looks like a key is one token: 12 characters or more, a digit among them.
 _KEYLIKE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
 _SWITCH = re.compile(r"[0-9][A-Za-z]|[a-z][A-Z0-9]|[A-Z][0-9]")
 _JOINED = re.compile(r"[^\W\d_]+(?:[-_.][^\W\d_]+){2,}")
 _LINKS = {"is", "was", "are", "be", "es", "est", "ist", "to"}
 PIECE = 32  # tokens of a chain that are learned from at a time
+PLAIN_PIECE = 4  # the same for words that neither stand near a hint nor look like a key
 
 OUT, BEGIN, INSIDE = range(3)
 FEATURES = ("always", "names secrets", "next to a hint", "second after a hint", "third or fourth after a hint",
@@ -41,6 +44,7 @@ FEATURES = ("always", "names secrets", "next to a hint", "second after a hint",
             "16 or longer", "24 or longer", "both cases inside", "often switches", "joined words", "dotted",
             "address", "file with code", "hinted mix", "hinted and told", "hinted, told and joined",
             "hinted, told and plain")
+KEYLIKE = [FEATURES.index("8 or longer"), FEATURES.index("letters and digits")]
 HINTED = [i for i, name in enumerate(FEATURES) if "hint" in name]
 
 
@@ -73,55 +77,111 @@ def _near_hints(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _shape(text: str, start: int, end: int, ago: int | None, last: int, code: bool) -> tuple:
-    """Features of a token that stands ``ago`` words after a hint; ``last`` is where the token before it ends."""
-    token, before = text[start:end], text[max(last, start - 8, 0):start]
-    told, link = before.rstrip("\"'` ").endswith(("=", ":")), False
-    if last > 0 and not told:
-        link = text[max(0, last - 6):last].split(" ")[-1].lower() in _LINKS
-    letters, digits = any(map(str.isalpha, token)), any(map(str.isdigit, token))
-    hinted, joined = bool(ago) and ago <= 4, _JOINED.fullmatch(token) is not None
-    mixed, plain = letters and digits, token.isalpha()
-    return (1, ago == 0, ago == 1, ago == 2, ago in (3, 4), told, link, before.endswith(('"', "'", "`")), mixed,
-            not letters, plain, len(token) >= 8, len(token) >= 16, len(token) >= 24,
-            token[1:].lower() != token[1:] != token[1:].upper(), len(_SWITCH.findall(token)) * 5 >= len(token), joined,
-            "." in token, text[end:end + 1] == "@" or "@" in token or before.endswith("/") or "://" in token, code,
-            hinted and mixed, hinted and (told or link), hinted and told and joined, hinted and (told or link) and plain)
+def _word_shape(word: str) -> int:
+    """What a word shows by itself, one bit for each of ``_WORD_BITS``."""
+    letters, digits, rest = any(map(str.isalpha, word)), any(map(str.isdigit, word)), word[1:]
+    shown = (letters and digits, not letters, word.isalpha(), len(word) >= 8, len(word) >= 16, len(word) >= 24,
+             rest.lower() != rest != rest.upper(), len(_SWITCH.findall(word)) * 5 >= len(word),
+             _JOINED.fullmatch(word) is not None, "." in word, "@" in word or "://" in word, word.lower() in _LINKS)
+    return sum(bit << i for i, bit in enumerate(shown))
 
 
-def tokens_of(text: str) -> tuple[list[tuple[int, int]], np.ndarray, list[slice]]:
-    """Spans of the tokens to tag, their features (one row each) and the chains of neighbours among them.
+def _gap_shape(gap: str) -> int:
+    """Whether what stands before a word assigns it, quotes it or is part of an address, one bit each."""
+    return (gap.rstrip("\"'` ").endswith(("=", ":")) | gap.endswith(('"', "'", "`")) << 1 | gap.endswith("/") << 2)
 
-    These are all words near a hint, and what looks like a key anywhere else.
+
+_WORD_BITS, _GAP_BITS = 12, 3
+_known_word, _known_gap = lru_cache(1 << 16)(_word_shape), lru_cache(1 << 12)(_gap_shape)
+
+
+@lru_cache(1)
+def _characters() -> np.ndarray:
+    """For every character: 1 breaks words, 2 begins them, 4 is a letter, 8 a small letter, 16 can't end a word."""
+    all_ = list(map(chr, range(0x110000)))
+    what = lambda test: np.fromiter(map(test, all_), bool, len(all_)).astype(np.uint8)
+    breaks, letter = what(str.isspace), what(str.isalpha)
+    breaks[list(b"\"'`<>(){}[],;:=|")] = 1
+    kinds = breaks | what(str.isalnum) << 1 | letter << 2 | (letter & what(str.islower)) << 3
+    kinds[list(b".!?")] |= 16
+    return kinds
+
+
+def _words(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all that ``_WORD`` matches, given the kind of each character."""
+    inside = kinds & 1 == 0
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    begins, solid = np.flatnonzero(inside & (kinds & 2 > 0)), np.flatnonzero(inside & (kinds & 16 == 0))
+    first = np.searchsorted(begins, edges)
+    full = first[::2] < first[1::2]
+    return begins[first[::2][full]], solid[np.searchsorted(solid, edges[1::2][full]) - 1] + 1
+
+
+def tokens_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of a text, their features (one row each) and the chain that each belongs to.
+
+    Tokens are start, end and how many words ago a hint was (-1: none is near).  What looks like a key is
+    one token, all else is cut into words.  A chain ends at a gap and before a hint.
     """
-    near = _near_hints(text)
-    places = [(start, end, ago) for start, end, ago in near]
-    taken, at = [(start, end) for start, end, _ in near], 0
-    for match in _KEYLIKE.finditer(text):
-        while at < len(taken) and taken[at][1] <= match.start():
+    marked = _near_hints(text)
+    marked += [match for match, near in _overlapping([(*m.span(), -1) for m in _KEYLIKE.finditer(text)], marked.copy())
+               if near is None]
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _characters()[letters]
+    for a, b, _ in marked:
+        kinds[a:b] = 1
+    start, end = _words(kinds)
+    places = np.concatenate([np.stack([start, end, np.full(len(start), -1)], axis=1),
+                             np.array(marked, np.int64).reshape(-1, 3)])
+    places = places[np.argsort(places[:, 0])]
+    if not len(places):
+        return places, np.zeros((0, len(FEATURES)), bool), np.zeros(0, int)
+    start, end, ago = places.T.copy()
+    last, size = np.concatenate([[0], end[:-1]]), end - start
+    # Most words are small letters after one space, the first perhaps a capital, and show only their length.
+    small = np.concatenate([[0], np.cumsum(kinds >> 3 & 1)])
+    usual = (kinds[start] & 4 > 0) & (small[end] - small[start + 1] == size - 1) & (size > max(map(len, _LINKS)))
+    word, gap = (1 << 2) + ((size >= 8) << 3) + ((size >= 16) << 4) + ((size >= 24) << 5), np.zeros(len(places), int)
+    other = np.flatnonzero(~usual)
+    word[other] = [_known_word(text[a:b]) if b - a <= 32 else _word_shape(text[a:b])
+                   for a, b in zip(start[other].tolist(), end[other].tolist())]
+    other = np.flatnonzero((start - last != 1) | (letters[start - 1] != 32))
+    gap[other] = [_known_gap(text[a:b]) for a, b in zip(
+        np.maximum(last, start - 8)[other].tolist(), start[other].tolist())]
+    mixed, bare, plain, *sizes, cases, switches, joined, dotted, address, link = (
+        word >> i & 1 > 0 for i in range(_WORD_BITS))
+    told, quoted, path = (gap >> i & 1 > 0 for i in range(_GAP_BITS))
+    near = start - last <= 12
+    after = np.concatenate([[False], link[:-1]]) & near & ~told
+    mailed = (end < len(text)) & (letters[np.minimum(end, len(text) - 1)] == ord("@"))
+    code = text.count("=") + text.count(";") + text.count("{") > len(text) / 200
+    hinted, given = (ago > 0) & (ago <= 4), told | after
+    rows = np.empty((len(FEATURES), len(places)), bool)
+    for row, shown in zip(rows, (
+            True, ago == 0, ago == 1, ago == 2, (ago == 3) | (ago == 4), told, after, quoted, mixed, bare, plain, *sizes,
+            cases, switches, joined, dotted, address | path | mailed, code, hinted & mixed, hinted & given,
+            hinted & told & joined, hinted & given & plain), strict=True):
+        row[:] = shown
+    rows = rows.T
+    return places, rows, np.cumsum(~near | (ago == 0) & (np.concatenate([[-1], ago[:-1]]) != 0))
+
+
+def _overlapping(places: list[tuple], spans: list[tuple]) -> Iterator[tuple[tuple, tuple | None]]:
+    """Each place with the first span that overlaps it, if any; both begin with start and end, in order."""
+    at = 0
+    for place in places:
+        while at < len(spans) and spans[at][1] <= place[0]:
             at += 1
-        if at == len(taken) or taken[at][0] >= match.end():
-            places.append((*match.span(), None))
-    places.sort(key=lambda place: place[0])
-    code = bool(places) and text.count("=") + text.count(";") + text.count("{") > len(text) / 200
-    rows, starts, last = np.zeros((len(places), len(FEATURES)), np.float32), [], -1
-    for i, (start, end, ago) in enumerate(places):
-        if last < 0 or start - last > 12 or ago == 0 and places[i - 1][2] != 0:
-            starts.append(i)
-        rows[i] = _shape(text, start, end, ago, last if start - last <= 12 else 0, code)
-        last = end
-    return [(start, end) for start, end, _ in places], rows, [slice(a, b) for a, b in zip(starts, [*starts[1:], len(rows)])]
-
-
-def _tags(places: list[tuple[int, int]], rows: np.ndarray, secrets: list[tuple[int, int]]) -> list[int]:
+        yield place, spans[at] if at < len(spans) and spans[at][0] < place[1] else None
+
+
+def _tags(places: np.ndarray, rows: np.ndarray, secrets: list[tuple[int, int]]) -> np.ndarray:
     """Tags of tokens, given where secrets are; what names a secret and numbers alone are outside."""
-    tags, inside = [], None
-    for (start, end), row in zip(places, rows):
-        own = next(((a, b) for a, b in secrets if a < end and start < b), None)
-        if own is None or row[FEATURES.index("names secrets")] or row[FEATURES.index("no letters")]:
-            tags.append(OUT)
-        else:
-            tags.append(INSIDE if own == inside else BEGIN)
+    tags, inside = np.full(len(places), OUT), None
+    never = rows[:, FEATURES.index("names secrets")] | rows[:, FEATURES.index("no letters")]
+    for i, (_, own) in enumerate(_overlapping(places.tolist(), secrets) if secrets else ()):
+        if own is not None and not never[i]:
+            tags[i] = INSIDE if own == inside else BEGIN
             inside = own
     return tags
 
@@ -167,19 +227,37 @@ class Tagger:
             tags.append(int(best[tags[-1]]))
         return tags[::-1]
 
+    def tag(self, rows: np.ndarray, chains: np.ndarray) -> np.ndarray:
+        """Likeliest tags of all tokens of a text, each chain for itself.
+
+        A run of tokens is a secret only if that scores more than leaving all of them outside.  Where
+        no run around a token can, by the best moves there are, it is outside; the rest is decoded.
+        """
+        emitted, out = rows @ self.emit, self.move[OUT, OUT]
+        inner = self.move[BEGIN:, BEGIN:].max() - out
+        edges = self.move[OUT, BEGIN] + self.move[BEGIN:, OUT].max() - 2 * out - inner
+        gains = np.concatenate([[0], np.cumsum(emitted[:, BEGIN:].max(1) - emitted[:, OUT] + inner)])
+        most = np.maximum.accumulate(gains[:0:-1])[::-1] - np.minimum.accumulate(gains[:-1])
+        open_ = np.flatnonzero(most + edges > -1e-6)
+        tags = np.full(len(rows), OUT)
+        cuts = np.flatnonzero((np.diff(open_) > 1) | (np.diff(chains[open_]) > 0)) + 1
+        for part in np.split(open_, cuts) if len(open_) else ():
+            tags[part] = self.decode(rows[part])
+        return tags
+
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """Base spans of a text and the tagged ones that overlap none of them, in order."""
         base = base_spans(text)
-        places, rows, chains = tokens_of(text) if self.emit.any() else ([], None, [])
-        tagged: list[list[int]] = []
-        for chain in chains:
-            for (start, end), tag in zip(places[chain], self.decode(rows[chain])):
-                if tag == BEGIN:
-                    tagged.append([start, end])
-                elif tag == INSIDE:
-                    tagged[-1][1] = end
-        free = [(start, 3, end) for start, end in tagged
-                if not any(a < end and start < b for a, _, b in base)]
+        if not self.emit.any():
+            return base
+        places, rows, chains = tokens_of(text)
+        tags = self.tag(rows, chains)
+        tagged: list[tuple[int, int, int]] = []
+        for i in np.flatnonzero(tags).tolist():
+            start, end, _ = places[i].tolist()
+            tagged.append((start if tags[i] == BEGIN else tagged.pop()[0], end, 3))
+        free = [(start, 3, end) for (start, end, _), own in _overlapping(
+            tagged, [(start, end) for start, _, end in base]) if own is None]
         return sorted(base + free)
 
     def fit(self, chains: list[tuple[np.ndarray, np.ndarray]], steps: int = 300, rate: float = 0.2) -> Tagger:
@@ -228,10 +306,12 @@ def learn_tagger(docs: DataFrame, sample_rows: int = 50_000, sample_chains: int
 
     Tokens inside matches of the fixed patterns are taken as secrets, all others
     as not.  Each text with such a match also gives chains in :func:`wordings` of
-    its own words.  Chains are learned a second time without their hints, if the
-    secret in them is long enough to be known by its shape.  At most
+    its own words.  Chains are learned a second time without their hints: as secrets
+    if long and mixed enough to be known by shape, else as ordinary words.  At most
     ``sample_chains`` chains are used (long ones in pieces of ``PIECE`` tokens);
     without any secret, the tagger adds nothing.  Repeated rows count once.
+    Words that neither stand near a hint nor look like a key are the most by far,
+    so only one text in four gives a piece of them.
     """
     share = sample_rows / max(docs.count(), 1)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 20)) < share * (1 << 20))
@@ -239,11 +319,21 @@ def learn_tagger(docs: DataFrame, sample_rows: int = 50_000, sample_chains: int
     def chains_of(text: str, secrets: list[tuple[int, int]]) -> Iterator[dict]:
         places, rows, chains = tokens_of(text)
         tags = _tags(places, rows, secrets)
-        for chain in chains:
-            for at in range(chain.start, chain.stop, PIECE):
-                piece = slice(at, min(at + PIECE, chain.stop))
-                yield {"draw": xxh64_intdigest(text[places[piece][0][0]:places[piece][-1][1]]) >> 1,
-                       "rows": rows[piece].tobytes(), "tags": tags[piece]}
+        ordinary = (places[:, 2] < 0) & (tags == OUT) & ~rows[:, KEYLIKE].all(1)
+        cuts = np.flatnonzero((np.diff(chains) > 0) | (np.diff(ordinary) != 0)) + 1
+        plain = []
+        for first, end in pairwise([0, *cuts.tolist(), len(places)] if len(places) else []):
+            size = PLAIN_PIECE if ordinary[first] else PIECE
+            for at in range(first, end, size):
+                piece = slice(at, min(at + size, end))
+                found = {"draw": xxh64_intdigest(text[places[piece][0][0]:places[piece][-1][1]]) >> 1,
+                         "rows": rows[piece].astype(np.float32).tobytes(), "tags": tags[piece].tolist()}
+                if ordinary[first]:
+                    plain.append(found)
+                else:
+                    yield found
+        if plain and xxh64_intdigest(text) % 4 == 0:
+            yield min(plain, key=lambda found: found["draw"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -269,8 +359,8 @@ def learn_tagger(docs: DataFrame, sample_rows: int = 50_000, sample_chains: int
               for row in found]
     if not any(tags.any() for _, tags in chains):
         return Tagger()
-    shown, long = ~np.isin(np.arange(len(FEATURES)), HINTED), FEATURES.index("16 or longer")
-    plain = [(rows * shown, tags) for rows, tags in chains if tags.any() and rows[tags > 0, long].all()]
+    shown, known = ~np.isin(np.arange(len(FEATURES)), HINTED), [FEATURES.index("16 or longer"), FEATURES.index("letters and digits")]
+    plain = [(rows * shown, tags * rows[np.ix_(tags > 0, known)].all().astype(int)) for rows, tags in chains if tags.any()]
     return Tagger().fit(chains + plain)
 
 
